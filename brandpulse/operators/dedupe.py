@@ -10,8 +10,8 @@ post id, over the mentions unioned with the saved ids at the lowest possible
 order (so a saved id's first "run" is never a real one). Partial aggregation
 collapses hot ids (pinned notices repeat on every page of every run) inside
 each map task, so the shuffle carries about one row per id and task. The
-mentions then keep their first run with a semi join on (post_id, run_id);
-that key spreads a hot id over its runs, so no task receives all of its rows.
+mentions then keep their first run with one join on (post_id, run_id); that
+key spreads a hot id over its runs, so no task receives all of its rows.
 """
 
 from __future__ import annotations
@@ -30,16 +30,25 @@ def exclude_seen(rows: DataFrame, seen: DataFrame, key: str = "post_id") -> Data
     return rows.join(seen.select(F.col("post_id").alias(key)), key, "left_anti")
 
 
+def _keep_first(mentions: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Mentions in their id's first run, plus every blank-id mention.
+
+    Saved and blank ids never match a real run, so one left join on
+    (post_id, run_id) decides every row.
+    """
+    flagged = firsts.withColumn("_first", F.lit(True))
+    joined = mentions.join(flagged, ["post_id", "run_id"], "left")
+    kept = joined.where((F.col("post_id") == "") | F.col("_first").isNotNull())
+    return kept.select(*mentions.columns)
+
+
 def first_run_mentions(mentions: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Mentions reported by the daily job when runs are taken in run_id order."""
-    keyed = mentions.where(F.col("post_id") != "")
-    blank = mentions.where(F.col("post_id") == "")
-    firsts = keyed.select("post_id", "run_id")
+    firsts = mentions.where(F.col("post_id") != "").select("post_id", "run_id")
     if seen is not None:
         firsts = firsts.unionByName(seen.select("post_id", F.lit(STATE_RUN).cast("bigint").alias("run_id")))
     firsts = firsts.groupBy("post_id").agg(F.min("run_id").alias("run_id"))
-    reported = keyed.join(firsts, ["post_id", "run_id"], "left_semi")
-    return reported.unionByName(blank)
+    return _keep_first(mentions, firsts)
 
 
 def first_arrival_mentions(mentions: DataFrame, seen: DataFrame | None = None, arrival: str = "landed_at") -> DataFrame:
@@ -49,16 +58,13 @@ def first_arrival_mentions(mentions: DataFrame, seen: DataFrame | None = None, a
     different run has a smaller (arrival, run_id). The run of the smallest
     (arrival, run_id) of p is p's first run; all its mentions of p stay.
     """
-    keyed = mentions.where(F.col("post_id") != "")
-    blank = mentions.where(F.col("post_id") == "")
     order: Column = F.struct(F.col(arrival).alias("a"), F.col("run_id").alias("r"))
-    firsts = keyed.select("post_id", order.alias("o"))
+    firsts = mentions.where(F.col("post_id") != "").select("post_id", order.alias("o"))
     if seen is not None:
         saved = F.struct(F.lit(STATE_ARRIVAL).cast("timestamp_ntz").alias("a"), F.lit(STATE_RUN).cast("bigint").alias("r"))
         firsts = firsts.unionByName(seen.select("post_id", saved.alias("o")))
     firsts = firsts.groupBy("post_id").agg(F.min("o").alias("o")).select("post_id", F.col("o.r").alias("run_id"))
-    reported = keyed.join(firsts, ["post_id", "run_id"], "left_semi")
-    return reported.unionByName(blank)
+    return _keep_first(mentions, firsts)
 
 
 def advance_state(seen: DataFrame, reported: DataFrame) -> DataFrame:

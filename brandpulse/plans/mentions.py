@@ -25,6 +25,7 @@ from brandpulse.plans.sql_fragments import (
     with_ctes,
 )
 from brandpulse.sources.seen import read_seen_keys
+from brandpulse.session import work_root
 from brandpulse.sources.tables import Tables
 
 
@@ -47,6 +48,11 @@ class Landing:
     def clean(self, keep: tuple[str, ...] = ()) -> DataFrame:
         return clean_posts(self.tables.listing_rows, self.config, keep)
 
+    def checkpointed(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` once to the shared checkpoint folder and cut its lineage."""
+        work_root(self.spark)
+        return df.checkpoint(eager=True)
+
     def seen(self) -> DataFrame:
         return read_seen_keys(self.tables.seen_lines_or_empty())
 
@@ -59,10 +65,10 @@ class Landing:
 
     def reported(self, keep: tuple[str, ...] = ()) -> DataFrame:
         """Mentions the daily job reports, runs taken in run_id order, against the saved state."""
-        return first_run_mentions(self.daily_mentions(keep), self.seen())
+        return first_run_mentions(self.checkpointed(self.daily_mentions(keep)), self.seen())
 
     def reported_by_arrival(self) -> DataFrame:
-        mentions = self.daily_mentions(keep=("landed_at",))
+        mentions = self.checkpointed(self.daily_mentions(keep=("landed_at",)))
         return first_arrival_mentions(mentions, self.seen()).select(*MENTION_COLUMNS)
 
 
@@ -78,7 +84,8 @@ def daily_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_replay(spark: SparkSession, folder: str) -> DataFrame:
     """All mentions of each post in the first run that tagged it, with no saved state."""
-    return first_run_mentions(Landing(spark, folder).daily_mentions())
+    landing = Landing(spark, folder)
+    return first_run_mentions(landing.checkpointed(landing.daily_mentions()))
 
 
 def clean_posts_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,10 +8,12 @@ to later stages.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from brandpulse.operators.joins import spread
 from brandpulse.session import ship_package
 
 ROW_FIELDS = ("post_id", "title", "href", "time_text", "views_text", "replies_text")
@@ -85,29 +87,34 @@ def page_list_links(html: str | None) -> list[tuple[str, str]]:
     return out
 
 
-def _listing_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ("run_id", "page_no", "row_pos") + ROW_FIELDS
+def _arrow_type(spark_type: str) -> pa.DataType:
+    return {
+        "bigint": pa.int64(),
+        "int": pa.int32(),
+        "string": pa.string(),
+        "timestamp_ntz": pa.timestamp("us"),
+    }[spark_type]
+
+
+def _listing_batches(batches: Iterator[pa.RecordBatch], keys: tuple[tuple[str, str], ...]) -> Iterator[pa.RecordBatch]:
+    key_names = [k for k, _ in keys]
+    names = key_names + ["row_pos", *ROW_FIELDS]
     for batch in batches:
-        run_ids = batch.column("run_id").to_pylist()
-        page_nos = batch.column("page_no").to_pylist()
+        key_values = [batch.column(k).to_pylist() for k in key_names]
         htmls = batch.column("html").to_pylist()
         cols: list[list] = [[] for _ in names]
-        for run_id, page_no, html in zip(run_ids, page_nos, htmls):
+        nkeys = len(key_names)
+        for i, html in enumerate(htmls):
             for pos, fields in enumerate(page_rows(html)):
-                cols[0].append(run_id)
-                cols[1].append(page_no)
-                cols[2].append(pos)
-                for i, value in enumerate(fields):
-                    cols[3 + i].append(value)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(cols[0], pa.int64()),
-                pa.array(cols[1], pa.int32()),
-                pa.array(cols[2], pa.int32()),
-            ]
-            + [pa.array(c, pa.string()) for c in cols[3:]],
-            names=list(names),
-        )
+                for k in range(nkeys):
+                    cols[k].append(key_values[k][i])
+                cols[nkeys].append(pos)
+                for j, value in enumerate(fields):
+                    cols[nkeys + 1 + j].append(value)
+        arrays = [pa.array(cols[k], _arrow_type(t)) for k, (_, t) in enumerate(keys)]
+        arrays.append(pa.array(cols[nkeys], pa.int32()))
+        arrays.extend(pa.array(c, pa.string()) for c in cols[nkeys + 1:])
+        yield pa.RecordBatch.from_arrays(arrays, names=names)
 
 
 def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,20 +139,27 @@ def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def extract_rows(pages: DataFrame) -> DataFrame:
-    """One raw record per tr element of each page (run_id, page_no, html).
+def extract_rows(pages: DataFrame, keys: tuple[str, ...] = ("run_id", "page_no")) -> DataFrame:
+    """One raw record per tr element of each page (key columns and decoded ``html``).
 
     row_pos counts the page's tr elements from 0 in document order. The
     fields take the first matching element inside the row: ``td.no``,
-    ``.title a`` (text and href), ``td.time``, ``td.m_no`` and ``a.replyNum``.
+    ``.title a`` (text and href), ``td.time``, ``td.m_no`` and ``a.replyNum``;
+    NULL when the element or attribute is absent, '' when it is empty. The
+    key columns are carried through unchanged.
     """
     ship_package(pages.sparkSession)
-    narrow = pages.select("run_id", "page_no", "html")
-    return narrow.mapInArrow(_listing_batches, LISTING_ROW_SCHEMA)
+    narrow = spread(pages.select(*keys, "html"))
+    types = dict((f.name, f.dataType.simpleString()) for f in narrow.schema.fields)
+    key_types = tuple((k, types[k]) for k in keys)
+    schema = ", ".join(f"{k} {t}" for k, t in key_types) + ", row_pos int, " + ", ".join(
+        f"{f} string" for f in ROW_FIELDS
+    )
+    return narrow.mapInArrow(partial(_listing_batches, keys=key_types), schema)
 
 
 def extract_list_links(pages: DataFrame) -> DataFrame:
     """Links of list items: a elements with an href whose parent element is an li."""
     ship_package(pages.sparkSession)
-    narrow = pages.select("page_id", "html")
+    narrow = spread(pages.select("page_id", "html"))
     return narrow.mapInArrow(_link_batches, LIST_LINK_SCHEMA)
