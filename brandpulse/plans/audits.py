@@ -10,6 +10,8 @@ from brandpulse.functions.counts import count_shape
 from brandpulse.functions.text import strip_ws
 from brandpulse.operators.validate import earliest_landing, missing_fields, quarantine_rows
 from brandpulse.plans.mentions import Landing
+from brandpulse.plans.sql_fragments import BASE, CLEAN_CTE, with_ctes
+from brandpulse.plans.sql_fragments import strip as strip_sql
 
 TEXT_COLUMNS = ("post_id", "title", "href", "time_text", "views_text", "replies_text")
 
@@ -154,3 +156,109 @@ def seen_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     return stats.select(
         F.inline(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).cast("bigint").alias("lines")) for k in kinds]))
     )
+
+
+# -- reference SQL (DuckDB) of the reports above, used by the tests --------
+
+_EARLIEST = """
+WITH landed AS (
+  SELECT *, min(landed_at) OVER (PARTITION BY run_id, page_no) AS first_landed
+  FROM listing_rows WHERE page_no BETWEEN 1 AND 20
+), one_landing AS (
+  SELECT DISTINCT run_id, page_no, row_pos, post_id, title, href, time_text, views_text, replies_text, landed_at
+  FROM landed WHERE landed_at = first_landed
+)"""
+
+
+def _shape(expr: str) -> str:
+    return (
+        f"CASE WHEN {expr} IS NULL THEN 'null' WHEN {expr} = '' THEN 'empty' "
+        f"WHEN regexp_full_match({expr}, '[0-9]+') THEN 'digits' "
+        f"WHEN regexp_full_match({expr}, '[0-9]{{1,3}}(,[0-9]{{3}})+') THEN 'grouped' "
+        f"WHEN suffix({expr}, '만') THEN 'man' ELSE 'other' END"
+    )
+
+
+COUNT_FORMAT_AUDIT_SQL = _EARLIEST + f"""
+, shapes AS (
+  SELECT 'views' AS field, {_shape(strip_sql('views_text'))} AS shape FROM one_landing
+  UNION ALL SELECT 'replies', {_shape(strip_sql('replies_text'))} FROM one_landing
+)
+SELECT field, shape, count(*) AS n FROM shapes GROUP BY 1, 2
+"""
+
+QUARANTINE_ROWS_SQL = with_ctes(CLEAN_CTE).rstrip() + """
+, raw AS (
+  SELECT run_id, page_no, row_pos,
+    nullif(concat_ws(',', CASE WHEN post_id IS NULL THEN 'post_id' END, CASE WHEN title IS NULL THEN 'title' END,
+      CASE WHEN time_text IS NULL THEN 'time_text' END, CASE WHEN views_text IS NULL THEN 'views_text' END), '') AS missing
+  FROM one_landing
+)
+SELECT r.run_id, r.page_no, r.row_pos, coalesce('missing:' || r.missing, c.parse_error) AS reason
+FROM raw r LEFT JOIN clean c ON c.run_id = r.run_id AND c.page_no = r.page_no AND c.row_pos = r.row_pos
+WHERE r.missing IS NOT NULL OR c.parse_error IS NOT NULL
+"""
+
+RUN_HEALTH_SQL = BASE.rstrip() + """
+, counted AS (
+  SELECT run_id, count(*) AS rows,
+    count(*) FILTER (WHERE post_id IS NULL OR title IS NULL OR time_text IS NULL OR views_text IS NULL) AS dropped
+  FROM one_landing GROUP BY 1
+)
+SELECT r.run_id,
+  (SELECT count(*) FROM (SELECT DISTINCT page_no, landed_at FROM listing_rows x WHERE x.run_id = r.run_id)) AS landings,
+  (SELECT count(DISTINCT page_no) FROM listing_rows x WHERE x.run_id = r.run_id AND page_no BETWEEN 1 AND 20) AS pages,
+  coalesce(c.rows, 0) AS rows, coalesce(c.dropped, 0) AS dropped,
+  (SELECT count(*) FROM clean x WHERE x.run_id = r.run_id AND x.parse_error IS NOT NULL) AS parse_errors,
+  (SELECT count(*) FROM daily x WHERE x.run_id = r.run_id) AS mentions,
+  r.run_id IN (SELECT run_id FROM crawl_runs) AS registered
+FROM (SELECT DISTINCT run_id FROM listing_rows) r LEFT JOIN counted c ON c.run_id = r.run_id
+"""
+
+LATE_RUNS_SQL = """
+WITH arrivals AS (
+  SELECT run_id, min(landed_at) AS arrived_at FROM (
+    SELECT run_id, landed_at FROM listing_rows UNION ALL SELECT run_id, landed_at FROM listing_pages) GROUP BY 1
+), runs AS (
+  SELECT c.run_id, c.board_url, c.run_ts, a.arrived_at,
+    lead(c.run_id) OVER w AS next_run_id, lead(a.arrived_at) OVER w AS next_arrived_at
+  FROM crawl_runs c JOIN arrivals a ON a.run_id = c.run_id
+  WINDOW w AS (PARTITION BY c.board_url ORDER BY c.run_ts, c.run_id)
+)
+SELECT run_id, board_url, arrived_at, next_run_id, next_arrived_at,
+  CAST(floor((epoch_us(arrived_at) - epoch_us(run_ts)) / 1000000) AS BIGINT) AS lag_seconds
+FROM runs WHERE arrived_at > next_arrived_at
+"""
+
+RUN_REGISTRY_GAPS_SQL = """
+WITH r AS (SELECT DISTINCT run_id FROM listing_rows), p AS (SELECT DISTINCT run_id FROM listing_pages),
+landed AS (SELECT run_id, bool_or(s = 'r') AS in_rows, bool_or(s = 'p') AS in_pages
+  FROM (SELECT run_id, 'r' AS s FROM r UNION ALL SELECT run_id, 'p' FROM p) GROUP BY 1)
+SELECT run_id, 'unregistered' AS kind,
+  CASE WHEN in_rows AND in_pages THEN 'both' WHEN in_rows THEN 'rows' ELSE 'pages' END AS source
+FROM landed WHERE run_id NOT IN (SELECT run_id FROM crawl_runs)
+UNION ALL
+SELECT run_id, 'no_data', NULL FROM crawl_runs WHERE run_id NOT IN (SELECT run_id FROM landed)
+"""
+
+DUPLICATE_LANDINGS_SQL = """
+WITH landings AS (
+  SELECT run_id, page_no, landed_at,
+    list_sort(list(DISTINCT to_json({'row_pos': row_pos, 'post_id': post_id, 'title': title, 'href': href,
+      'time_text': time_text, 'views_text': views_text, 'replies_text': replies_text}))) AS rows
+  FROM listing_rows GROUP BY 1, 2, 3
+)
+SELECT run_id, page_no, count(*) AS landings, min(landed_at) AS first_landed_at,
+  count(DISTINCT rows) = 1 AS identical
+FROM landings GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+SEEN_KEY_AUDIT_SQL = f"""
+WITH s AS (SELECT line, {strip_sql('line')} AS s FROM seen_lines),
+k AS (SELECT CASE WHEN s = '' THEN 'blank' WHEN s <> line THEN 'padded'
+  WHEN regexp_full_match(s, '[0-9]+') THEN 'numeric' ELSE 'label' END AS kind FROM s),
+kinds AS (SELECT * FROM (VALUES ('blank'), ('padded'), ('numeric'), ('label')) t(kind))
+SELECT kinds.kind, (SELECT count(*) FROM k WHERE k.kind = kinds.kind) AS lines FROM kinds
+UNION ALL
+SELECT 'repeat', (SELECT count(*) FROM s WHERE s <> '') - (SELECT count(DISTINCT s) FROM s WHERE s <> '')
+"""

@@ -10,6 +10,7 @@ from brandpulse.functions.stamps import run_day, week_start
 from brandpulse.functions.text import contains_any
 from brandpulse.operators.topk import top_k
 from brandpulse.plans.mentions import Landing
+from brandpulse.plans.sql_fragments import BASE, CLEAN_CTE, LEX_CTE, mentions_cte, with_ctes
 
 
 def _with_day(mentions: DataFrame, runs: DataFrame) -> DataFrame:
@@ -261,3 +262,135 @@ def seen_state_growth(spark: SparkSession, folder: str) -> DataFrame:
     # One row per run: the running total is a window over the run list only.
     running = F.sum("new_ids").over(Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, 0))
     return per_run.select("run_id", "new_ids", (F.lit(base) + running).cast("bigint").alias("state_size"))
+
+
+# -- reference SQL (DuckDB) of the exact reports above, used by the tests --
+
+
+
+_DAY = "strftime(c.run_ts + INTERVAL 9 HOUR, '%Y-%m-%d')"
+_WEEK = f"CAST(date_trunc('week', CAST({_DAY} AS DATE)) AS DATE)"
+_DAILY = with_ctes(CLEAN_CTE, LEX_CTE, mentions_cte("daily", "brand_daily"))
+
+BRAND_DAILY_COUNTS_SQL = BASE + f"""
+SELECT {_DAY} AS run_day, r.brand, count(*) AS mentions,
+  count(DISTINCT CASE WHEN r.post_id <> '' THEN r.post_id END) AS posts,
+  count(*) FILTER (WHERE r.sentiment = '긍정') AS positive,
+  count(*) FILTER (WHERE r.sentiment = '부정') AS negative,
+  count(*) FILTER (WHERE r.sentiment = '중립') AS neutral
+FROM reported r JOIN crawl_runs c ON c.run_id = r.run_id GROUP BY 1, 2
+"""
+
+BRAND_SENTIMENT_SHARE_SQL = BASE + """
+SELECT brand, sentiment, count(*) AS n,
+  count(*) / sum(count(*)) OVER (PARTITION BY brand) AS share
+FROM reported GROUP BY 1, 2
+"""
+
+WEEKLY_SHARE_OF_VOICE_SQL = _DAILY + f"""
+, pairs AS (
+  SELECT DISTINCT {_WEEK} AS week_start, d.brand, d.post_id
+  FROM daily d JOIN crawl_runs c ON c.run_id = d.run_id WHERE d.post_id <> ''
+)
+SELECT week_start, brand, count(*) AS posts, count(*) / sum(count(*)) OVER (PARTITION BY week_start) AS share
+FROM pairs GROUP BY 1, 2
+"""
+
+BOARD_BRAND_MATRIX_SQL = _DAILY + """
+SELECT c.board_url, d.brand, count(*) AS mentions,
+  count(DISTINCT CASE WHEN d.post_id <> '' THEN d.post_id END) AS posts
+FROM daily d JOIN crawl_runs c ON c.run_id = d.run_id GROUP BY 1, 2
+"""
+
+TOP_POSTS_BY_VIEWS_SQL = _DAILY + """
+, per_post AS (
+  SELECT brand, post_id, max(views) AS views_max, arg_max(title, (run_id, page_no, row_pos)) AS title
+  FROM daily WHERE post_id <> '' GROUP BY 1, 2 HAVING max(views) IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY brand ORDER BY views_max DESC, post_id) AS rank FROM per_post
+)
+SELECT brand, CAST(rank AS INTEGER) AS rank, post_id, views_max, title FROM ranked WHERE rank <= 10
+"""
+
+WEEKLY_SENTIMENT_TREND_SQL = BASE + f"""
+SELECT {_WEEK} AS week_start, r.brand, count(*) AS mentions,
+  count(*) FILTER (WHERE r.sentiment = '긍정') / count(*) AS positive_share,
+  count(*) FILTER (WHERE r.sentiment = '부정') / count(*) AS negative_share
+FROM reported r JOIN crawl_runs c ON c.run_id = r.run_id GROUP BY 1, 2
+"""
+
+MIXED_SENTIMENT_TITLES_SQL = _DAILY + """
+, flags AS (
+  SELECT d.brand,
+    EXISTS (SELECT 1 FROM lex l WHERE l.lexicon = 'sentiment' AND l.label = '긍정' AND l.term <> '' AND contains(d.title, l.term))
+    AND EXISTS (SELECT 1 FROM lex l WHERE l.lexicon = 'sentiment' AND l.label = '부정' AND l.term <> '' AND contains(d.title, l.term)) AS mixed
+  FROM daily d
+)
+SELECT brand, count(*) AS mentions, count(*) FILTER (WHERE mixed) AS mixed,
+  count(*) FILTER (WHERE mixed) / count(*) AS share
+FROM flags GROUP BY 1
+"""
+
+TRENDING_MENTIONS_SQL = _DAILY + """
+, peaks AS (
+  SELECT post_id, run_id, max(views) AS v FROM clean WHERE post_id <> '' GROUP BY 1, 2 HAVING max(views) IS NOT NULL
+), growth AS (
+  SELECT post_id, run_id, lag(run_id) OVER w AS prev_run_id, v - lag(v) OVER w AS gain
+  FROM peaks WINDOW w AS (PARTITION BY post_id ORDER BY run_id)
+), pairs AS (
+  SELECT DISTINCT run_id, brand, post_id FROM daily WHERE post_id <> ''
+), ranked AS (
+  SELECT p.run_id, p.brand, p.post_id, g.prev_run_id, g.gain,
+    row_number() OVER (PARTITION BY p.run_id, p.brand ORDER BY g.gain DESC, p.post_id) AS rank
+  FROM pairs p JOIN growth g ON g.post_id = p.post_id AND g.run_id = p.run_id WHERE g.prev_run_id IS NOT NULL
+)
+SELECT run_id, brand, CAST(rank AS INTEGER) AS rank, post_id, prev_run_id, gain FROM ranked WHERE rank <= 5
+"""
+
+POST_ACTIVITY_SQL = with_ctes(CLEAN_CTE) + """
+SELECT post_id, min(run_id) AS first_run_id, max(run_id) AS last_run_id, count(DISTINCT run_id) AS runs,
+  count(*) AS rows, max(views) AS max_views, max(replies) AS max_replies, count(DISTINCT title) AS titles
+FROM clean WHERE post_id <> '' GROUP BY 1
+"""
+
+TITLE_EDITS_SQL = with_ctes(CLEAN_CTE, LEX_CTE) + """
+, per_run AS (
+  SELECT post_id, run_id, arg_min(title, (page_no, row_pos)) AS title FROM clean WHERE post_id <> '' GROUP BY 1, 2
+), edits AS (
+  SELECT post_id, run_id, lag(run_id) OVER w AS prev_run_id, lag(title) OVER w AS old_title, title AS new_title
+  FROM per_run WINDOW w AS (PARTITION BY post_id ORDER BY run_id)
+)
+SELECT post_id, run_id, prev_run_id, old_title, new_title,
+  (SELECT l.label FROM lex l WHERE l.lexicon = 'brand_daily' AND l.term <> '' AND contains(old_title, l.term) ORDER BY l.priority LIMIT 1) AS old_brand,
+  (SELECT l.label FROM lex l WHERE l.lexicon = 'brand_daily' AND l.term <> '' AND contains(new_title, l.term) ORDER BY l.priority LIMIT 1) AS new_brand
+FROM edits WHERE prev_run_id IS NOT NULL AND old_title <> new_title
+"""
+
+SNAPSHOT_VS_DAILY_RUNS_SQL = BASE.rstrip() + "," + mentions_cte("snap", "brand_snapshot") + """
+SELECT r.run_id,
+  (SELECT count(*) FROM snap s WHERE s.run_id = r.run_id) AS snapshot,
+  (SELECT count(*) FROM daily d WHERE d.run_id = r.run_id) AS daily,
+  (SELECT count(*) FROM reported e WHERE e.run_id = r.run_id) AS emitted
+FROM (SELECT DISTINCT run_id FROM clean) r
+"""
+
+SUPPRESSED_BY_STATE_SQL = BASE + """
+, flagged AS (
+  SELECT d.run_id,
+    EXISTS (SELECT 1 FROM reported r WHERE r.run_id = d.run_id AND r.page_no = d.page_no AND r.row_pos = d.row_pos) AS emitted,
+    d.post_id IN (SELECT post_id FROM seen) AS saved
+  FROM daily d
+)
+SELECT run_id, count(*) AS mentions, count(*) FILTER (WHERE emitted) AS emitted,
+  count(*) FILTER (WHERE NOT emitted AND saved) AS by_state,
+  count(*) FILTER (WHERE NOT emitted AND NOT saved) AS by_history
+FROM flagged GROUP BY 1
+"""
+
+SEEN_STATE_GROWTH_SQL = BASE + """
+, runs AS (SELECT DISTINCT run_id FROM clean),
+new_ids AS (SELECT run_id, count(DISTINCT post_id) AS n FROM reported WHERE post_id <> '' GROUP BY 1)
+SELECT r.run_id, coalesce(n.n, 0) AS new_ids,
+  (SELECT count(*) FROM seen) + sum(coalesce(n.n, 0)) OVER (ORDER BY r.run_id) AS state_size
+FROM runs r LEFT JOIN new_ids n ON n.run_id = r.run_id
+"""
