@@ -32,11 +32,14 @@ from brandpulse.sources.tables import Tables
 class Landing:
     """Landed tables of one folder plus the lexicons of one job configuration."""
 
-    def __init__(self, spark: SparkSession, folder: str, config: MonitorConfig = DAILY):
+    def __init__(
+        self, spark: SparkSession, folder: str, config: MonitorConfig = DAILY, listing_rows: DataFrame | None = None
+    ):
         self.spark = spark
         self.folder = folder
         self.config = config
         self.tables = Tables(spark, folder)
+        self.listing_rows = listing_rows
         self._lexicons: dict[str, Lexicons] = {}
 
     def lexicons(self, brand: str | None = None) -> Lexicons:
@@ -45,8 +48,12 @@ class Landing:
             self._lexicons[name] = Lexicons(self.tables.lexicons, name, self.config.sentiment_lexicon)
         return self._lexicons[name]
 
+    def rows(self) -> DataFrame:
+        """Landed listing rows: the folder's table, or the rows given to the landing."""
+        return self.tables.listing_rows if self.listing_rows is None else self.listing_rows
+
     def clean(self, keep: tuple[str, ...] = ()) -> DataFrame:
-        return clean_posts(self.tables.listing_rows, self.config, keep)
+        return clean_posts(self.rows(), self.config, keep)
 
     def checkpointed(self, df: DataFrame) -> DataFrame:
         """Write ``df`` once to the shared checkpoint folder and cut its lineage."""
