@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from brandpulse.functions.counts import digits_value
 from brandpulse.functions.text import _col
 
 # Sort value of any id that is not made only of ASCII digits (labels such as
-# notices, full-width digits). Digit ids too large for a bigint sort here too.
+# notices, full-width digits).
 NON_NUMERIC_RANK = 10**12
 
 
 def numeric_first_key(c: Column | str) -> Column:
-    """Integer sort value: the id's value if all ASCII digits, else 10^12."""
-    return F.coalesce(digits_value(_col(c)), F.lit(NON_NUMERIC_RANK).cast("bigint"))
+    """Sort value: the id's integer value if all ASCII digits (up to 38 of them), else 10^12."""
+    col = _col(c)
+    value = F.when(col.rlike("^[0-9]+$") & ~col.contains("\n"), col.try_cast("decimal(38,0)"))
+    return F.coalesce(value, F.lit(NON_NUMERIC_RANK).cast("decimal(38,0)"))
 
 
 def codepoint_key(c: Column | str) -> Column:

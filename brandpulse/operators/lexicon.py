@@ -177,10 +177,12 @@ def tag_expr(spark: SparkSession, text: Column, lexicon: Lexicon, force: str | N
     return F.when(matched.priority.isNotNull(), matched)
 
 
-def tag_label(spark: SparkSession, text: Column, lexicon: Lexicon, force: str | None = None) -> Column:
-    """The first matching label, else the lexicon's default label (NULL when it has none)."""
+def tag_label(
+    spark: SparkSession, text: Column, lexicon: Lexicon, force: str | None = None, use_default: bool = False
+) -> Column:
+    """The first matching label, else NULL; with ``use_default``, else the label that has no terms."""
     label = tag_expr(spark, text, lexicon, force).getField("label")
-    default = lexicon.default_label
+    default = lexicon.default_label if use_default else None
     return label if default is None else F.coalesce(label, F.lit(default))
 
 

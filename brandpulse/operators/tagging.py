@@ -39,7 +39,7 @@ def tag_brand(posts: DataFrame, brand: Lexicon, column: str = "title", out: str
 
 def label_sentiment(posts: DataFrame, sentiment: Lexicon, column: str = "title", out: str = "sentiment") -> DataFrame:
     """Add the sentiment label: first matching entry in priority order, else the default label."""
-    return posts.withColumn(out, tag_label(posts.sparkSession, F.col(column), sentiment))
+    return posts.withColumn(out, tag_label(posts.sparkSession, F.col(column), sentiment, use_default=True))
 
 
 def to_mentions(posts: DataFrame, lexicons: Lexicons, keep: tuple[str, ...] = ()) -> DataFrame:

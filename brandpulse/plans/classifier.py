@@ -88,7 +88,7 @@ def sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
     model, _training, held_out = train(landing.tables.title_labels, sentiment)
     out = fresh_dir(spark, "sentiment-model")
     model.write().overwrite().save(f"{out}/model")
-    scored = predict(model, held_out).withColumn("_lexicon", tag_label(spark, strip_ws("title"), sentiment))
+    scored = predict(model, held_out).withColumn("_lexicon", tag_label(spark, strip_ws("title"), sentiment, use_default=True))
     report = scored.agg(
         F.count(F.lit(1)).alias("held_out_rows"),
         F.avg((F.col("predicted") == F.col("sentiment")).cast("double")).alias("model_accuracy"),
