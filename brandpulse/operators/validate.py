@@ -35,16 +35,23 @@ CLEAN_COLUMNS = (
 def earliest_landing(rows: DataFrame, config: MonitorConfig = MonitorConfig()) -> DataFrame:
     """Rows of each page's earliest landing inside the page window, copies once.
 
-    One shuffle on (run_id, page_no): the window that finds the earliest
-    landing and the de-duplication by row key both reuse that partitioning,
-    and no group is larger than one page's landings.
+    One shuffle on (run_id, page_no) and one sort by (landed_at, row_pos)
+    inside each page: the earliest landing is the first row's landed_at, and
+    a copy is a row whose predecessor has the same landed_at and row_pos
+    (rows equal in run, page, position and landing time are copies). No
+    group is larger than one page's landings.
     """
     in_window = rows.where(F.col("page_no").between(config.first_page, config.last_page))
-    page = Window.partitionBy("run_id", "page_no")
-    earliest = in_window.withColumn("_first", F.min("landed_at").over(page)).where(
-        F.col("landed_at") == F.col("_first")
+    page = Window.partitionBy("run_id", "page_no").orderBy("landed_at", "row_pos")
+    marked = in_window.select(
+        "*",
+        F.first("landed_at").over(page).alias("_first"),
+        F.lag("row_pos").over(page).alias("_prev_pos"),
+        F.lag("landed_at").over(page).alias("_prev_at"),
     )
-    return earliest.drop("_first").dropDuplicates(["run_id", "page_no", "row_pos"])
+    copy = (F.col("_prev_pos") == F.col("row_pos")) & (F.col("_prev_at") == F.col("landed_at"))
+    kept = marked.where((F.col("landed_at") == F.col("_first")) & ~F.coalesce(copy, F.lit(False)))
+    return kept.drop("_first", "_prev_pos", "_prev_at")
 
 
 def missing_fields(rows: DataFrame) -> DataFrame:

@@ -52,11 +52,20 @@ def _order(arrival: str = "landed_at", run: str = "run_id"):
 class MentionStream:
     """Decides reported mentions batch by batch against the committed output."""
 
-    def __init__(self, store: StreamStore, lexicons: Lexicons, seen: DataFrame, config: MonitorConfig = DAILY):
+    def __init__(
+        self,
+        store: StreamStore,
+        lexicons: Lexicons,
+        seen: DataFrame,
+        config: MonitorConfig = DAILY,
+        keep_mentions: bool = True,
+    ):
         self.store = store
         self.lexicons = lexicons
         self.seen = seen
         self.config = config
+        # The mention state is needed only when a later batch can replace a page.
+        self.keep_mentions = keep_mentions
 
     # -- state -------------------------------------------------------------
     def firsts(self, before: int) -> DataFrame:
@@ -104,7 +113,8 @@ class MentionStream:
         """Batches that only add mentions: decide them against the committed firsts."""
         mentions = mentions.persist()
         reported, new_firsts = self._decide(mentions, self.firsts(batch_id))
-        self.store.write("mentions", mentions, batch_id)
+        if self.keep_mentions:
+            self.store.write("mentions", mentions, batch_id)
         self.store.write("emitted", reported.withColumn("live", F.lit(True)), batch_id)
         self.store.write("firsts", new_firsts.withColumn("live", F.lit(True)), batch_id)
         mentions.unpersist()
@@ -259,7 +269,7 @@ def run_row_stream(
 ) -> DataFrame:
     """Process landed listing rows in ``source``; returns the reported mentions so far."""
     store = StreamStore(spark, out)
-    engine = MentionStream(store, lexicons, seen, config)
+    engine = MentionStream(store, lexicons, seen, config, keep_mentions=False)
     handler = RowMentionStream(engine, extras)
     query = start_stream(spark, source, LISTING_ROWS_SCHEMA, handler, checkpoint, files_per_batch)
     query.awaitTermination()
