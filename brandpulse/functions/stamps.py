@@ -40,5 +40,11 @@ def run_minute(c: Column | str, hours: int = 9) -> Column:
 
 
 def week_start(day: Column | str) -> Column:
-    """Monday of the week of a yyyy-MM-dd day, as a date."""
-    return F.date_trunc("week", F.to_date(_col(day))).cast("date")
+    """Monday of the week of a yyyy-MM-dd day, as a date (date arithmetic only, no zone)."""
+    return F.next_day(F.date_sub(F.to_date(_col(day)), 7), "Mon")
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from ``start`` to ``end`` (timestamp_ntz), rounded down, no zone involved."""
+    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    return F.floor(micros / F.lit(1_000_000)).cast("bigint")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brandpulse.config import DAILY, MonitorConfig
 from brandpulse.functions.counts import count_shape
+from brandpulse.functions.stamps import seconds_between
 from brandpulse.functions.text import strip_ws
 from brandpulse.operators.validate import earliest_landing, missing_fields, quarantine_rows
 from brandpulse.plans.mentions import Landing
@@ -89,12 +90,8 @@ def late_runs(spark: SparkSession, folder: str) -> DataFrame:
         F.lead("run_id").over(by_board).alias("next_run_id"),
         F.lead("arrived_at").over(by_board).alias("next_arrived_at"),
     ).where(F.col("arrived_at") > F.col("next_arrived_at"))
-    lag = F.floor(
-        (F.unix_micros(F.col("arrived_at").cast("timestamp")) - F.unix_micros(F.col("run_ts").cast("timestamp"))) / 1_000_000
-    )
-    return paired.select(
-        "run_id", "board_url", "arrived_at", "next_run_id", "next_arrived_at", lag.cast("bigint").alias("lag_seconds")
-    )
+    lag = seconds_between("run_ts", "arrived_at")
+    return paired.select("run_id", "board_url", "arrived_at", "next_run_id", "next_arrived_at", lag.alias("lag_seconds"))
 
 
 def run_registry_gaps(spark: SparkSession, folder: str) -> DataFrame:

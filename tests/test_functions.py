@@ -78,6 +78,22 @@ def test_run_stamps_ignore_session_zone(spark):
 def test_week_start_is_monday(spark):
     assert one(spark, week_start("v"), "2026-03-15") == dt.date(2026, 3, 9)
     assert one(spark, week_start("v"), "2026-03-16") == dt.date(2026, 3, 16)
+    assert one(spark, week_start("v"), "2026-03-22") == dt.date(2026, 3, 16)
+
+
+def test_seconds_between_ignores_session_zone(spark):
+    from brandpulse.functions.stamps import seconds_between
+
+    # 2026-03-08 is a daylight-saving change in New York; the gap must stay 24 hours.
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(
+            [(dt.datetime(2026, 3, 7, 12, 0, 0, 500000), dt.datetime(2026, 3, 8, 12, 0, 0))], "a timestamp_ntz, b timestamp_ntz"
+        )
+        got = df.select(seconds_between("a", "b")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == 86399
 
 
 def test_shorten_counts_code_points(spark):
