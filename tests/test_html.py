@@ -111,3 +111,25 @@ def test_extract_list_links_of_crawled_pages(spark, small):
             expected += len(re.findall(r"<li><a href=", r["html"]))
     assert len(got) == expected
     assert all(r["pos"] >= 0 for r in got)
+
+
+def test_decode_pages_window_and_choice(spark):
+    import datetime as dt
+
+    from brandpulse.sources.pages import decode_pages
+
+    t = dt.datetime(2026, 1, 1)
+    schema = (
+        "run_id bigint, url string, fetched_at timestamp_ntz, landed_at timestamp_ntz, "
+        "http_status int, content_type string, body binary"
+    )
+    # Made-up fetches: pages 0 and 21 fall outside the window; page 1 is fetched twice.
+    fetches = [
+        (1, "https://forum.example/b?page=0", t, t, 200, "text/html", b"zero"),
+        (1, "https://forum.example/b?page=1", t, t, 503, "text/html", b"error"),
+        (1, "https://forum.example/b?sort=new&page=1", t + dt.timedelta(minutes=1), t, 200, "text/html", b"a\xffb"),
+        (1, "https://forum.example/b?page=20", t, t, 200, "text/html; charset=euc-kr", b"\xef\xbb\xbfok"),
+        (1, "https://forum.example/b?page=21", t, t, 200, "text/html", b"over"),
+    ]
+    got = {r["page_no"]: (r["http_status"], r["html"]) for r in decode_pages(spark.createDataFrame(fetches, schema)).collect()}
+    assert got == {1: (200, "a\ufffdb"), 20: (200, "\ufeffok")}

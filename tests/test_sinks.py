@@ -66,3 +66,13 @@ def test_merge_is_an_idempotent_upsert(spark):
     got = sorted(tuple(r) for r in spark.read.parquet(table).select("run_id", "page_no", "row_pos", "v").collect())
     assert got == [(1, 1, 0, "a"), (1, 1, 1, "b"), (2, 1, 0, "C"), (2, 1, 1, "d")]
     assert spark.read.parquet(table).where(F.col("run_id") == 1).count() == 2
+
+
+def test_read_seen_file(spark, tmp_path):
+    from brandpulse.sources.seen import read_seen_file
+
+    path = tmp_path / "seen_posts.txt"
+    path.write_text("10\n\n  10 \n공지\r\n", encoding="utf-8")
+    got = sorted(r["post_id"] for r in read_seen_file(spark, str(path)).collect())
+    assert got == ["10", "공지"]
+    assert read_seen_file(spark, str(tmp_path / "missing.txt")).count() == 0
