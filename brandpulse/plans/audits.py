@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandpulse.config import DAILY, MonitorConfig
 from brandpulse.functions.counts import count_shape
 from brandpulse.functions.stamps import seconds_between
 from brandpulse.functions.text import strip_ws
+from brandpulse.operators.sequence import with_previous
 from brandpulse.operators.validate import earliest_landing, missing_fields, quarantine_rows
 from brandpulse.plans.mentions import Landing
 from brandpulse.plans.sql_fragments import BASE, CLEAN_CTE, with_ctes
@@ -80,18 +81,18 @@ def late_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Runs whose data arrived after the data of the next run of the same board."""
     landing = Landing(spark, folder)
     runs = landing.tables.crawl_runs.select("run_id", "board_url", "run_ts").join(_arrivals(landing), "run_id")
-    # One row per run: a board's window holds its run list, not its rows.
-    by_board = Window.partitionBy("board_url").orderBy("run_ts", "run_id")
-    paired = runs.select(
-        "run_id",
+    # A board can hold most runs: pair each run with the one before it by a range-partitioned scan.
+    paired = with_previous(runs, ["board_url"], ["run_ts", "run_id"], ["run_id", "run_ts", "arrived_at"])
+    late = paired.where(F.col("prev_arrived_at") > F.col("arrived_at")).select(
+        F.col("prev_run_id").alias("run_id"),
         "board_url",
-        "run_ts",
-        "arrived_at",
-        F.lead("run_id").over(by_board).alias("next_run_id"),
-        F.lead("arrived_at").over(by_board).alias("next_arrived_at"),
-    ).where(F.col("arrived_at") > F.col("next_arrived_at"))
+        F.col("prev_run_ts").alias("run_ts"),
+        F.col("prev_arrived_at").alias("arrived_at"),
+        F.col("run_id").alias("next_run_id"),
+        F.col("arrived_at").alias("next_arrived_at"),
+    )
     lag = seconds_between("run_ts", "arrived_at")
-    return paired.select("run_id", "board_url", "arrived_at", "next_run_id", "next_arrived_at", lag.alias("lag_seconds"))
+    return late.select("run_id", "board_url", "arrived_at", "next_run_id", "next_arrived_at", lag.alias("lag_seconds"))
 
 
 def run_registry_gaps(spark: SparkSession, folder: str) -> DataFrame:

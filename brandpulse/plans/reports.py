@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from brandpulse.config import NEGATIVE, NEUTRAL, POSITIVE
 from brandpulse.functions.stamps import run_day, week_start
 from brandpulse.functions.text import contains_any
+from brandpulse.operators.sequence import with_previous, with_running_total
 from brandpulse.operators.topk import top_k
 from brandpulse.plans.mentions import Landing
 from brandpulse.plans.sql_fragments import BASE, CLEAN_CTE, LEX_CTE, mentions_cte, with_ctes
@@ -117,14 +118,11 @@ def trending_mentions(spark: SparkSession, folder: str, k: int = 5) -> DataFrame
         .agg(F.max("views").alias("v"))
         .where(F.col("v").isNotNull())
     )
-    # One row per (post, run) here, so a post's window holds one row per run it was listed in.
-    by_post = Window.partitionBy("post_id").orderBy("run_id")
-    growth = peaks.select(
-        "post_id",
-        "run_id",
-        F.lag("run_id").over(by_post).alias("prev_run_id"),
-        (F.col("v") - F.lag("v").over(by_post)).alias("gain"),
-    ).where(F.col("prev_run_id").isNotNull())
+    # A post can be listed in every run: the previous run is found by a range-partitioned scan.
+    ordered = with_previous(peaks, ["post_id"], ["run_id"], ["run_id", "v"])
+    growth = ordered.where(F.col("prev_run_id").isNotNull()).select(
+        "post_id", "run_id", "prev_run_id", (F.col("v") - F.col("prev_v")).alias("gain")
+    )
     pairs = landing.daily_mentions().where(F.col("post_id") != "").select("run_id", "brand", "post_id").distinct()
     scored = pairs.join(growth, ["post_id", "run_id"])
     ranked = top_k(scored, ["run_id", "brand"], [F.col("gain").desc(), F.col("post_id")], k, ["post_id"])
@@ -157,12 +155,12 @@ def title_edits(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("post_id", "run_id")
         .agg(F.min_by("title", first_row).alias("title"))
     )
-    by_post = Window.partitionBy("post_id").orderBy("run_id")
-    edits = per_run.select(
+    ordered = with_previous(per_run, ["post_id"], ["run_id"], ["run_id", "title"])
+    edits = ordered.select(
         "post_id",
         "run_id",
-        F.lag("run_id").over(by_post).alias("prev_run_id"),
-        F.lag("title").over(by_post).alias("old_title"),
+        "prev_run_id",
+        F.col("prev_title").alias("old_title"),
         F.col("title").alias("new_title"),
     ).where(F.col("prev_run_id").isNotNull() & (F.col("old_title") != F.col("new_title")))
     brand = landing.lexicons().brand
@@ -259,9 +257,8 @@ def seen_state_growth(spark: SparkSession, folder: str) -> DataFrame:
     )
     base = landing.seen().count()
     per_run = runs.join(new_ids, "run_id", "left").select("run_id", F.coalesce("new_ids", F.lit(0).cast("bigint")).alias("new_ids"))
-    # One row per run: the running total is a window over the run list only.
-    running = F.sum("new_ids").over(Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, 0))
-    return per_run.select("run_id", "new_ids", (F.lit(base) + running).cast("bigint").alias("state_size"))
+    totals = with_running_total(per_run, ["run_id"], "new_ids", "_added")
+    return totals.select("run_id", "new_ids", (F.lit(base) + F.col("_added")).cast("bigint").alias("state_size"))
 
 
 # -- reference SQL (DuckDB) of the exact reports above, used by the tests --

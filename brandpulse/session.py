@@ -9,7 +9,6 @@ read from the session; only where it is unset (a laptop or a test) does
 from __future__ import annotations
 
 import os
-import shutil
 import tempfile
 import uuid
 import zipfile
@@ -100,10 +99,3 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_KEY, "true")
-
-
-def remove_own_dir(path: str) -> None:
-    """Remove a local folder that this run created itself."""
-    local = local_path(path)
-    if local and os.path.isdir(local):
-        shutil.rmtree(local)
