@@ -48,12 +48,22 @@ def apply_settings(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and written intermediate tables."""
+    """Shared folder for checkpoints and written intermediate tables.
+
+    On a cluster it must be named by ``spark.checkpoint.dir``; only a local
+    session without the setting gets a fresh folder of its own.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="brandpulse-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -79,12 +89,13 @@ _SHIPPED_KEY = "brandpulse.shipped"
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make the package importable in Python workers on every executor.
+    """Make the package importable in Python workers of a local session.
 
-    The package is zipped once per session and added with ``addPyFile`` so
-    Arrow-batched Python steps can import it wherever Spark runs them.
+    In local mode the package is zipped once per session and added with
+    ``addPyFile``. On a cluster the package is expected on the executors
+    already (installed, or passed with ``spark-submit --py-files``).
     """
-    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+    if spark.conf.get(_SHIPPED_KEY, "false") == "true" or not is_local(spark):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = tempfile.mkdtemp(prefix="brandpulse-pkg-")

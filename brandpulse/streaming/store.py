@@ -51,8 +51,8 @@ class StreamStore:
         if before is not None:
             df = df.where(F.col("batch_id") < before)
             commits = commits.where(F.col("batch_id") < before)
-        # One row per committed batch: the marker list stays small.
-        return df.join(F.broadcast(commits), "batch_id", "left_semi")
+        # One row per committed batch; adaptive execution broadcasts it while it is small.
+        return df.join(commits, "batch_id", "left_semi")
 
 
 def latest(entries: DataFrame, keys: list[str]) -> DataFrame:
