@@ -66,6 +66,13 @@ class MentionStream:
         self.config = config
         # The mention state is needed only when a later batch can replace a page.
         self.keep_mentions = keep_mentions
+        self._cached: list[DataFrame] = []
+
+    def release(self) -> None:
+        """Drop what the current batch cached."""
+        for df in self._cached:
+            df.unpersist()
+        self._cached = []
 
     # -- state -------------------------------------------------------------
     def firsts(self, before: int) -> DataFrame:
@@ -98,7 +105,8 @@ class MentionStream:
         candidates = keyed.select("post_id", _order().alias("o")).unionByName(saved)
         if prior_firsts is not None:
             candidates = candidates.unionByName(prior_firsts.select("post_id", _order().alias("o")))
-        best = candidates.groupBy("post_id").agg(F.min("o").alias("o"))
+        best = candidates.groupBy("post_id").agg(F.min("o").alias("o")).persist()
+        self._cached.append(best)
         firsts = best.select("post_id", F.col("o.a").alias("landed_at"), F.col("o.r").alias("run_id")).where(
             F.col("run_id") != STATE_RUN
         )
@@ -118,6 +126,7 @@ class MentionStream:
         self.store.write("emitted", reported.withColumn("live", F.lit(True)), batch_id)
         self.store.write("firsts", new_firsts.withColumn("live", F.lit(True)), batch_id)
         mentions.unpersist()
+        self.release()
 
     def batch_emitted(self, batch_id: int) -> DataFrame:
         """Rows this batch reported (as written, before its commit)."""
@@ -150,6 +159,7 @@ class MentionStream:
         self.store.write("firsts", firsts_delta, batch_id)
         for df in (reported, touched, mentions):
             df.unpersist()
+        self.release()
 
 
 class RowMentionStream:

@@ -71,7 +71,7 @@ def test_merge_is_an_idempotent_upsert(spark):
 def test_read_seen_file(spark, tmp_path):
     from brandpulse.sources.seen import read_seen_file
 
-    path = tmp_path / "seen_posts.txt"
+    path = tmp_path / "state.txt"
     path.write_text("10\n\n  10 \n공지\r\n", encoding="utf-8")
     got = sorted(r["post_id"] for r in read_seen_file(spark, str(path)).collect())
     assert got == ["10", "공지"]
