@@ -7,7 +7,8 @@ lists: void elements, implied end tags (a new ``tr`` closes the open row, a
 new ``td`` the open cell, ``li`` the open item, block elements an open ``p``),
 end tags that do not match an open element in scope are ignored, and
 formatting elements left open across a closed block are reopened before
-later content (the standard's reconstruction of active formatting elements).
+later content (the standard's reconstruction of active formatting elements),
+and table-part tags outside a table are ignored.
 
 It is a per-row helper run inside Arrow-batched Spark tasks, not a general
 parser: it keeps only element names, attributes, parents and text.
@@ -60,6 +61,9 @@ NO_RECONSTRUCT = CLOSES_P | frozenset(
 
 MARKER_TAGS = frozenset("td th caption applet marquee object template".split())
 
+# Table-part tags; outside an open table their start and end tags are ignored.
+TABLE_PARTS = frozenset("tr td th tbody thead tfoot caption col colgroup".split())
+
 
 class Node:
     __slots__ = ("tag", "attrs", "parent", "children", "classes")
@@ -168,7 +172,12 @@ class _Builder(HTMLParser):
                 return
 
     # -- tokenizer callbacks ------------------------------------------
+    def _in_table(self) -> bool:
+        return any(node.tag in ("table", "template") for node in self.stack)
+
     def handle_starttag(self, tag, attrs):
+        if tag in TABLE_PARTS and not self._in_table():
+            return
         attributes: dict[str, str] = {}
         for name, value in attrs:
             if name not in attributes:
@@ -223,6 +232,8 @@ class _Builder(HTMLParser):
             pass
 
     def handle_endtag(self, tag):
+        if tag in TABLE_PARTS and not self._in_table():
+            return
         if tag in ("p",):
             idx = self._in_scope(("p",), BUTTON_SCOPE)
             if idx > 0:

@@ -133,3 +133,8 @@ def test_decode_pages_window_and_choice(spark):
     ]
     got = {r["page_no"]: (r["http_status"], r["html"]) for r in decode_pages(spark.createDataFrame(fetches, schema)).collect()}
     assert got == {1: (200, "a\ufffdb"), 20: (200, "\ufeffok")}
+
+
+def test_table_parts_outside_a_table_are_ignored():
+    page = '<div><tr><td class="no">1</td></tr></div><table><tr><td class="no">2</td></tr></table>'
+    assert [r[0] for r in page_rows(page)] == ["2"]
