@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brandpulse.config import NEGATIVE, NEUTRAL, POSITIVE
-from brandpulse.functions.stamps import run_day, week_start
+from brandpulse.functions.stamps import run_day, run_minute, week_start
 from brandpulse.functions.text import contains_any
 from brandpulse.operators.sequence import with_previous, with_running_total
 from brandpulse.operators.topk import top_k
@@ -391,3 +391,28 @@ SELECT r.run_id, coalesce(n.n, 0) AS new_ids,
   (SELECT count(*) FROM seen) + sum(coalesce(n.n, 0)) OVER (ORDER BY r.run_id) AS state_size
 FROM runs r LEFT JOIN new_ids n ON n.run_id = r.run_id
 """
+
+
+def report_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """How stale each run's reported posts are when the digest goes out.
+
+    A post time shown as ``HH:mm`` is on the run's own day at UTC+9; its
+    latency is the minutes from that time to the run's minute at UTC+9 (a
+    time later than the run, left by clock skew, counts as 0). Times shown as
+    a date (``MM.dd``) are older than the run's day and are counted apart.
+    """
+    landing = Landing(spark, folder)
+    runs = landing.tables.crawl_runs.select("run_id", run_minute("run_ts").alias("_minute"))
+    dated = landing.reported().select("run_id", "time_text").join(runs, "run_id")
+    hm = F.regexp_extract("time_text", r"^([01][0-9]|2[0-3]):([0-5][0-9])$", 0)
+    posted = F.when(hm != "", F.split(hm, ":")[0].cast("int") * 60 + F.split(hm, ":")[1].cast("int"))
+    run_at = F.substring("_minute", 12, 2).cast("int") * 60 + F.substring("_minute", 15, 2).cast("int")
+    minutes = F.when(posted.isNotNull(), F.greatest(run_at - posted, F.lit(0)))
+    scored = dated.select("run_id", minutes.alias("minutes"), F.col("time_text").rlike(r"^[0-9]{2}\.[0-9]{2}$").alias("_older"))
+    return scored.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("reported"),
+        F.count("minutes").alias("same_day"),
+        F.count(F.when(F.col("_older"), 1)).alias("older"),
+        F.percentile_approx("minutes", 0.5, 10_000).cast("bigint").alias("median_minutes"),
+        F.max("minutes").cast("bigint").alias("max_minutes"),
+    )

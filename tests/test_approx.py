@@ -133,3 +133,29 @@ def test_review_sample_sizes(spark, small):
     got = {r["brand"]: r["n"] for r in sample.groupBy("brand").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == {b: min(20, n) for b, n in counts.items()}
     assert sample.select("run_id", "page_no", "row_pos").distinct().count() == sample.count()
+
+
+def test_report_latency_matches_plain_computation(spark, small):
+    got = {r["run_id"]: r for r in reports.report_latency(spark, small).collect()}
+    from brandpulse.functions.stamps import run_minute
+
+    landing = Landing(spark, small)
+    minutes = {r["run_id"]: r["m"] for r in landing.tables.crawl_runs.select("run_id", run_minute("run_ts").alias("m")).collect()}
+    per_run: dict[int, list] = {}
+    import re
+
+    for r in landing.reported().select("run_id", "time_text").collect():
+        if r["run_id"] in minutes:
+            per_run.setdefault(r["run_id"], []).append(r["time_text"])
+    assert set(got) == set(per_run)
+    for run_id, texts in per_run.items():
+        hh, mm = int(minutes[run_id][11:13]), int(minutes[run_id][14:16])
+        lat = [max(hh * 60 + mm - int(t[:2]) * 60 - int(t[3:]), 0) for t in texts if re.fullmatch(r"([01]\d|2[0-3]):[0-5]\d", t)]
+        row = got[run_id]
+        assert row["reported"] == len(texts)
+        assert row["same_day"] == len(lat)
+        assert row["older"] == sum(1 for t in texts if re.fullmatch(r"\d{2}\.\d{2}", t))
+        assert row["max_minutes"] == (max(lat) if lat else None)
+        if lat:
+            lat.sort()
+            assert row["median_minutes"] in lat
