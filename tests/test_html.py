@@ -138,3 +138,26 @@ def test_decode_pages_window_and_choice(spark):
 def test_table_parts_outside_a_table_are_ignored():
     page = '<div><tr><td class="no">1</td></tr></div><table><tr><td class="no">2</td></tr></table>'
     assert [r[0] for r in page_rows(page)] == ["2"]
+
+
+def test_tokenizer_matches_standard_library(small):
+    import duckdb
+
+    from brandpulse.sources.htmltree import parse, parse_with_stdlib
+
+    def tree(root):
+        out = []
+        for node in root.iter_elements():
+            out.append((node.tag, tuple(sorted(node.attrs.items())), node.parent.tag, node.stripped_text()))
+        return out
+
+    # Made-up markup with the awkward cases; then real landed pages.
+    pages = [
+        '<p class=a id="x" data-v=\'1>2\'>t &amp; u<br/><input disabled/><a href=/q?a=1&b=2>l</a></p>',
+        "<div><!-- <tr> --><script>if (a<b) {}</script><style>p{}</style>&nbsp;x</div><?pi x><!doctype html>",
+        "<table><tr><td class=no>1<td>2</tr><tr><td>3</table></p>text <b>bold <i>both</b> italic</i>",
+    ]
+    for (b,) in duckdb.sql(f"select body from '{small}/listing_pages.parquet' limit 20").fetchall():
+        pages.append(b.decode("utf-8", "replace"))
+    for page in pages:
+        assert tree(parse(page)) == tree(parse_with_stdlib(page))
