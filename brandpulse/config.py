@@ -65,17 +65,6 @@ class MonitorConfig:
     brand_lexicon: str = BRAND_DAILY
     sentiment_lexicon: str = SENTIMENT
 
-    def with_brand_lexicon(self, name: str) -> "MonitorConfig":
-        return MonitorConfig(
-            origin=self.origin,
-            first_page=self.first_page,
-            last_page=self.last_page,
-            zone_hours=self.zone_hours,
-            title_width=self.title_width,
-            brand_lexicon=name,
-            sentiment_lexicon=self.sentiment_lexicon,
-        )
-
 
 DAILY = MonitorConfig()
 SNAPSHOT = MonitorConfig(brand_lexicon=BRAND_SNAPSHOT)

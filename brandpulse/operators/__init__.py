@@ -1,0 +1 @@
+"""DataFrame operators of the monitoring jobs: validation, tagging, reporting once, digests, ordering."""

@@ -1,0 +1 @@
+"""The jobs and queries, each a function of (spark, folder) returning a DataFrame."""

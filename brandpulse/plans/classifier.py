@@ -76,11 +76,6 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.withColumn("confidence", F.array_max(vector_to_array("probability")))
 
 
-def accuracy(df: DataFrame, predicted: str, actual: str = "sentiment") -> float:
-    row = df.agg(F.avg((F.col(predicted) == F.col(actual)).cast("double")).alias("a")).first()
-    return float(row["a"] or 0.0)
-
-
 def sentiment_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Learned sentiment of every daily mention; the model and its accuracy report are written."""
     landing = Landing(spark, folder)

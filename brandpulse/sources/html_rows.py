@@ -18,11 +18,6 @@ from brandpulse.session import ship_package
 
 ROW_FIELDS = ("post_id", "title", "href", "time_text", "views_text", "replies_text")
 
-LISTING_ROW_SCHEMA = (
-    "run_id bigint, page_no int, row_pos int, post_id string, title string, href string, "
-    "time_text string, views_text string, replies_text string"
-)
-
 LIST_LINK_SCHEMA = "page_id bigint, pos int, href string, text string"
 
 

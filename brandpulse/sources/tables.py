@@ -18,13 +18,7 @@ LISTING_PAGES_SCHEMA = (
     "run_id bigint, url string, fetched_at timestamp_ntz, landed_at timestamp_ntz, "
     "http_status int, content_type string, body binary"
 )
-CRAWL_RUNS_SCHEMA = (
-    "run_id bigint, board_url string, run_ts timestamp_ntz, agent string, first_page int, last_page int"
-)
-LEXICONS_SCHEMA = "lexicon string, priority int, label string, terms array<string>"
-DISPLAY_ORDER_SCHEMA = "label string, display_rank int"
 SEEN_LINES_SCHEMA = "line string"
-TITLE_LABELS_SCHEMA = "label_id bigint, title string, sentiment string, annotator string"
 
 
 def table_path(folder: str, name: str) -> str:

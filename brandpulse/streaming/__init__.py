@@ -1,0 +1 @@
+"""Restartable Structured Streaming versions of the mention jobs."""
