@@ -26,8 +26,13 @@ SESSION_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Let Spark remove the checkpoint files it wrote once their DataFrame is gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Settings that can only be given when the session starts.
+STARTUP_ONLY = ("spark.ui.", "spark.cleaner.")
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "brandpulse") -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app)
@@ -43,7 +48,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def apply_settings(spark: SparkSession) -> None:
     """Pin the runtime settings the jobs depend on for an existing session."""
     for key, value in SESSION_SETTINGS.items():
-        if key.startswith("spark.ui."):
+        if key.startswith(STARTUP_ONLY):
             continue
         spark.conf.set(key, value)
 
