@@ -6,12 +6,13 @@ same id belongs to an earlier run. Every mention of a post in its first
 tagged run is reported, repeats within that run included.
 
 Plan: the first run of every id is one aggregation, ``min(order)`` grouped by
-post id, over the mentions unioned with the saved ids at the lowest possible
-order (so a saved id's first "run" is never a real one). Partial aggregation
-collapses hot ids (pinned notices repeat on every page of every run) inside
-each map task, so the shuffle carries about one row per id and task. The
-mentions then keep their first run with one join on (post_id, run_id); that
-key spreads a hot id over its runs, so no task receives all of its rows.
+post id over the mentions. Partial aggregation collapses hot ids (pinned
+notices repeat on every page of every run) inside each map task, so the
+shuffle carries about one row per id and task. Saved ids are removed with a
+semi join that leaves the growing state unshuffled when the mentioned ids
+are few. The mentions then keep their first run with one join on
+(post_id, run_id); that key spreads a hot id over its runs, so no task
+receives all of its rows.
 """
 
 from __future__ import annotations
@@ -19,11 +20,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Order value given to saved ids: smaller than any run.
-STATE_RUN = -(2**63)
-# Arrival time given to saved ids: before any landing.
-STATE_ARRIVAL = "0001-01-01 00:00:00"
-
 
 def exclude_seen(rows: DataFrame, seen: DataFrame, key: str = "post_id") -> DataFrame:
     """Rows whose id the saved state does not hold; repeats and blank ids all stay."""
@@ -42,13 +38,25 @@ def _keep_first(mentions: DataFrame, firsts: DataFrame) -> DataFrame:
     return kept.select(*mentions.columns)
 
 
+def drop_saved(firsts: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """Remove posts the saved state holds.
+
+    The state stays on the streamed side of a semi join against the posts
+    mentioned now, so when those are few (a daily run) adaptive execution
+    broadcasts them and the state is only scanned, never shuffled; the few
+    saved posts found are then removed.
+    """
+    if seen is None:
+        return firsts
+    saved = seen.select("post_id").join(firsts.select("post_id"), "post_id", "left_semi")
+    return firsts.join(saved, "post_id", "left_anti")
+
+
 def first_run_mentions(mentions: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Mentions reported by the daily job when runs are taken in run_id order."""
-    firsts = mentions.where(F.col("post_id") != "").select("post_id", "run_id")
-    if seen is not None:
-        firsts = firsts.unionByName(seen.select("post_id", F.lit(STATE_RUN).cast("bigint").alias("run_id")))
-    firsts = firsts.groupBy("post_id").agg(F.min("run_id").alias("run_id"))
-    return _keep_first(mentions, firsts)
+    keyed = mentions.where(F.col("post_id") != "").select("post_id", "run_id")
+    firsts = keyed.groupBy("post_id").agg(F.min("run_id").alias("run_id"))
+    return _keep_first(mentions, drop_saved(firsts, seen))
 
 
 def first_arrival_mentions(mentions: DataFrame, seen: DataFrame | None = None, arrival: str = "landed_at") -> DataFrame:
@@ -59,12 +67,9 @@ def first_arrival_mentions(mentions: DataFrame, seen: DataFrame | None = None, a
     (arrival, run_id) of p is p's first run; all its mentions of p stay.
     """
     order: Column = F.struct(F.col(arrival).alias("a"), F.col("run_id").alias("r"))
-    firsts = mentions.where(F.col("post_id") != "").select("post_id", order.alias("o"))
-    if seen is not None:
-        saved = F.struct(F.lit(STATE_ARRIVAL).cast("timestamp_ntz").alias("a"), F.lit(STATE_RUN).cast("bigint").alias("r"))
-        firsts = firsts.unionByName(seen.select("post_id", saved.alias("o")))
-    firsts = firsts.groupBy("post_id").agg(F.min("o").alias("o")).select("post_id", F.col("o.r").alias("run_id"))
-    return _keep_first(mentions, firsts)
+    keyed = mentions.where(F.col("post_id") != "").select("post_id", order.alias("o"))
+    firsts = keyed.groupBy("post_id").agg(F.min("o").alias("o")).select("post_id", F.col("o.r").alias("run_id"))
+    return _keep_first(mentions, drop_saved(firsts, seen))
 
 
 def advance_state(seen: DataFrame, reported: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brandpulse.config import DAILY, MonitorConfig
-from brandpulse.operators.dedupe import STATE_ARRIVAL, STATE_RUN
+from brandpulse.operators.dedupe import drop_saved
 from brandpulse.operators.tagging import MENTION_COLUMNS, Lexicons, to_mentions
 from brandpulse.operators.validate import clean_extracted, earliest_landing, require_fields, type_rows
 from brandpulse.sources.html_rows import extract_rows
@@ -96,20 +96,13 @@ class MentionStream:
         run stays first, since later batches landed later.
         """
         keyed = mentions.where(F.col("post_id") != "")
-        saved = self.seen.select(
-            "post_id",
-            F.struct(
-                F.lit(STATE_ARRIVAL).cast("timestamp_ntz").alias("a"), F.lit(STATE_RUN).cast("bigint").alias("r")
-            ).alias("o"),
-        )
-        candidates = keyed.select("post_id", _order().alias("o")).unionByName(saved)
+        candidates = keyed.select("post_id", _order().alias("o"))
         if prior_firsts is not None:
             candidates = candidates.unionByName(prior_firsts.select("post_id", _order().alias("o")))
-        best = candidates.groupBy("post_id").agg(F.min("o").alias("o")).persist()
+        best = candidates.groupBy("post_id").agg(F.min("o").alias("o"))
+        best = drop_saved(best, self.seen).persist()
         self._cached.append(best)
-        firsts = best.select("post_id", F.col("o.a").alias("landed_at"), F.col("o.r").alias("run_id")).where(
-            F.col("run_id") != STATE_RUN
-        )
+        firsts = best.select("post_id", F.col("o.a").alias("landed_at"), F.col("o.r").alias("run_id"))
         flagged = firsts.select("post_id", "run_id", F.lit(True).alias("_first"))
         joined = mentions.join(flagged, ["post_id", "run_id"], "left")
         reported = joined.where((F.col("post_id") == "") | F.col("_first").isNotNull()).select(*mentions.columns)
