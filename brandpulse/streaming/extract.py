@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandpulse.config import DAILY, MonitorConfig
+from brandpulse.sources.pages import url_page_no
 from brandpulse.sources.tables import LISTING_PAGES_SCHEMA
 from brandpulse.streaming.mentions import PAGES_SCHEMA, page_choices, start_stream, winning_records
 from brandpulse.streaming.store import StreamStore
@@ -28,8 +29,10 @@ class PageExtractor:
         self.store = store
         self.config = config
 
-    def pages(self, before: int | None = None) -> DataFrame:
+    def pages(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         entries = self.store.read("pages", PAGES_SCHEMA, before)
+        if keys is not None:
+            entries = entries.join(keys, ["run_id", "page_no"], "left_semi")
         best = entries.groupBy("run_id", "page_no").agg(
             F.max_by(F.struct("fetched_at", "url", "landed_at", "batch_id"), F.struct("fetched_at", "url")).alias("_p")
         )
@@ -37,7 +40,8 @@ class PageExtractor:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        winners, _replaced = page_choices(batch, self.pages(batch_id), self.config)
+        keys = batch.select("run_id", url_page_no("url").alias("page_no")).distinct()
+        winners, _replaced = page_choices(batch, self.pages(batch_id, keys), self.config)
         winners = winners.persist()
         records = winning_records(batch, winners).drop("landed_at")
         self.store.write("pages", winners, batch_id)

@@ -75,14 +75,25 @@ class MentionStream:
         self._cached = []
 
     # -- state -------------------------------------------------------------
-    def firsts(self, before: int) -> DataFrame:
-        return latest(self.store.read("firsts", FIRSTS_SCHEMA, before), ["post_id"])
-
-    def emitted(self, before: int | None = None) -> DataFrame:
-        return latest(self.store.read("emitted", EMITTED_SCHEMA, before), ROW_KEY)
-
-    def pages(self, before: int | None = None) -> DataFrame:
+    # Each read can be narrowed to the keys a batch touches; the semi join
+    # keeps the history on the streamed side (the batch keys are what gets
+    # broadcast while they are few), so a batch costs what the batch holds.
+    def firsts(self, before: int, posts: DataFrame | None = None) -> DataFrame:
+        entries = self.store.read("firsts", FIRSTS_SCHEMA, before)
+        if posts is not None:
+            entries = entries.join(posts, "post_id", "left_semi")
+        return latest(entries, ["post_id"])
+
+    def emitted(self, before: int | None = None, posts: DataFrame | None = None) -> DataFrame:
+        entries = self.store.read("emitted", EMITTED_SCHEMA, before)
+        if posts is not None:
+            entries = entries.join(posts, "post_id", "left_semi")
+        return latest(entries, ROW_KEY)
+
+    def pages(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         entries = self.store.read("pages", PAGES_SCHEMA, before)
+        if keys is not None:
+            entries = entries.join(keys, ["run_id", "page_no"], "left_semi")
         best = entries.groupBy("run_id", "page_no").agg(
             F.max_by(F.struct("fetched_at", "url", "landed_at", "batch_id"), F.struct("fetched_at", "url")).alias("_p")
         )
@@ -113,7 +124,8 @@ class MentionStream:
     def add(self, mentions: DataFrame, batch_id: int) -> None:
         """Batches that only add mentions: decide them against the committed firsts."""
         mentions = mentions.persist()
-        reported, new_firsts = self._decide(mentions, self.firsts(batch_id))
+        posts = mentions.where(F.col("post_id") != "").select("post_id").distinct()
+        reported, new_firsts = self._decide(mentions, self.firsts(batch_id, posts))
         if self.keep_mentions:
             self.store.write("mentions", mentions, batch_id)
         self.store.write("emitted", reported.withColumn("live", F.lit(True)), batch_id)
@@ -129,28 +141,34 @@ class MentionStream:
     def replace(self, mentions: DataFrame, replaced: DataFrame, batch_id: int) -> None:
         """Batches that replace pages: re-decide every post the old or new rows name."""
         mentions = mentions.persist()
-        current_pages = self.pages(batch_id).select("run_id", "page_no", "batch_id")
         prior_mentions = self.store.read("mentions", MENTION_SCHEMA, batch_id)
-        # Mention rows of the fetch that counted for each page before this batch.
-        live_prior = prior_mentions.join(current_pages, ["run_id", "page_no", "batch_id"], "left_semi").drop("batch_id")
-        stale = live_prior.join(replaced, ["run_id", "page_no"], "left_semi")
-        kept = live_prior.join(replaced, ["run_id", "page_no"], "left_anti")
-        touched = stale.select("post_id").unionByName(mentions.select("post_id")).distinct().persist()
-        state = kept.unionByName(mentions.select(*kept.columns))
-        scope = state.join(touched, "post_id", "left_semi")
+        # Mention rows of the fetch that counted for each replaced page before this batch.
+        replaced_now = self.pages(batch_id, replaced).select("run_id", "page_no", "batch_id")
+        stale = prior_mentions.join(replaced_now, ["run_id", "page_no", "batch_id"], "left_semi").persist()
+        # Blank ids are always reported: only their stale rows need retracting.
+        touched = (
+            stale.select("post_id").unionByName(mentions.select("post_id")).where(F.col("post_id") != "").distinct().persist()
+        )
+        # Every earlier row of the touched posts that still counts, and the new rows.
+        candidates = prior_mentions.join(touched, "post_id", "left_semi")
+        current = self.pages(batch_id, candidates.select("run_id", "page_no").distinct())
+        live = candidates.join(current.select("run_id", "page_no", "batch_id"), ["run_id", "page_no", "batch_id"], "left_semi")
+        kept = live.drop("batch_id").join(replaced, ["run_id", "page_no"], "left_anti")
+        scope = kept.unionByName(mentions.select(*kept.columns))
         reported, firsts = self._decide(scope, None)
         reported = reported.persist()
-        old = self.emitted(batch_id).join(touched, "post_id", "left_semi")
-        retract = old.join(reported.select(*ROW_KEY), ROW_KEY, "left_anti").select(*reported.columns)
+        stale_blank = stale.where(F.col("post_id") == "").drop("batch_id")
+        old = self.emitted(batch_id, touched).select(*reported.columns).unionByName(stale_blank.select(*reported.columns))
+        retract = old.join(reported.select(*ROW_KEY), ROW_KEY, "left_anti")
         emitted = reported.withColumn("live", F.lit(True)).unionByName(retract.withColumn("live", F.lit(False)))
-        gone = self.firsts(batch_id).join(touched, "post_id", "left_semi").join(firsts.select("post_id"), "post_id", "left_anti")
+        gone = self.firsts(batch_id, touched).join(firsts.select("post_id"), "post_id", "left_anti")
         firsts_delta = firsts.withColumn("live", F.lit(True)).unionByName(
             gone.select(*firsts.columns).withColumn("live", F.lit(False))
         )
         self.store.write("mentions", mentions, batch_id)
         self.store.write("emitted", emitted, batch_id)
         self.store.write("firsts", firsts_delta, batch_id)
-        for df in (reported, touched, mentions):
+        for df in (reported, touched, stale, mentions):
             df.unpersist()
         self.release()
 
@@ -171,7 +189,7 @@ class RowMentionStream:
         engine = self.engine
         config = engine.config
         rows = batch.persist()
-        taken = engine.pages(batch_id).select("run_id", "page_no")
+        taken = engine.pages(batch_id, rows.select("run_id", "page_no").distinct()).select("run_id", "page_no")
         fresh = earliest_landing(rows, config).join(taken, ["run_id", "page_no"], "left_anti")
         fresh = fresh.persist()
         pages = fresh.groupBy("run_id", "page_no").agg(F.min("landed_at").alias("landed_at")).select(
@@ -223,7 +241,8 @@ class PageMentionStream:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         engine = self.engine
         batch = batch.persist()
-        winners, replaced = page_choices(batch, engine.pages(batch_id), engine.config)
+        keys = batch.select("run_id", url_page_no("url").alias("page_no")).distinct()
+        winners, replaced = page_choices(batch, engine.pages(batch_id, keys), engine.config)
         winners = winners.persist()
         replaced = replaced.persist()
         records = winning_records(batch, winners)

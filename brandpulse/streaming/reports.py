@@ -31,13 +31,15 @@ class BrandTotals:
     def __call__(self, engine: MentionStream, fresh: DataFrame, batch_id: int) -> None:
         store = engine.store
         new = engine.batch_emitted(batch_id)
-        prior_pairs = store.read("brand_posts", PAIRS_SCHEMA, batch_id).drop("batch_id")
         pairs = new.where(F.col("post_id") != "").select("brand", "post_id").distinct()
-        new_pairs = pairs.join(prior_pairs, ["brand", "post_id"], "left_anti").persist()
+        # Earlier pairs are narrowed to this batch's pairs before they are compared.
+        known = store.read("brand_posts", PAIRS_SCHEMA, batch_id).join(pairs, ["brand", "post_id"], "left_semi")
+        new_pairs = pairs.join(known.select("brand", "post_id"), ["brand", "post_id"], "left_anti").persist()
         delta = new.groupBy("brand").agg(
             F.count(F.lit(1)).alias("d_mentions"), F.max("landed_at").alias("d_last")
         ).join(new_pairs.groupBy("brand").agg(F.count(F.lit(1)).alias("d_posts")), "brand", "left")
-        prior = latest(store.read("brand_totals", TOTALS_SCHEMA, batch_id), ["brand"])
+        brands = new.select("brand").distinct()
+        prior = latest(store.read("brand_totals", TOTALS_SCHEMA, batch_id).join(brands, "brand", "left_semi"), ["brand"])
         zero = F.lit(0).cast("bigint")
         merged = delta.join(prior, "brand", "left").select(
             "brand",

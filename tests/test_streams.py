@@ -53,7 +53,7 @@ def test_replaced_page_retracts_and_redecides(spark, tmp_path):
         source,
         "a",
         [
-            (1, url1, t, t, 200, "text/html", page([("7", "루나 추천"), ("8", "마리솔 별로")])),
+            (1, url1, t, t, 200, "text/html", page([("7", "루나 추천"), ("8", "마리솔 별로"), ("", "루나 공구")])),
             (2, url1, t + dt.timedelta(days=1), t, 200, "text/html", page([("7", "루나 후기")])),
         ],
         1,
@@ -75,5 +75,5 @@ def test_replaced_page_retracts_and_redecides(spark, tmp_path):
     query.awaitTermination()
     got = sorted((r["run_id"], r["page_no"], r["row_pos"], r["post_id"]) for r in engine.emitted().collect())
     # Post 7 now first appears in run 2; post 8 (run 1, page 1) is gone with the old fetch and is
-    # reported from run 1 page 2; post 9 is new.
+    # reported from run 1 page 2; the old fetch's blank-id row is gone too; post 9 is new.
     assert got == [(1, 1, 0, "9"), (1, 2, 0, "8"), (2, 1, 0, "7")]
