@@ -15,9 +15,11 @@ State lives only in the stream's committed output (see ``store``):
 For landed rows a page counts from its earliest landing, so later batches
 only add rows and one anti join against ``firsts`` decides them. For raw
 pages the fetch with the latest fetched_at counts, so a later batch can
-replace a page; only then are the posts of the replaced and new rows
-re-decided from the mention state, and rows reported before are retracted
-where the decision changed.
+replace a page. A replaced fetch without mentions (an error page before its
+retry) changes nothing already decided; only when a replaced fetch held
+mentions are the posts of its rows and of the new rows re-decided from the
+mention state, and rows reported before are retracted where the decision
+changed.
 """
 
 from __future__ import annotations
@@ -138,13 +140,16 @@ class MentionStream:
         path = self.store.path("emitted", batch_id)
         return self.store.spark.read.schema(EMITTED_SCHEMA).parquet(path).where(F.col("live")).drop("live")
 
-    def replace(self, mentions: DataFrame, replaced: DataFrame, batch_id: int) -> None:
-        """Batches that replace pages: re-decide every post the old or new rows name."""
-        mentions = mentions.persist()
+    def stale_mentions(self, replaced: DataFrame, batch_id: int) -> DataFrame:
+        """Mention rows of the fetches that counted for the replaced pages before this batch."""
         prior_mentions = self.store.read("mentions", MENTION_SCHEMA, batch_id)
-        # Mention rows of the fetch that counted for each replaced page before this batch.
         replaced_now = self.pages(batch_id, replaced).select("run_id", "page_no", "batch_id")
-        stale = prior_mentions.join(replaced_now, ["run_id", "page_no", "batch_id"], "left_semi").persist()
+        return prior_mentions.join(replaced_now, ["run_id", "page_no", "batch_id"], "left_semi")
+
+    def replace(self, mentions: DataFrame, replaced: DataFrame, stale: DataFrame, batch_id: int) -> None:
+        """Batches that replace pages holding mentions: re-decide every post the old or new rows name."""
+        mentions = mentions.persist()
+        prior_mentions = self.store.read("mentions", MENTION_SCHEMA, batch_id)
         # Blank ids are always reported: only their stale rows need retracting.
         touched = (
             stale.select("post_id").unionByName(mentions.select("post_id")).where(F.col("post_id") != "").distinct().persist()
@@ -168,7 +173,7 @@ class MentionStream:
         self.store.write("mentions", mentions, batch_id)
         self.store.write("emitted", emitted, batch_id)
         self.store.write("firsts", firsts_delta, batch_id)
-        for df in (reported, touched, stale, mentions):
+        for df in (reported, touched, mentions):
             df.unpersist()
         self.release()
 
@@ -249,10 +254,15 @@ class PageMentionStream:
         clean = clean_extracted(records, engine.config, keep=("landed_at",))
         mentions = to_mentions(clean, engine.lexicons, keep=("landed_at",))
         engine.store.write("pages", winners, batch_id)
-        if replaced.isEmpty():
+        stale = None if replaced.isEmpty() else engine.stale_mentions(replaced, batch_id).persist()
+        if stale is None or stale.isEmpty():
+            # No page that held mentions was replaced (a retry after an error page, say):
+            # the new rows only add to what was reported.
             engine.add(mentions, batch_id)
         else:
-            engine.replace(mentions, replaced, batch_id)
+            engine.replace(mentions, replaced, stale, batch_id)
+        if stale is not None:
+            stale.unpersist()
         engine.store.commit(batch_id)
         for df in (winners, replaced, batch):
             df.unpersist()
