@@ -118,3 +118,33 @@ def extract_list_links_query(spark: SparkSession, folder: str) -> DataFrame:
     """Links of list items of arbitrary crawled pages."""
     pages = Landing(spark, folder).tables.pages
     return extract_list_links(pages.where(F.col("html").isNotNull()))
+
+
+# -- reference SQL (DuckDB) of the fetch report, used by the tests ---------
+
+PAGE_FETCH_HEALTH_SQL = """
+WITH fetches AS (
+  SELECT run_id, url, fetched_at, http_status, body,
+    CASE WHEN regexp_matches('&' || coalesce(regexp_extract(url, '\\?([^#]*)', 1), ''), '&page=')
+          AND regexp_full_match(regexp_extract('&' || coalesce(regexp_extract(url, '\\?([^#]*)', 1), ''), '&page=([^&]*)', 1), '[0-9]{1,9}')
+         THEN CAST(regexp_extract('&' || coalesce(regexp_extract(url, '\\?([^#]*)', 1), ''), '&page=([^&]*)', 1) AS INTEGER) END AS page_no
+  FROM listing_pages
+), chosen AS (
+  SELECT run_id, page_no, arg_max(http_status, (fetched_at, url)) AS http_status,
+    arg_max(try(decode(body)) IS NULL, (fetched_at, url)) AS bad
+  FROM fetches WHERE page_no BETWEEN 1 AND 20 GROUP BY 1, 2
+), per_run AS (
+  SELECT run_id, count(*) AS fetches,
+    count(*) FILTER (WHERE page_no IS NULL OR page_no NOT BETWEEN 1 AND 20) AS out_of_window,
+    20 - count(DISTINCT page_no) FILTER (WHERE page_no BETWEEN 1 AND 20) AS missing_pages
+  FROM fetches GROUP BY 1
+), retries AS (
+  SELECT run_id, count(*) FILTER (WHERE n > 1) AS retried FROM (SELECT run_id, url, count(*) AS n FROM fetches GROUP BY 1, 2) GROUP BY 1
+)
+SELECT p.run_id, p.fetches, p.out_of_window,
+  coalesce((SELECT count(*) FROM chosen c WHERE c.run_id = p.run_id AND c.http_status = 200), 0) AS ok_pages,
+  coalesce((SELECT count(*) FROM chosen c WHERE c.run_id = p.run_id AND c.http_status <> 200), 0) AS error_pages,
+  coalesce((SELECT count(*) FROM chosen c WHERE c.run_id = p.run_id AND c.bad), 0) AS bad_bytes,
+  p.missing_pages, coalesce(r.retried, 0) AS retried
+FROM per_run p LEFT JOIN retries r ON r.run_id = p.run_id
+"""
