@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from brandpulse.session import work_root
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "pos", partitions: int | None = None) -> DataFrame:
-    """Add a 1-based bigint position of each row in the given order (ties broken arbitrarily)."""
+def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
+    """Add a 1-based bigint position of each row in the given order (ties broken arbitrarily).
+
+    The range partitioning has no fixed count, so adaptive execution can merge
+    adjacent small ranges; merged ranges keep their order.
+    """
     spark = df.sparkSession
     work_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     fixed = tagged.checkpoint(eager=True)
     counts = fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))

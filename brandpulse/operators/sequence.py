@@ -18,10 +18,9 @@ from brandpulse.session import work_root
 
 
 def _ranged(df: DataFrame, sort_cols: list[str]) -> DataFrame:
-    spark = df.sparkSession
-    work_root(spark)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(c) for c in sort_cols]).sortWithinPartitions(*sort_cols)
+    work_root(df.sparkSession)
+    # No fixed count: adaptive execution may merge adjacent small ranges, which keeps the order.
+    ranged = df.repartitionByRange(*[F.col(c) for c in sort_cols]).sortWithinPartitions(*sort_cols)
     return ranged.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
 
 

@@ -26,9 +26,8 @@ def ordered_state(ids: DataFrame) -> DataFrame:
 
 def write_state(positioned: DataFrame, path: str) -> None:
     """Write ids one per line in ``pos`` order as ordered part files under ``path``."""
-    n = int(positioned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        positioned.repartitionByRange(n, "pos")
+        positioned.repartitionByRange("pos")
         .sortWithinPartitions("pos")
         .select("post_id")
         .write.mode("overwrite")
