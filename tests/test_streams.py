@@ -77,3 +77,20 @@ def test_replaced_page_retracts_and_redecides(spark, tmp_path):
     # Post 7 now first appears in run 2; post 8 (run 1, page 1) is gone with the old fetch and is
     # reported from run 1 page 2; the old fetch's blank-id row is gone too; post 9 is new.
     assert got == [(1, 1, 0, "9"), (1, 2, 0, "8"), (2, 1, 0, "7")]
+
+
+def test_extract_stream_replaces_page_rows(spark, tmp_path):
+    from brandpulse.streaming.extract import PageExtractor
+
+    t = dt.datetime(2026, 1, 1)
+    url = "https://forum.example/b?page=1"
+    source = str(tmp_path / "landing")
+    os.makedirs(source)
+    land(spark, source, "a", [(1, url, t, t, 200, "text/html", page([("1", "a"), ("2", "b"), ("3", "c")]))], 1)
+    # A later fetch of the same page replaces its rows; an older fetch landing late is ignored.
+    land(spark, source, "b", [(1, url + "&r=1", t + dt.timedelta(hours=1), t + dt.timedelta(days=1), 200, "text/html", page([("9", "z")]))], 2)
+    land(spark, source, "c", [(1, url + "&r=0", t - dt.timedelta(hours=1), t + dt.timedelta(days=2), 200, "text/html", page([("5", "old")]))], 3)
+    extractor = PageExtractor(StreamStore(spark, str(tmp_path / "out")))
+    start_stream(spark, source, LISTING_PAGES_SCHEMA, extractor, str(tmp_path / "cp")).awaitTermination()
+    got = sorted((r["run_id"], r["page_no"], r["row_pos"], r["post_id"]) for r in extractor.table().collect())
+    assert got == [(1, 1, 0, "9")]
