@@ -3,7 +3,7 @@
 Jobs that write intermediate tables, stream checkpoints or exports place them
 under the folder the cluster names in ``spark.checkpoint.dir``. The setting is
 read from the session; only where it is unset (a laptop or a test) does
-``work_root`` choose a fresh folder of its own and record it in the session.
+``work_root`` choose a fresh folder of its own and give it to the context.
 """
 
 from __future__ import annotations
@@ -70,7 +70,6 @@ def work_root(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="brandpulse-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")

@@ -38,7 +38,7 @@ def odd(data_root) -> str:
 def spark():
     session = build_session("local[4]", shuffle_partitions=4, app="brandpulse-tests")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="brandpulse-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="brandpulse-tests-"))
     yield session
 
 
