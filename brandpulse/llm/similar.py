@@ -212,23 +212,8 @@ def _blocks(members: DataFrame) -> DataFrame:
     ).withColumn("inner", F.expr("pair.low = pair.high and pair.a = pair.b"))
 
 
-def similar_documents(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: Fraction = THRESHOLD
-) -> DataFrame:
-    """(doc_id, n_shingles, n_links, component_id) for every document.
-
-    Two documents are linked when their sets of three-word shingles have a
-    Jaccard similarity of `threshold` or more; letters A-Z match in either
-    case. A text of one or two words is one shingle; a null or empty text has
-    none and no links. `n_links` counts the other rows linked directly, copies
-    included; `component_id` is the smallest id that links lead to. Rows
-    without an id take part and get the smallest id of their component, or
-    null. Other columns are ignored.
-
-    All links are found: texts that share a signature, directly or through
-    others, form a family, and the texts of a family are compared in blocks of
-    bounded size.
-    """
+def _joined(documents: DataFrame, id_col: str, text_col: str, threshold: Fraction) -> DataFrame:
+    """For each document its id, row hash, set size, number of links and component of nodes."""
     spark = documents.sparkSession
     ship_package(spark)
     source = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -258,17 +243,54 @@ def similar_documents(
     joined = connected_components(links.select("node", "hub"))
     counts = links.groupBy("node").agg(F.sum("n_links").alias("others"))
     groups = copies.select("node", "copies").join(counts, "node", "left").join(joined, "node", "left")
-    known = sets.drop("signatures", "key").join(groups, "node", "left")
+    known = sets.drop("signatures").join(groups, "node", "left")
     known = known.withColumn("component", F.coalesce("component", "node"))
-    least = known.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
+    links = F.when(F.col("node").isNull(), 0).otherwise(F.col("copies") - 1 + F.coalesce("others", F.lit(0)))
+    return known.select("doc_id", "key", "n_shingles", links.alias("n_links"), "component")
+
+
+def similar_documents(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: Fraction = THRESHOLD
+) -> DataFrame:
+    """(doc_id, n_shingles, n_links, component_id) for every document.
+
+    Two documents are linked when their sets of three-word shingles have a
+    Jaccard similarity of `threshold` or more; letters A-Z match in either
+    case. A text of one or two words is one shingle; a null or empty text has
+    none and no links. `n_links` counts the other rows linked directly, copies
+    included; `component_id` is the smallest id that links lead to. Rows
+    without an id take part and get the smallest id of their component, or
+    null. Other columns are ignored.
+
+    All links are found: texts that share a signature, directly or through
+    others, form a family, and the texts of a family are compared in blocks of
+    bounded size.
+    """
+    known = _joined(documents, id_col, text_col, threshold)
+    least = known.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
     return known.join(least, "component", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.when(F.col("node").isNull(), 0).otherwise(F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-        F.coalesce("least", "doc_id").alias("component_id"),
+        "doc_id", "n_shingles", "n_links", F.coalesce("least", "doc_id").alias("component_id")
     )
 
 
+def keep_one_of_each(documents: DataFrame, threshold: Fraction = THRESHOLD) -> DataFrame:
+    """The documents without near copies: of each component the row with the smallest id stays.
+
+    Documents without words are not linked and all stay.
+    """
+    known = _joined(documents, "doc_id", "text", threshold).where("component is not null").select("doc_id", "key", "component")
+    known = known.checkpoint()
+    first = known.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
+    gone = known.join(first, "component").where("key <> first.key").select("key").distinct()
+    again = known.groupBy("key").count().where("count > 1").select("key")
+    rows = documents.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    match = lambda keys: (_sent(keys), F.col("row_key") == F.col("key"))
+    rows = rows.join(*match(gone), "left_anti")
+    # Rows that occur several times are few; only those are gathered to drop the repeats.
+    repeats = rows.join(*match(again), "left_semi").dropDuplicates(["row_key"])
+    return rows.join(*match(again), "left_anti").union(repeats).select(*documents.columns)
+
+
 def similar_documents_query(spark: SparkSession, folder: str) -> DataFrame:
     """Near-copy groups of all documents of the folder."""
     return similar_documents(spark.read.parquet(f"{folder}/documents.parquet"))
