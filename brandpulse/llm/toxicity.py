@@ -125,7 +125,7 @@ def choose_landmarks(codes: np.ndarray, toxic: np.ndarray, clean: np.ndarray, n_
     return Landmarks(place, weights, best, (vectors / np.sqrt(np.maximum(values, 1e-3))) @ vectors.T)
 
 
-def features(text: Text, marks: Landmarks, least: float = 0.7) -> np.ndarray:
+def features(text: Text, marks: Landmarks, least: float = 0.6) -> np.ndarray:
     """For each row, how many of its words resemble each landmark, on a log scale."""
     rows, count = len(text.first) - 1, marks.weights.shape[1]
     words = int(text.word[-1]) + 1
@@ -235,7 +235,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     codes, toxic, clean = (np.array(x) for x in zip(*(best.limit(3000).collect() or [(0, 0, 0)])))
     marks = choose_landmarks(codes, toxic, clean, n_toxic, n_clean, landmarks)
     found = rows.mapInArrow(lambda b: _featurize(b, marks), "x array<double>, toxic long").toArrow()
-    x = np.array(found.column("x").to_pylist()).reshape(found.num_rows, -1)
+    x = np.array(found.column("x").to_pylist(), float).reshape(-1, len(marks.whiten) + 1)
     y = (found.column("toxic").to_numpy() > 0).astype(float)
     if not len(x):
         x, y = np.zeros((1, len(marks.whiten) + 1)), np.zeros(1)

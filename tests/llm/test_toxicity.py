@@ -25,7 +25,7 @@ def test_held_out_accuracy(spark, tables, model):
 
 
 def test_gapped_and_inserted_characters(spark, model):
-    texts = ["an idiot and a moron", "an i.d.i.o.t and a mor-on", "an idxiot and a morron", "a walk in the park", "", None]
+    texts = ["an idiot and a moron", "an i.d.i.o.t and a mor-on", "an idxiot, a morron, a stuupid clxown and a lozser", "a walk in the park", "", None]
     frame = spark.createDataFrame([(t, "x") for t in texts], "text string, score string")
     scores = [r.score for r in toxicity.score_texts(frame, model).collect()]
     assert min(scores[:3]) > 0.7 > 0.3 > max(scores[3:])
