@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandpulse.llm.fm_index import FMIndex
@@ -170,6 +170,19 @@ def _repeated_anchors(source: DataFrame) -> np.ndarray:
     return filled.view(np.uint8)
 
 
+def _merged(spans: str) -> Column:
+    """Spans of one document with those that touch or overlap made one."""
+
+    def add(seen: Column, x: Column) -> Column:
+        last = F.element_at(seen, -1)
+        longer = F.struct(last["low"].alias("low"), F.greatest(last["high"], x["high"]).alias("high"))
+        touches = F.when(F.size(seen) > 0, last["high"] >= x["low"]).otherwise(False)
+        return F.when(touches, F.concat(F.slice(seen, 1, F.size(seen) - 1), F.array(longer))).otherwise(F.concat(seen, F.array(x)))
+
+    none = F.array().cast("array<struct<low:bigint,high:bigint>>")
+    return F.aggregate(F.array_sort(spans), none, add)
+
+
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """The documents without any passage of 35 words that starts elsewhere too.
 
@@ -202,9 +215,9 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     )
     sharded = texts.repartition("shard").sortWithinPartitions("shard")
     hits = sharded.mapInArrow(_search, "passage long, low long, high long").checkpoint()
-    spans = passages.select("passage", "key", "at").join(hits, "passage").groupBy("key").agg(
-        F.collect_set(F.struct((F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high"))).alias("spans")
-    ).withColumnRenamed("key", "span_key").checkpoint()
+    span = F.struct((F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high"))
+    spans = passages.select("passage", "key", "at").join(hits, "passage").groupBy("key").agg(F.collect_set(span).alias("spans"))
+    spans = spans.select(F.col("key").alias("span_key"), _merged("spans").alias("spans")).checkpoint()
     joined = documents.join(small_side(spans, 200_000), F.xxhash64("doc_id", "text") == F.col("span_key"), "left").drop("span_key")
     kept = [f for f in documents.schema.fields if f.name != "text"]
     schema = documents.select(*[f.name for f in kept], F.lit("").alias("text"), *[F.lit(0).cast("long").alias(x) for x in ("n_words", "n_removed")]).schema
