@@ -13,10 +13,15 @@ NON_NUMERIC_RANK = 10**12
 
 
 def numeric_first_key(c: Column | str) -> Column:
-    """Sort value: the id's integer value if all ASCII digits (up to 38 of them), else 10^12."""
+    """Sort value: the id's integer value if all ASCII digits, however many, else 10^12.
+
+    The value is text, its number of digits before the digits, so that it
+    sorts like the integer.
+    """
     col = _col(c)
-    value = F.when(col.rlike("^[0-9]+$") & ~col.contains("\n"), col.try_cast("decimal(38,0)"))
-    return F.coalesce(value, F.lit(NON_NUMERIC_RANK).cast("decimal(38,0)"))
+    number = F.when(col.rlike("^[0-9]+$") & ~col.contains("\n"), col).otherwise(F.lit(str(NON_NUMERIC_RANK)))
+    digits = F.regexp_replace(number, "^0+(?=[0-9])", "")
+    return F.concat(F.lpad(F.length(digits).cast("string"), 10, "0"), digits)
 
 
 def codepoint_key(c: Column | str) -> Column:

@@ -21,8 +21,10 @@ driver (with the bound checked) and become part of the plan:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,61 +104,30 @@ def _chain(text: Column, lexicon: Lexicon) -> Column:
     return expr
 
 
-_AUTOMATA: dict[int, object] = {}
-
-
-def _automaton(broadcast):
-    """Aho-Corasick automaton of (term -> smallest priority), cached per Python worker."""
-    key = broadcast.id if hasattr(broadcast, "id") else id(broadcast)
-    auto = _AUTOMATA.get(key)
-    if auto is None:
-        pairs = broadcast.value
-        best: dict[str, tuple[int, str]] = {}
-        for priority, label, term in pairs:
-            if term and (term not in best or priority < best[term][0]):
-                best[term] = (priority, label)
-        try:
-            import ahocorasick
-
-            auto = ahocorasick.Automaton()
-            for term, value in best.items():
-                auto.add_word(term, value)
-            auto.make_automaton()
-        except ImportError:
-            auto = best
-        _AUTOMATA[key] = auto
+def _automaton(terms: list[tuple[int, str, str]]) -> ahocorasick.Automaton:
+    """Aho-Corasick automaton that gives the smallest priority and its label for each term."""
+    auto = ahocorasick.Automaton()
+    for priority, label, term in sorted(terms, key=lambda x: x[0], reverse=True):
+        auto.add_word(term, (priority, label))
+    auto.make_automaton()
     return auto
 
 
-def _scan(auto, text: str):
-    found = None
-    if isinstance(auto, dict):
-        for term, value in auto.items():
-            if term in text and (found is None or value[0] < found[0]):
-                found = value
-        return found
-    for _end, value in auto.iter(text):
-        if found is None or value[0] < found[0]:
-            found = value
-    return found
-
-
 def _automaton_udf(spark: SparkSession, lexicon: Lexicon):
-    pairs = [(e.priority, e.label, t) for e in lexicon.entries for t in e.usable]
-    shared = spark.sparkContext.broadcast(pairs)
+    shared = spark.sparkContext.broadcast([(e.priority, e.label, t) for e in lexicon.entries for t in e.usable])
 
     @pandas_udf(TAG_TYPE)
-    def first_term(texts: pd.Series) -> pd.DataFrame:
-        auto = _automaton(shared)
-        priorities = []
-        labels = []
-        for text in texts:
-            hit = None if text is None else _scan(auto, text)
-            priorities.append(None if hit is None else hit[0])
-            labels.append(None if hit is None else hit[1])
-        return pd.DataFrame(
-            {"priority": pd.array(priorities, dtype="Int32"), "label": pd.array(labels, dtype=object)}
-        )
+    def first_term(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        # Built once for each task, from this lexicon only.
+        auto = _automaton(shared.value)
+        for texts in batches:
+            found = [None if t is None else min((v for _, v in auto.iter(t)), default=None, key=lambda v: v[0]) for t in texts]
+            yield pd.DataFrame(
+                {
+                    "priority": pd.array([v and v[0] for v in found], dtype="Int32"),
+                    "label": pd.array([v and v[1] for v in found], dtype=object),
+                }
+            )
 
     return first_term
 
@@ -168,7 +139,7 @@ def tag_expr(spark: SparkSession, text: Column, lexicon: Lexicon, force: str | N
     give the same result.
     """
     form = force or ("chain" if lexicon.term_count <= CHAIN_TERM_LIMIT else "automaton")
-    if form == "chain":
+    if form == "chain" or not lexicon.term_count:
         return _chain(text, lexicon)
     from brandpulse.session import ship_package
 

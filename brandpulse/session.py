@@ -34,11 +34,13 @@ SESSION_SETTINGS = {
 STARTUP_ONLY = ("spark.ui.", "spark.cleaner.")
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "brandpulse") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "brandpulse") -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app)
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    # A cluster keeps its own number of shuffle partitions unless one is asked for.
+    if shuffle_partitions or master.startswith("local"):
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or 8))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     apply_settings(spark)

@@ -14,7 +14,8 @@ def url_page_no(url: Column | str) -> Column:
     query = F.regexp_extract(col, r"\?([^#]*)", 1)
     raw = F.regexp_extract(F.concat(F.lit("&"), query), r"&page=([^&]*)", 1)
     has_param = F.concat(F.lit("&"), query).rlike(r"&page=")
-    return F.when(has_param & raw.rlike(r"^[0-9]{1,9}$"), raw.cast("int"))
+    # Numbers beyond the integer range are no page of any listing and give NULL too.
+    return F.when(has_param & raw.rlike(r"^[0-9]+$"), raw.try_cast("int"))
 
 
 def decode_utf8(body: Column | str) -> Column:

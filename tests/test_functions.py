@@ -141,3 +141,15 @@ def test_decode_replaces_each_bad_sequence(spark):
 def test_tokens(spark):
     assert one(spark, tokens("v"), " [정보]  루나벨　쿠션 ") == ["[정보]", "루나벨", "쿠션"]
     assert one(spark, F.size(tokens("v")), "   ") == 0
+
+
+def test_ids_of_any_length_sort_by_value(spark):
+    ids = ["9", "010", "2000000000000", "notice", "1" + "0" * 39, "9" * 39]
+    df = spark.createDataFrame([(i,) for i in reversed(ids)], "post_id string")
+    got = [r[0] for r in df.orderBy(numeric_first_key("post_id")).collect()]
+    assert got == ["9", "010", "notice", "2000000000000", "9" * 39, "1" + "0" * 39]
+
+
+def test_page_numbers_with_leading_zeros(spark):
+    df = spark.createDataFrame([("/b?page=0000000005",), ("/b?page=99999999999",), ("/b?page=x",)], "url string")
+    assert [r[0] for r in df.select(url_page_no("url")).collect()] == [5, None, None]

@@ -11,13 +11,13 @@ from brandpulse.operators.lexicon import Entry, Lexicon, load_lexicon, tag_expr,
 BRANDS = Lexicon(
     "brands",
     (
-        Entry(1, "로라메르시에", ("로라 메르시에", "로라메르시에", "로라")),
-        Entry(5, "나스", ("나스",)),
-        Entry(6, "맥", ("맥", "MAC")),
-        Entry(8, "메이크업포에버", ("메이크업 포에버", "메포", "메컵포에버")),
-        Entry(14, "입생로랑", ("생로랑", "입생")),
-        Entry(15, "샤넬", ("샤넬",)),
-        Entry(16, "디올", ("디올",)),
+        Entry(1, "모나벨리에", ("모나 벨리에", "모나벨리에", "모나")),
+        Entry(5, "누리꽃", ("누리꽃",)),
+        Entry(6, "픽", ("픽", "PIK")),
+        Entry(8, "구름포에버", ("구름 포에버", "구포", "궁포에버")),
+        Entry(14, "달생로아", ("생로아", "달생")),
+        Entry(15, "솔넬", ("솔넬",)),
+        Entry(16, "비올", ("비올",)),
     ),
 )
 SENTIMENT = Lexicon(
@@ -33,17 +33,17 @@ SENTIMENT = Lexicon(
 @pytest.mark.parametrize(
     "title, brand, sentiment",
     [
-        ("디올 vs 나스 추천", "나스", "긍정"),
-        ("오로라 펄 어때", "로라메르시에", "중립"),
-        ("mac 립스틱", None, "중립"),
-        ("메이크업포에버 후기", None, "중립"),
-        ("입생로랑 쿠션", "입생로랑", "중립"),
-        ("디올 별점10", "디올", "부정"),
-        ("샤넬 비추천", "샤넬", "긍정"),
-        ("샤넬 비추", "샤넬", "부정"),
-        ("디올 불만족", "디올", "긍정"),
-        ("MAC 최고 별로", "맥", "긍정"),
-        ("메컵포에버 실망", "메이크업포에버", "부정"),
+        ("비올 vs 누리꽃 추천", "누리꽃", "긍정"),
+        ("다모나 펄 어때", "모나벨리에", "중립"),
+        ("pik 립스틱", None, "중립"),
+        ("구름포에버 후기", None, "중립"),
+        ("달생로아 쿠션", "달생로아", "중립"),
+        ("비올 별점10", "비올", "부정"),
+        ("솔넬 비추천", "솔넬", "긍정"),
+        ("솔넬 비추", "솔넬", "부정"),
+        ("비올 불만족", "비올", "긍정"),
+        ("PIK 최고 별로", "픽", "긍정"),
+        ("궁포에버 실망", "구름포에버", "부정"),
     ],
 )
 def test_first_match_rules(spark, title, brand, sentiment):
@@ -59,7 +59,7 @@ def test_first_match_rules(spark, title, brand, sentiment):
 def test_decomposed_hangul_matches_nothing(spark):
     import unicodedata
 
-    nfd = unicodedata.normalize("NFD", "샤넬 추천")
+    nfd = unicodedata.normalize("NFD", "솔넬 추천")
     df = spark.createDataFrame([(nfd,)], "title string")
     assert df.select(tag_label(spark, F.col("title"), BRANDS).alias("b")).first()["b"] is None
 
@@ -88,3 +88,10 @@ def test_empty_terms_never_match(spark):
     df = spark.createDataFrame([("a b",), ("ab",)], "t string")
     got = [r[0] for r in df.select(tag_label(spark, F.col("t"), lex)).collect()]
     assert got == ["space", None]
+
+
+def test_each_lexicon_of_a_session_gives_its_own_labels(spark):
+    df = spark.createDataFrame([("x term y",)], "title string")
+    for k in range(50):
+        lexicon = Lexicon("made up", (Entry(1, f"label {k}", ("term",)),))
+        assert df.select(tag_label(spark, F.col("title"), lexicon, "automaton").alias("b")).first()["b"] == f"label {k}"
