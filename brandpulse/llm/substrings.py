@@ -204,7 +204,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     # Equal texts are indexed once, with their number as weight.
     texts = passages.groupBy("anchor", "passage", "text").agg(F.count(F.lit(1)).alias("copies"))
-    common = passages.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > SHARD_TEXTS)
+    common = passages.select("anchor", "passage").distinct().groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
+    common = common.where(F.col("n") > SHARD_TEXTS)
     common = common.select("anchor", F.ceil(F.col("n") / SHARD_TEXTS).cast("int").alias("parts"))
     # The texts of a very common anchor are spread over several shards; each text is searched for in all of them.
     texts = texts.join(small_side(common, 200_000), "anchor", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
@@ -214,7 +215,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         (F.pmod("passage", "parts") == F.col("part")).cast("long").alias("own"),
     )
     sharded = texts.repartition("shard").sortWithinPartitions("shard")
-    hits = sharded.mapInArrow(_search, "passage long, low long, high long").checkpoint()
+    hits = sharded.mapInArrow(_search, "passage long, low long, high long").distinct().checkpoint()
     span = F.struct((F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high"))
     spans = passages.select("passage", "key", "at").join(hits, "passage").groupBy("key").agg(F.collect_set(span).alias("spans"))
     spans = spans.select(F.col("key").alias("span_key"), _merged("spans").alias("spans")).checkpoint()
