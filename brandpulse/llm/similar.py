@@ -50,6 +50,16 @@ def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row[first], prints[first], np.bincount(row[first], minlength=len(column))
 
 
+def sliced_sets(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for many texts, read slice by slice to bound the work arrays."""
+    found, at = [], 0
+    for part in slices(pa.table({"text": texts}).to_batches()):
+        row, prints, sizes = shingle_sets(part.column("text"))
+        found.append((row + at, prints, sizes))
+        at += len(sizes)
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def add_up(values: np.ndarray, which: np.ndarray, size: int) -> np.ndarray:
     """Sums of 64-bit values modulo 2**64."""
     sums = np.zeros(size, np.uint64)
@@ -156,7 +166,7 @@ def _compare(table: pa.Table, threshold: Fraction) -> pa.Table:
     _, first = np.unique(table.column("node").to_numpy(), return_index=True)
     table = table.take(first).combine_chunks()
     node, block, copies = (table.column(x).to_numpy() for x in ("node", "block", "copies"))
-    row, prints, sizes = shingle_sets(table.column("text").chunk(0))
+    row, prints, sizes = sliced_sets(table.column("text"))
     shared = intersections(row, prints, len(node)).astype(np.int64)
     union = sizes[:, None] + sizes[None, :] - shared
     linked = shared * threshold.denominator >= union * threshold.numerator

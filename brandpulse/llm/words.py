@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled at a time; the work arrays take about 60 times as much.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
