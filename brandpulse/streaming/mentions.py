@@ -182,7 +182,7 @@ class RowMentionStream:
     """Mentions from landed listing rows; a page counts from its earliest landing.
 
     ``extras`` are further per-batch outputs kept current from the reported
-    rows (totals, digests); each is called as ``extra(engine, fresh_rows,
+    rows (totals, digests); each is called as ``extra(engine, landed_rows,
     batch_id)`` before the batch commits.
     """
 
@@ -194,9 +194,13 @@ class RowMentionStream:
         engine = self.engine
         config = engine.config
         rows = batch.persist()
-        taken = engine.pages(batch_id, rows.select("run_id", "page_no").distinct()).select("run_id", "page_no")
-        fresh = earliest_landing(rows, config).join(taken, ["run_id", "page_no"], "left_anti")
-        fresh = fresh.persist()
+        page = ["run_id", "page_no"]
+        taken = engine.pages(batch_id, rows.select(*page).distinct()).select(*page, F.col("landed_at").alias("_taken_at"))
+        # One landing can arrive in several files: its later rows count too, copies of reported rows do not.
+        fresh = earliest_landing(rows, config).join(taken, page, "left")
+        fresh = fresh.where(F.col("_taken_at").isNull() | (F.col("landed_at") == F.col("_taken_at"))).drop("_taken_at")
+        reported = engine.store.read("emitted", EMITTED_SCHEMA, batch_id).join(taken, page, "left_semi")
+        fresh = fresh.join(reported.select(*ROW_KEY), ROW_KEY, "left_anti").persist()
         pages = fresh.groupBy("run_id", "page_no").agg(F.min("landed_at").alias("landed_at")).select(
             "run_id", "page_no", F.lit(None).cast("string").alias("url"),
             F.lit(None).cast("timestamp_ntz").alias("fetched_at"), "landed_at"
@@ -206,7 +210,7 @@ class RowMentionStream:
         engine.store.write("pages", pages, batch_id)
         engine.add(mentions, batch_id)
         for extra in self.extras:
-            extra(engine, fresh, batch_id)
+            extra(engine, rows, batch_id)
         engine.store.commit(batch_id)
         fresh.unpersist()
         rows.unpersist()

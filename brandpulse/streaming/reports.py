@@ -28,7 +28,7 @@ class BrandTotals:
     the reported history.
     """
 
-    def __call__(self, engine: MentionStream, fresh: DataFrame, batch_id: int) -> None:
+    def __call__(self, engine: MentionStream, landed: DataFrame, batch_id: int) -> None:
         store = engine.store
         new = engine.batch_emitted(batch_id)
         pairs = new.where(F.col("post_id") != "").select("brand", "post_id").distinct()
@@ -60,8 +60,8 @@ class RunDigests:
         self.display_order = display_order
         self.config = config
 
-    def __call__(self, engine: MentionStream, fresh: DataFrame, batch_id: int) -> None:
-        touched = fresh.select("run_id").distinct()
+    def __call__(self, engine: MentionStream, landed: DataFrame, batch_id: int) -> None:
+        touched = landed.select("run_id").distinct()
         runs = self.runs.join(touched, "run_id", "left_semi")
         prior = engine.store.read("emitted", "run_id bigint, page_no int, row_pos int, " + _MENTION_FIELDS, batch_id)
         mentions = latest(prior.join(touched, "run_id", "left_semi"), ["run_id", "page_no", "row_pos"])

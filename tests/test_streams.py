@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from brandpulse.operators.lexicon import Entry, Lexicon
 from brandpulse.operators.tagging import MENTION_COLUMNS
-from brandpulse.streaming.mentions import MentionStream, PageMentionStream, start_stream
+from brandpulse.streaming.mentions import MentionStream, PageMentionStream, run_row_stream, start_stream
+from brandpulse.streaming.reports import BrandTotals, RunDigests, brand_totals, run_digest_table
 from brandpulse.streaming.store import StreamStore
-from brandpulse.sources.tables import LISTING_PAGES_SCHEMA
+from brandpulse.sources.tables import LISTING_PAGES_SCHEMA, LISTING_ROWS_SCHEMA
 
 
 class FixedLexicons:
@@ -31,8 +32,8 @@ def page(rows):
     return f"<table>{cells}</table>".encode()
 
 
-def land(spark, folder, name, fetches, order):
-    df = spark.createDataFrame(fetches, LISTING_PAGES_SCHEMA)
+def land(spark, folder, name, fetches, order, schema=LISTING_PAGES_SCHEMA):
+    df = spark.createDataFrame(fetches, schema)
     tmp = f"{folder}-{name}-tmp"
     df.coalesce(1).write.parquet(tmp)
     part = [f for f in os.listdir(tmp) if f.endswith(".parquet")][0]
@@ -94,3 +95,29 @@ def test_extract_stream_replaces_page_rows(spark, tmp_path):
     start_stream(spark, source, LISTING_PAGES_SCHEMA, extractor, str(tmp_path / "cp")).awaitTermination()
     got = sorted((r["run_id"], r["page_no"], r["row_pos"], r["post_id"]) for r in extractor.table().collect())
     assert got == [(1, 1, 0, "9")]
+
+
+def test_landing_split_over_files_loses_and_repeats_nothing(spark, tmp_path):
+    t, later = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+
+    def row(run, page_no, pos, post, at):
+        return (run, page_no, pos, post, "루나 추천", f"/b/{post}", "10:00", "5", None, at)
+
+    source, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    os.makedirs(source)
+    land(spark, source, "a", [row(1, 1, 0, "7", t), row(1, 1, 1, "", t)], 1, LISTING_ROWS_SCHEMA)
+    # The rest of the same landing, with copies of rows already taken; run 2 has a row outside the page window only.
+    rest = [row(1, 1, 0, "7", t), row(1, 1, 1, "", t), row(1, 1, 2, "8", t), row(2, 21, 0, "9", t)]
+    land(spark, source, "b", rest, 2, LISTING_ROWS_SCHEMA)
+    # A later landing of the page does not count.
+    land(spark, source, "c", [row(1, 1, 3, "10", later)], 3, LISTING_ROWS_SCHEMA)
+    seen = spark.createDataFrame([], "post_id string")
+    runs = spark.createDataFrame([(1, t), (2, t), (3, t)], "run_id bigint, run_ts timestamp_ntz")
+    order = spark.createDataFrame([("루나벨", 1)], "label string, display_rank int")
+    extras = (BrandTotals(), RunDigests(runs, order))
+    got = run_row_stream(spark, source, out, str(tmp_path / "cp"), FixedLexicons(), seen, extras=extras)
+    assert sorted((r.row_pos, r.post_id) for r in got.collect()) == [(0, "7"), (1, ""), (2, "8")]
+    engine = MentionStream(StreamStore(spark, out), FixedLexicons(), seen)
+    assert [(r.mentions, r.posts) for r in brand_totals(engine).collect()] == [(3, 2)]
+    digests = {r.run_id: r.body.count("/b/") for r in run_digest_table(engine).collect()}
+    assert digests == {1: 3, 2: 0}
