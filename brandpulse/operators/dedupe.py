@@ -17,7 +17,7 @@ receives all of its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -59,17 +59,47 @@ def first_run_mentions(mentions: DataFrame, seen: DataFrame | None = None) -> Da
     return _keep_first(mentions, drop_saved(firsts, seen))
 
 
-def first_arrival_mentions(mentions: DataFrame, seen: DataFrame | None = None, arrival: str = "landed_at") -> DataFrame:
+def earliest_runs(arrivals: DataFrame) -> DataFrame:
+    """The first run of each post by (landed_at, run_id), and the run after it.
+
+    Returns post_id, run_id, landed_at, next_run and next_at. Only a post's two
+    earliest runs matter; ranking up to two lets Spark drop the others before
+    the shuffle, so a post that every run lists is no hot key.
+    """
+    runs = arrivals.groupBy("post_id", "run_id").agg(F.min("landed_at").alias("landed_at"))
+    rank = F.row_number().over(Window.partitionBy("post_id").orderBy("landed_at", "run_id"))
+    ranked = runs.withColumn("_rank", rank).where(F.col("_rank") <= 2)
+    pick = lambda k: F.max(F.when(F.col("_rank") == k, F.struct("run_id", "landed_at")))
+    found = ranked.groupBy("post_id").agg(pick(1).alias("_first"), pick(2).alias("_next"))
+    return found.select(
+        "post_id", "_first.run_id", "_first.landed_at",
+        F.col("_next.run_id").alias("next_run"), F.col("_next.landed_at").alias("next_at"),
+    )
+
+
+def keep_unpreceded(mentions: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Blank-id mentions, and those of a post's first run that landed before any other run's.
+
+    `firsts` comes from `earliest_runs`.
+    """
+    flagged = firsts.select("post_id", "run_id", "next_run", "next_at", F.lit(True).alias("_first"))
+    joined = mentions.join(flagged, ["post_id", "run_id"], "left")
+    preceded = (F.col("next_at") < F.col("landed_at")) | (
+        (F.col("next_at") == F.col("landed_at")) & (F.col("next_run") < F.col("run_id"))
+    )
+    first = F.col("_first").isNotNull() & ~F.coalesce(preceded, F.lit(False))
+    return joined.where((F.col("post_id") == "") | first).select(*mentions.columns)
+
+
+def first_arrival_mentions(mentions: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Mentions reported when runs are taken in arrival order.
 
     A mention of id p is reported unless p is saved or a mention of p from a
-    different run has a smaller (arrival, run_id). The run of the smallest
-    (arrival, run_id) of p is p's first run; all its mentions of p stay.
+    different run has a smaller (landed_at, run_id). So a later page of p's
+    first run counts only if it landed before another run mentioned p.
     """
-    order: Column = F.struct(F.col(arrival).alias("a"), F.col("run_id").alias("r"))
-    keyed = mentions.where(F.col("post_id") != "").select("post_id", order.alias("o"))
-    firsts = keyed.groupBy("post_id").agg(F.min("o").alias("o")).select("post_id", F.col("o.r").alias("run_id"))
-    return _keep_first(mentions, drop_saved(firsts, seen))
+    firsts = earliest_runs(mentions.where(F.col("post_id") != ""))
+    return keep_unpreceded(mentions, drop_saved(firsts, seen))
 
 
 def advance_state(seen: DataFrame, reported: DataFrame) -> DataFrame:

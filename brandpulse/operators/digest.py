@@ -76,8 +76,13 @@ def brand_sections(rows: DataFrame, display_order: DataFrame) -> DataFrame:
     return grouped.select("run_id", "brand", "display_rank", "n_rows", html.alias("html"))
 
 
-def run_digests(runs: DataFrame, sections: DataFrame, config: MonitorConfig = MonitorConfig()) -> DataFrame:
-    """One digest per run: dated subject, stamp line and sections in display order, or the notice."""
+def run_digests(
+    runs: DataFrame, sections: DataFrame, config: MonitorConfig = MonitorConfig(), header: str | None = None
+) -> DataFrame:
+    """One digest per run: dated subject, stamp line and sections in display order, or the notice.
+
+    A `header` (HTML) takes the place of the stamp line.
+    """
     ordered = F.array_sort(F.collect_list(F.struct("display_rank", "brand", "html")))
     bodies = sections.groupBy("run_id").agg(
         F.array_join(F.transform(ordered, lambda s: s.getField("html")), "").alias("_sections")
@@ -88,9 +93,8 @@ def run_digests(runs: DataFrame, sections: DataFrame, config: MonitorConfig = Mo
         run_minute("run_ts", config.zone_hours).alias("_minute"),
     )
     joined = stamped.join(bodies, "run_id", "left")
-    body = F.when(
-        F.col("_sections").isNull(), F.lit(EMPTY_DIGEST_NOTICE)
-    ).otherwise(F.concat(F.lit("<p>"), F.col("_minute"), F.lit(DIGEST_STAMP_SUFFIX), F.col("_sections")))
+    stamp = F.concat(F.lit("<p>"), F.col("_minute"), F.lit(DIGEST_STAMP_SUFFIX)) if header is None else F.lit(header)
+    body = F.when(F.col("_sections").isNull(), F.lit(EMPTY_DIGEST_NOTICE)).otherwise(F.concat(stamp, "_sections"))
     subject = F.concat(F.lit(DIGEST_SUBJECT_PREFIX), F.col("_day"))
     return joined.select("run_id", subject.alias("subject"), body.alias("body"))
 

@@ -91,10 +91,23 @@ def require_fields(rows: DataFrame) -> DataFrame:
     return rows.dropna(subset=list(REQUIRED_FIELDS))
 
 
-def clean_posts(rows: DataFrame, config: MonitorConfig = MonitorConfig(), keep: tuple[str, ...] = ()) -> DataFrame:
-    """Validated, typed listing rows: one per kept row of the earliest landing of each page."""
+def fail_on_errors(typed: DataFrame) -> DataFrame:
+    """The same rows; the job stops at the first one whose count or link cannot be read."""
+    reason = F.concat(F.lit("unreadable "), F.col("parse_error"), F.lit(" in post "), F.coalesce("post_id", F.lit("")))
+    return typed.where(F.when(F.col("parse_error").isNull(), True).otherwise(F.raise_error(reason).cast("boolean")))
+
+
+def clean_posts(
+    rows: DataFrame, config: MonitorConfig = MonitorConfig(), keep: tuple[str, ...] = (), strict: bool = False
+) -> DataFrame:
+    """Validated, typed listing rows: one per kept row of the earliest landing of each page.
+
+    With `strict`, a bad count or a missing link stops the job instead of being noted.
+    """
     kept = require_fields(earliest_landing(rows, config))
     typed = type_rows(kept, config, keep)
+    if strict:
+        typed = fail_on_errors(typed)
     return typed.select(*CLEAN_COLUMNS, *keep)
 
 

@@ -6,6 +6,8 @@ add the exports, digests and state writes.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,17 +26,24 @@ from brandpulse.plans.sql_fragments import (
     sentiment_label,
     with_ctes,
 )
-from brandpulse.sources.seen import read_seen_keys
+from brandpulse.sources.seen import read_seen_file, read_seen_keys
 from brandpulse.session import work_root
 from brandpulse.sources.tables import Tables
 
 
 class Landing:
-    """Landed tables of one folder plus the lexicons of one job configuration."""
+    """Landed tables of one folder plus the lexicons of one job configuration.
+
+    `runs` limits the landing to these run ids. `state` is the path of a saved
+    state that an earlier job wrote; without it the folder's own one counts.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, config: MonitorConfig = DAILY, listing_rows: DataFrame | None = None
+        self, spark: SparkSession, folder: str, config: MonitorConfig = DAILY, listing_rows: DataFrame | None = None,
+        runs: Iterable[int] | None = None, state: str | None = None,
     ):
+        self.runs = None if runs is None else list(runs)
+        self.state = state
         self.spark = spark
         self.folder = folder
         self.config = config
@@ -50,7 +59,14 @@ class Landing:
 
     def rows(self) -> DataFrame:
         """Landed listing rows: the folder's table, or the rows given to the landing."""
-        return self.tables.listing_rows if self.listing_rows is None else self.listing_rows
+        return self.of_runs(self.tables.listing_rows if self.listing_rows is None else self.listing_rows)
+
+    def of_runs(self, table: DataFrame) -> DataFrame:
+        return table if self.runs is None else table.where(F.col("run_id").isin(self.runs))
+
+    def crawl_runs(self) -> DataFrame:
+        """The registered runs that this landing covers."""
+        return self.of_runs(self.tables.crawl_runs)
 
     def clean(self, keep: tuple[str, ...] = ()) -> DataFrame:
         return clean_posts(self.rows(), self.config, keep)
@@ -61,6 +77,8 @@ class Landing:
         return df.checkpoint(eager=True)
 
     def seen(self) -> DataFrame:
+        if self.state is not None:
+            return read_seen_file(self.spark, self.state)
         return read_seen_keys(self.tables.seen_lines_or_empty())
 
     def mentions(self, brand: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -37,7 +37,7 @@ class PageLanding(Landing):
     """A landing folder whose boards land raw HTML pages instead of parsed rows."""
 
     def clean(self, keep: tuple[str, ...] = ()) -> DataFrame:
-        records = page_records(self.tables.listing_pages, self.config)
+        records = page_records(self.of_runs(self.tables.listing_pages), self.config)
         return clean_extracted(records, self.config, keep)
 
 
@@ -77,8 +77,9 @@ def incremental_report(spark: SparkSession, folder: str) -> DataFrame:
 def page_fetch_health(spark: SparkSession, folder: str, config: MonitorConfig = DAILY) -> DataFrame:
     """Per-run fetch report: window coverage, error pages, retries, stray pages, bad bytes."""
     pages = Landing(spark, folder, config).tables.listing_pages
-    fetches = pages.select("run_id", "url", "fetched_at", "http_status", "body").withColumn(
-        "page_no", url_page_no("url")
+    fetches = pages.select(
+        "run_id", "url", "fetched_at", "http_status", url_page_no("url").alias("page_no"),
+        (~F.is_valid_utf8(F.col("body").cast("string"))).alias("bad"),
     )
     in_window = F.col("page_no").between(config.first_page, config.last_page)
     per_run = fetches.groupBy("run_id").agg(
@@ -92,7 +93,7 @@ def page_fetch_health(spark: SparkSession, folder: str, config: MonitorConfig =
     chosen_stats = chosen.groupBy("run_id").agg(
         F.count(F.when(F.col("http_status") == 200, 1)).alias("ok_pages"),
         F.count(F.when(F.col("http_status") != 200, 1)).alias("error_pages"),
-        F.count(F.when(~F.is_valid_utf8(F.col("body").cast("string")), 1)).alias("bad_bytes"),
+        F.count(F.when(F.col("bad"), 1)).alias("bad_bytes"),
     )
     retried = (
         fetches.groupBy("run_id", "url")

@@ -9,25 +9,18 @@ the same update again leaves the table unchanged.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 
-from brandpulse.session import local_path, work_root
+from brandpulse.session import path_exists, work_root
 
 ROW_KEY = ("run_id", "page_no", "row_pos")
 
 
-def _exists(path: str) -> bool:
-    local = local_path(path)
-    return os.path.isdir(local) if local else True
-
-
 def merge_into(updates: DataFrame, path: str, key: tuple[str, ...] = ROW_KEY, partition: str = "run_id") -> None:
     """Upsert ``updates`` into the table at ``path`` by ``key``."""
     spark = updates.sparkSession
     work_root(spark)
-    if _exists(path):
+    if path_exists(spark, path):
         existing = spark.read.parquet(path).select(*updates.columns)
         touched = existing.join(updates.select(partition).distinct(), partition, "left_semi")
         kept = touched.join(updates.select(*key), list(key), "left_anti")

@@ -1,13 +1,12 @@
 """A small HTML tree builder for extracting listing rows and list links.
 
-The standard library tokenizer (``html.parser``) decodes character
-references and treats script and style content as text; this module adds the
-tree-construction rules of the HTML standard that matter for tables and
-lists: void elements, implied end tags (a new ``tr`` closes the open row, a
-new ``td`` the open cell, ``li`` the open item, block elements an open ``p``),
-end tags that do not match an open element in scope are ignored, and
-formatting elements left open across a closed block are reopened before
-later content (the standard's reconstruction of active formatting elements),
+A tokenizer driven by regular expressions finds tags and text; the builder
+applies the tree-construction rules of the HTML standard that matter for
+tables and lists: void elements, implied end tags (a new ``tr`` closes the open
+row, a new ``td`` the open cell, ``li`` the open item, block elements an open
+``p``), end tags that do not match an open element in scope are ignored,
+formatting elements left open across a closed block are reopened before later
+content, blocks opened inside a formatting element move out of it when it ends,
 and table-part tags outside a table are ignored.
 
 It is a per-row helper run inside Arrow-batched Spark tasks, not a general
@@ -18,7 +17,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
-from html.parser import HTMLParser
+from html.entities import html5
 
 VOID = frozenset(
     "area base basefont bgsound br col embed frame hr img input keygen link meta param source track wbr".split()
@@ -79,6 +78,15 @@ class Node:
         cls = attrs.get("class")
         self.classes = frozenset(cls.split()) if cls else frozenset()
 
+    def move_to(self, parent: "Node") -> None:
+        siblings = self.parent.children
+        for k in range(len(siblings) - 1, -1, -1):
+            if siblings[k] is self:
+                del siblings[k]
+                break
+        self.parent = parent
+        parent.children.append(self)
+
     def append_text(self, text: str) -> None:
         if self.children and isinstance(self.children[-1], str):
             self.children[-1] += text
@@ -107,9 +115,8 @@ class Node:
         return "".join(p for p in (piece.strip() for piece in self.text_pieces()) if p)
 
 
-class _Builder(HTMLParser):
+class _Builder:
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.root.open = True
         self.stack: list[Node] = [self.root]
@@ -222,9 +229,11 @@ class _Builder(HTMLParser):
                 if entry is None:
                     break
                 if entry.tag == "a":
+                    self._end_formatting("a")
                     self._remove_formatting(entry)
                     if entry.open:
-                        self._pop_to(self.stack.index(entry))
+                        self.stack.remove(entry)
+                        entry.open = False
                     break
         elif tag == "option" and self._current().tag == "option":
             self._pop_to(len(self.stack) - 1)
@@ -236,12 +245,6 @@ class _Builder(HTMLParser):
         elif tag in MARKER_TAGS:
             self.formatting.append(None)
 
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID and self._current().tag == tag:
-            # Self-closing syntax has no effect on non-void HTML elements.
-            pass
-
     def handle_endtag(self, tag):
         if tag in TABLE_PARTS and not self._in_table():
             return
@@ -259,22 +262,68 @@ class _Builder(HTMLParser):
         elif tag in ("body", "html", "br"):
             return
         elif tag in FORMATTING:
+            self._end_formatting(tag)
+            return
+        else:
+            idx = self._generic_end(tag)
+        if idx > 0:
+            self._pop_to(idx)
+
+    def _end_formatting(self, tag: str) -> None:
+        """End a formatting element; blocks opened inside it move out and hold a copy of it."""
+        for _ in range(8):
             entry = None
             for candidate in reversed(self.formatting):
-                if candidate is None:
-                    break
-                if candidate.tag == tag:
+                if candidate is None or candidate.tag == tag:
                     entry = candidate
                     break
             if entry is None:
                 idx = self._generic_end(tag)
-            else:
+                if idx > 0:
+                    self._pop_to(idx)
+                return
+            if not entry.open:
                 self._remove_formatting(entry)
-                idx = self.stack.index(entry) if entry.open else -1
-        else:
-            idx = self._generic_end(tag)
-        if idx > 0:
-            self._pop_to(idx)
+                return
+            at = self.stack.index(entry)
+            inside = [node.tag for node in self.stack[at + 1 :]]
+            if not SCOPE_BOUNDARY.isdisjoint(inside):
+                return
+            block = next((k for k, name in enumerate(inside, at + 1) if name in SPECIAL), None)
+            if block is None:
+                self._remove_formatting(entry)
+                self._pop_to(at)
+                return
+            self._move_out(at, block)
+
+    def _move_out(self, at: int, inner: int) -> None:
+        """Move the block at `inner` of the stack out of the formatting element at `at`."""
+        entry, block, outer = self.stack[at], self.stack[inner], self.stack[at - 1]
+        last, copies = block, []
+        for k, node in enumerate(reversed(self.stack[at + 1 : inner]), 1):
+            node.open = False
+            if node not in self.formatting:
+                continue
+            if k > 3:
+                self._remove_formatting(node)
+                continue
+            copy = Node(node.tag, dict(node.attrs), outer)
+            copy.open = True
+            self.formatting[self.formatting.index(node)] = copy
+            copies.insert(0, copy)
+            last.move_to(copy)
+            last = copy
+        last.move_to(outer)
+        again = Node(entry.tag, dict(entry.attrs), block)
+        again.open, entry.open = True, False
+        for child in block.children:
+            if isinstance(child, Node):
+                child.parent = again
+        again.children, block.children = block.children, [again]
+        place = self.formatting.index(copies[-1]) + 1 if copies else self.formatting.index(entry)
+        self.formatting.insert(place, again)
+        self._remove_formatting(entry)
+        self.stack[at : inner + 1] = [*copies, block, again]
 
     def _generic_end(self, tag: str) -> int:
         for i in range(len(self.stack) - 1, 0, -1):
@@ -291,23 +340,6 @@ class _Builder(HTMLParser):
         self._reconstruct()
         self._current().append_text(data)
 
-    def handle_comment(self, data):
-        return
-
-    def handle_decl(self, decl):
-        return
-
-    def unknown_decl(self, data):
-        return
-
-
-def parse_with_stdlib(html: str) -> Node:
-    """Build the element tree with the standard library tokenizer (slower; used to cross-check)."""
-    builder = _Builder()
-    text = html.replace("\r\n", "\n").replace("\r", "\n").replace("\x00", "")
-    builder.feed(text)
-    builder.close()
-    return builder.root
 
 
 def first_match(root: Node, predicate) -> Node | None:
@@ -317,16 +349,24 @@ def first_match(root: Node, predicate) -> Node | None:
     return None
 
 
-# -- a faster tokenizer feeding the same tree builder ----------------------
+# -- tokenizer -------------------------------------------------------------
 
 _TAG_OPEN = re.compile(r"<(?:(!--)|(/?)([a-zA-Z][^\s/>]*)|(/>)|([!?/]))")
 _ATTR = re.compile(r"""\s*([^\s/>=][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?|\s*/""")
-_RAW_TEXT = frozenset(("script", "style"))
+# Elements that hold only text; in the second kind, character references count.
+_RAW_TEXT = frozenset("script style xmp iframe noembed noframes".split())
+_PLAIN_TEXT = frozenset(("title", "textarea"))
+_REFERENCE = re.compile(r"&(?:#(?:[xX][0-9a-fA-F]+|[0-9]+);?|[a-zA-Z][a-zA-Z0-9]*[;=]?)")
 
 
 _TAG_REST = re.compile(r"""[^>"']*(?:(?:"[^"]*"|'[^']*')[^>"']*)*>""")
 
 
+def _attribute_value(text: str) -> str:
+    """Decode references; a name without ";" stays text before a letter, a digit or "="."""
+    return _REFERENCE.sub(lambda m: unescape(m[0]) if m[0][1] == "#" or m[0][1:] in html5 else m[0], text)
+
+
 def _tag_end(text: str, pos: int) -> tuple[list, int, bool]:
     """Parse attributes from ``pos`` up to the closing '>'; returns (attrs, end, self_closing)."""
     if pos < len(text) and text[pos] == ">":
@@ -359,7 +399,7 @@ def _tag_end(text: str, pos: int) -> tuple[list, int, bool]:
         if name is not None:
             if value is not None and value[:1] in ("'", '"'):
                 value = value[1:-1]
-            attrs.append((name.lower(), None if value is None else unescape(value)))
+            attrs.append((name.lower(), None if value is None else _attribute_value(value)))
         pos = m.end()
     return attrs, n, self_closing
 
@@ -367,10 +407,8 @@ def _tag_end(text: str, pos: int) -> tuple[list, int, bool]:
 def parse(html: str) -> Node:
     """Build the element tree of an HTML document.
 
-    A regex-driven tokenizer emits the same events as ``html.parser`` (start
-    and end tags with attributes, text with character references decoded,
-    raw script and style text, comments and declarations skipped) about
-    twice as fast; ``parse_with_stdlib`` gives the same tree.
+    Comments and declarations are skipped; character references are decoded
+    except in raw text such as scripts.
     """
     builder = _Builder()
     text = html.replace("\r\n", "\n").replace("\r", "\n").replace("\x00", "")
@@ -409,11 +447,11 @@ def parse(html: str) -> Node:
             builder.handle_endtag(tag)
             continue
         builder.handle_starttag(tag, attrs)
-        if tag in _RAW_TEXT:
+        if tag in _RAW_TEXT or tag in _PLAIN_TEXT:
             close = re.compile(r"</" + tag + r"(?=[\s/>])", re.IGNORECASE).search(text, pos)
             end = n if close is None else close.start()
             if end > pos:
-                builder.handle_data(text[pos:end])
+                builder.stack[-1].append_text(text[pos:end] if tag in _RAW_TEXT else unescape(text[pos:end]))
             pos = data_start = end
     if data_start < n:
         builder.handle_data(unescape(text[data_start:]))

@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brandpulse.config import MonitorConfig
+from brandpulse.operators.joins import small_side
+
+# Fetches that a retry replaced; more than this are joined without a broadcast.
+REPLACED_LIMIT = 500_000
 
 
 def url_page_no(url: Column | str) -> Column:
@@ -52,14 +56,27 @@ def window_fetches(pages: DataFrame, config: MonitorConfig = MonitorConfig()) ->
     return with_page_no(pages).where(F.col("page_no").between(config.first_page, config.last_page))
 
 
+def replaced_fetches(pages: DataFrame, config: MonitorConfig = MonitorConfig()) -> DataFrame:
+    """Keys of the fetches inside the window that do not count. Only retried pages have any."""
+    best = chosen_fetches(pages, config).select(
+        "run_id", "page_no", F.col("url").alias("_url"), F.col("fetched_at").alias("_at")
+    )
+    keyed = window_fetches(pages.select("run_id", "url", "fetched_at"), config)
+    counts = F.col("url").eqNullSafe(F.col("_url")) & F.col("fetched_at").eqNullSafe(F.col("_at"))
+    return keyed.join(best, ["run_id", "page_no"]).where(~counts).select(
+        F.col("run_id").alias("_run"), F.col("url").alias("_url"), F.col("fetched_at").alias("_at")
+    ).distinct()
+
+
 def decode_pages(pages: DataFrame, config: MonitorConfig = MonitorConfig()) -> DataFrame:
     """One decoded page per (run_id, page_no) inside the window: the fetch that counts.
 
-    Error statuses are kept; such pages simply hold no listing rows.
+    Error statuses are kept; such pages simply hold no listing rows. The few
+    replaced fetches are removed where the bodies lie.
     """
-    chosen = chosen_fetches(pages, config)
-    fetches = window_fetches(pages, config)
-    kept = fetches.join(chosen, ["run_id", "page_no", "url", "fetched_at"], "left_semi")
+    replaced = small_side(replaced_fetches(pages, config), REPLACED_LIMIT)
+    same = (F.col("run_id") == F.col("_run")) & (F.col("url") == F.col("_url")) & F.col("fetched_at").eqNullSafe(F.col("_at"))
+    kept = window_fetches(pages, config).where(F.col("run_id").isNotNull()).join(replaced, same, "left_anti")
     return kept.select(
         "run_id",
         "page_no",

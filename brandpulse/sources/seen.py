@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandpulse.functions.text import strip_ws
+from brandpulse.session import path_exists
 
 
 def read_seen_keys(lines: DataFrame, column: str = "line") -> DataFrame:
@@ -21,7 +20,6 @@ def read_seen_keys(lines: DataFrame, column: str = "line") -> DataFrame:
 
 def read_seen_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a state text file; an absent file is an empty state."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and not os.path.exists(local):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "post_id string")
     return read_seen_keys(spark.read.option("lineSep", "\n").text(path), "value")

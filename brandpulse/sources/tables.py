@@ -6,10 +6,10 @@ Reads are lazy: Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from brandpulse.session import path_exists
+
 LISTING_ROWS_SCHEMA = (
     "run_id bigint, page_no int, row_pos int, post_id string, title string, href string, "
     "time_text string, views_text string, replies_text string, landed_at timestamp_ntz"
@@ -32,8 +32,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_optional(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     """A table that may be absent; an absent table reads as empty with the given schema."""
     path = table_path(folder, name)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and not os.path.exists(local):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path)
 

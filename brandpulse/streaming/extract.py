@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from brandpulse.config import DAILY, MonitorConfig
 from brandpulse.sources.pages import url_page_no
 from brandpulse.sources.tables import LISTING_PAGES_SCHEMA
-from brandpulse.streaming.mentions import PAGES_SCHEMA, page_choices, start_stream, winning_records
+from brandpulse.streaming.mentions import FILES_PER_BATCH, PAGES_SCHEMA, page_choices, start_stream, winning_records
 from brandpulse.streaming.store import StreamStore
 
 ROWS_SCHEMA = (
@@ -58,7 +58,8 @@ class PageExtractor:
 
 
 def run_extract_stream(
-    spark: SparkSession, source: str, out: str, checkpoint: str, config: MonitorConfig = DAILY, files_per_batch: int = 1
+    spark: SparkSession, source: str, out: str, checkpoint: str, config: MonitorConfig = DAILY,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Extract listing rows from raw pages landing in ``source``; returns the current table."""
     extractor = PageExtractor(StreamStore(spark, out), config)

@@ -9,7 +9,7 @@ State lives only in the stream's committed output (see ``store``):
 
 * ``pages``: the page fetches taken, per batch;
 * ``mentions``: every tagged row of the taken fetches, with its landed_at;
-* ``firsts``: for each reported post, its first (landed_at, run_id);
+* ``firsts``: for each reported post, its first run and the one after it, with their landed_at;
 * ``emitted``: reported rows (``live`` false retracts a row).
 
 For landed rows a page counts from its earliest landing, so later batches
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brandpulse.config import DAILY, MonitorConfig
-from brandpulse.operators.dedupe import drop_saved
+from brandpulse.operators.dedupe import drop_saved, earliest_runs, keep_unpreceded
 from brandpulse.operators.tagging import MENTION_COLUMNS, Lexicons, to_mentions
 from brandpulse.operators.validate import clean_extracted, earliest_landing, require_fields, type_rows
 from brandpulse.sources.html_rows import extract_rows
@@ -42,13 +42,13 @@ MENTION_SCHEMA = (
     "sentiment string, run_id bigint, page_no int, row_pos int, parse_error string, landed_at timestamp_ntz"
 )
 EMITTED_SCHEMA = MENTION_SCHEMA + ", live boolean"
-FIRSTS_SCHEMA = "post_id string, landed_at timestamp_ntz, run_id bigint, live boolean"
+FIRSTS_SCHEMA = (
+    "post_id string, run_id bigint, landed_at timestamp_ntz, next_run bigint, next_at timestamp_ntz, live boolean"
+)
 PAGES_SCHEMA = "run_id bigint, page_no int, url string, fetched_at timestamp_ntz, landed_at timestamp_ntz"
 ROW_KEY = ["run_id", "page_no", "row_pos"]
-
-
-def _order(arrival: str = "landed_at", run: str = "run_id"):
-    return F.struct(F.col(arrival).alias("a"), F.col(run).alias("r"))
+# Every batch has a fixed cost of some small jobs, so a backlog is taken in large steps.
+FILES_PER_BATCH = 200
 
 
 class MentionStream:
@@ -103,24 +103,22 @@ class MentionStream:
 
     # -- deciding ------------------------------------------------------------
     def _decide(self, mentions: DataFrame, prior_firsts: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        """(reported rows, first (landed_at, run_id) of each reported post) of ``mentions``.
+        """(reported rows, new or changed first runs of the reported posts) of ``mentions``.
 
-        ``prior_firsts`` holds posts reported by earlier batches; their first
-        run stays first, since later batches landed later.
+        ``prior_firsts`` holds the first runs that earlier batches found; they
+        stay first, since later batches landed later.
         """
-        keyed = mentions.where(F.col("post_id") != "")
-        candidates = keyed.select("post_id", _order().alias("o"))
+        arrivals = mentions.where(F.col("post_id") != "").select("post_id", "run_id", "landed_at")
         if prior_firsts is not None:
-            candidates = candidates.unionByName(prior_firsts.select("post_id", _order().alias("o")))
-        best = candidates.groupBy("post_id").agg(F.min("o").alias("o"))
-        best = drop_saved(best, self.seen).persist()
-        self._cached.append(best)
-        firsts = best.select("post_id", F.col("o.a").alias("landed_at"), F.col("o.r").alias("run_id"))
-        flagged = firsts.select("post_id", "run_id", F.lit(True).alias("_first"))
-        joined = mentions.join(flagged, ["post_id", "run_id"], "left")
-        reported = joined.where((F.col("post_id") == "") | F.col("_first").isNotNull()).select(*mentions.columns)
+            following = prior_firsts.where(F.col("next_run").isNotNull())
+            arrivals = arrivals.unionByName(prior_firsts.select(*arrivals.columns)).unionByName(
+                following.select("post_id", F.col("next_run").alias("run_id"), F.col("next_at").alias("landed_at"))
+            )
+        firsts = drop_saved(earliest_runs(arrivals), self.seen).persist()
+        self._cached.append(firsts)
+        reported = keep_unpreceded(mentions, firsts)
         if prior_firsts is not None:
-            firsts = firsts.join(prior_firsts.select("post_id"), "post_id", "left_anti")
+            firsts = firsts.subtract(prior_firsts.select(*firsts.columns))
         return reported, firsts
 
     def add(self, mentions: DataFrame, batch_id: int) -> None:
@@ -278,7 +276,7 @@ def start_stream(
     schema: str,
     handler,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Read Parquet files landing in ``source`` oldest first and hand each batch to ``handler``.
 
@@ -301,7 +299,7 @@ def start_stream(
 
 def run_row_stream(
     spark: SparkSession, source: str, out: str, checkpoint: str, lexicons: Lexicons, seen: DataFrame,
-    config: MonitorConfig = DAILY, files_per_batch: int = 1, extras: tuple = (),
+    config: MonitorConfig = DAILY, files_per_batch: int = FILES_PER_BATCH, extras: tuple = (),
 ) -> DataFrame:
     """Process landed listing rows in ``source``; returns the reported mentions so far."""
     store = StreamStore(spark, out)
@@ -314,7 +312,7 @@ def run_row_stream(
 
 def run_page_stream(
     spark: SparkSession, source: str, out: str, checkpoint: str, lexicons: Lexicons, seen: DataFrame,
-    config: MonitorConfig = DAILY, files_per_batch: int = 1,
+    config: MonitorConfig = DAILY, files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Process landed raw pages in ``source``; returns the reported mentions so far."""
     store = StreamStore(spark, out)

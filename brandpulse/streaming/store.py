@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
+
+from brandpulse.session import path_exists
 
 COMMITS = "_commits"
 
@@ -39,10 +40,9 @@ class StreamStore:
 
     def _read(self, table: str, schema: str) -> DataFrame:
         struct = StructType.fromDDL(schema + ", batch_id int")
-        try:
-            return self.spark.read.schema(struct).parquet(self.path(table))
-        except AnalysisException:
+        if not path_exists(self.spark, self.path(table)):
             return self.spark.createDataFrame([], struct)
+        return self.spark.read.schema(struct).parquet(self.path(table))
 
     def read(self, table: str, schema: str, before: int | None = None) -> DataFrame:
         """Entries of ``table`` from committed batches (before batch ``before``), with batch_id."""

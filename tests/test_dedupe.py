@@ -67,6 +67,7 @@ def test_arrival_order_rule(spark):
         ("p", 2, 1, 0, t),  # run 2 landed first
         ("p", 1, 1, 0, t + dt.timedelta(days=3)),  # run 1 landed late: hidden
         ("p", 2, 2, 0, t + dt.timedelta(days=1)),  # run 2 again on a later page: kept
+        ("p", 2, 3, 0, t + dt.timedelta(days=4)),  # run 2 once more, but after run 1: hidden
     ]
     mentions = spark.createDataFrame(rows, schema)
     got = sorted((r["run_id"], r["page_no"]) for r in first_arrival_mentions(mentions).collect())

@@ -140,24 +140,26 @@ def test_table_parts_outside_a_table_are_ignored():
     assert [r[0] for r in page_rows(page)] == ["2"]
 
 
-def test_tokenizer_matches_standard_library(small):
-    import duckdb
-
-    from brandpulse.sources.htmltree import parse, parse_with_stdlib
-
-    def tree(root):
-        out = []
-        for node in root.iter_elements():
-            out.append((node.tag, tuple(sorted(node.attrs.items())), node.parent.tag, node.stripped_text()))
-        return out
-
-    # Made-up markup with the awkward cases; then real landed pages.
-    pages = [
-        '<p class=a id="x" data-v=\'1>2\'>t &amp; u<br/><input disabled/><a href=/q?a=1&b=2>l</a></p>',
-        "<div><!-- <tr> --><script>if (a<b) {}</script><style>p{}</style>&nbsp;x</div><?pi x><!doctype html>",
-        "<table><tr><td class=no>1<td>2</tr><tr><td>3</table></p>text <b>bold <i>both</b> italic</i>",
-    ]
-    for (b,) in duckdb.sql(f"select body from '{small}/listing_pages.parquet' limit 20").fetchall():
-        pages.append(b.decode("utf-8", "replace"))
-    for page in pages:
-        assert tree(parse(page)) == tree(parse_with_stdlib(page))
+def test_references_in_attributes():
+    page = '<ul><li><a href="/l?a=1&copy=2&amp;b=3&copyx&notit;&lt;&#65;&reg">x</a></ul>'
+    assert page_list_links(page) == [("/l?a=1&copy=2&b=3&copyx&notit;<A\u00ae", "x")]
+
+
+def test_text_only_elements_hold_no_rows():
+    row = '<table><tr><td class="no">9</td></tr></table>'
+    hidden = "".join(f"<{tag}>{row}</{tag}>" for tag in ("title", "textarea", "iframe", "noframes", "xmp"))
+    assert [r[0] for r in page_rows(hidden + row.replace("9", "1"))] == ["1"]
+
+
+def outline(node) -> str:
+    """The tree as text, each element as its name and its content in brackets."""
+    return "".join(c if isinstance(c, str) else f"{c.tag}[{outline(c)}]" for c in node.children)
+
+
+def test_misnested_formatting():
+    from brandpulse.sources.htmltree import parse
+
+    assert outline(parse("<b>x<p>y</b><a>z")) == "b[x]p[b[y]a[z]]"
+    assert outline(parse("<b>1<i>2</b>3</i>4")) == "b[1i[2]]i[3]4"
+    assert outline(parse("<b><i><p>1</b>2</i>3")) == "b[i[]]i[]p[i[b[1]2]3]"
+    assert outline(parse("<a>1<div>2<a>3</a></div>")) == "a[1]div[a[2]a[3]]"

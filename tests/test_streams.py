@@ -72,7 +72,7 @@ def test_replaced_page_retracts_and_redecides(spark, tmp_path):
     )
     seen = spark.createDataFrame([], "post_id string")
     engine = MentionStream(StreamStore(spark, str(tmp_path / "out")), FixedLexicons(), seen)
-    query = start_stream(spark, source, LISTING_PAGES_SCHEMA, PageMentionStream(engine), str(tmp_path / "cp"))
+    query = start_stream(spark, source, LISTING_PAGES_SCHEMA, PageMentionStream(engine), str(tmp_path / "cp"), 1)
     query.awaitTermination()
     got = sorted((r["run_id"], r["page_no"], r["row_pos"], r["post_id"]) for r in engine.emitted().collect())
     # Post 7 now first appears in run 2; post 8 (run 1, page 1) is gone with the old fetch and is
@@ -92,7 +92,7 @@ def test_extract_stream_replaces_page_rows(spark, tmp_path):
     land(spark, source, "b", [(1, url + "&r=1", t + dt.timedelta(hours=1), t + dt.timedelta(days=1), 200, "text/html", page([("9", "z")]))], 2)
     land(spark, source, "c", [(1, url + "&r=0", t - dt.timedelta(hours=1), t + dt.timedelta(days=2), 200, "text/html", page([("5", "old")]))], 3)
     extractor = PageExtractor(StreamStore(spark, str(tmp_path / "out")))
-    start_stream(spark, source, LISTING_PAGES_SCHEMA, extractor, str(tmp_path / "cp")).awaitTermination()
+    start_stream(spark, source, LISTING_PAGES_SCHEMA, extractor, str(tmp_path / "cp"), 1).awaitTermination()
     got = sorted((r["run_id"], r["page_no"], r["row_pos"], r["post_id"]) for r in extractor.table().collect())
     assert got == [(1, 1, 0, "9")]
 
@@ -115,9 +115,24 @@ def test_landing_split_over_files_loses_and_repeats_nothing(spark, tmp_path):
     runs = spark.createDataFrame([(1, t), (2, t), (3, t)], "run_id bigint, run_ts timestamp_ntz")
     order = spark.createDataFrame([("루나벨", 1)], "label string, display_rank int")
     extras = (BrandTotals(), RunDigests(runs, order))
-    got = run_row_stream(spark, source, out, str(tmp_path / "cp"), FixedLexicons(), seen, extras=extras)
+    got = run_row_stream(spark, source, out, str(tmp_path / "cp"), FixedLexicons(), seen, extras=extras, files_per_batch=1)
     assert sorted((r.row_pos, r.post_id) for r in got.collect()) == [(0, "7"), (1, ""), (2, "8")]
     engine = MentionStream(StreamStore(spark, out), FixedLexicons(), seen)
     assert [(r.mentions, r.posts) for r in brand_totals(engine).collect()] == [(3, 2)]
     digests = {r.run_id: r.body.count("/b/") for r in run_digest_table(engine).collect()}
     assert digests == {1: 3, 2: 0}
+
+
+def test_later_page_of_the_first_run_counts_only_before_other_runs(spark, tmp_path):
+    def row(run, page_no, day):
+        return (run, page_no, 0, "7", "루나 추천", "/b/7", "10:00", "5", None, dt.datetime(2026, 1, day))
+
+    source = str(tmp_path / "landing")
+    os.makedirs(source)
+    for k, landed in enumerate([row(1, 1, 1), row(1, 2, 2), row(2, 1, 3), row(1, 3, 4)]):
+        land(spark, source, f"f{k}", [landed], k, LISTING_ROWS_SCHEMA)
+    seen = spark.createDataFrame([], "post_id string")
+    for size in (1, 4):
+        paths = str(tmp_path / f"out{size}"), str(tmp_path / f"cp{size}")
+        got = run_row_stream(spark, source, *paths, FixedLexicons(), seen, files_per_batch=size)
+        assert sorted((r.run_id, r.page_no) for r in got.collect()) == [(1, 1), (1, 2)]

@@ -7,43 +7,31 @@ from pyspark.sql import functions as F
 
 from brandpulse.operators.lexicon import Entry, Lexicon, load_lexicon, tag_expr, tag_label
 
-# A made-up lexicon in the shape of the brand lexicons.
+# Brands and terms invented for the tests.
 BRANDS = Lexicon(
     "brands",
     (
-        Entry(1, "모나벨리에", ("모나 벨리에", "모나벨리에", "모나")),
-        Entry(5, "누리꽃", ("누리꽃",)),
-        Entry(6, "픽", ("픽", "PIK")),
-        Entry(8, "구름포에버", ("구름 포에버", "구포", "궁포에버")),
-        Entry(14, "달생로아", ("생로아", "달생")),
-        Entry(15, "솔넬", ("솔넬",)),
-        Entry(16, "비올", ("비올",)),
+        Entry(10, "Tovi", ("tovi balm", "토비밤")),
+        Entry(20, "하루결", ("하루결", "결크림")),
+        Entry(30, "N7", ("N7",)),
     ),
 )
 SENTIMENT = Lexicon(
     "sentiment",
-    (
-        Entry(1, "긍정", ("추천", "최고", "만족")),
-        Entry(2, "부정", ("별로", "비추", "별점1", "비추천", "실망")),
-        Entry(3, "중립", ()),
-    ),
+    (Entry(1, "good", ("좋아", "추천")), Entry(2, "bad", ("아쉽", "비추")), Entry(3, "plain", ())),
 )
 
 
 @pytest.mark.parametrize(
     "title, brand, sentiment",
     [
-        ("비올 vs 누리꽃 추천", "누리꽃", "긍정"),
-        ("다모나 펄 어때", "모나벨리에", "중립"),
-        ("pik 립스틱", None, "중립"),
-        ("구름포에버 후기", None, "중립"),
-        ("달생로아 쿠션", "달생로아", "중립"),
-        ("비올 별점10", "비올", "부정"),
-        ("솔넬 비추천", "솔넬", "긍정"),
-        ("솔넬 비추", "솔넬", "부정"),
-        ("비올 불만족", "비올", "긍정"),
-        ("PIK 최고 별로", "픽", "긍정"),
-        ("궁포에버 실망", "구름포에버", "부정"),
+        ("N7 쓰다가 하루결로 바꿈", "하루결", "plain"),  # priority counts, not the place in the title
+        ("결크림 좋아요", "하루결", "good"),
+        ("왕토비밤후기", "Tovi", "plain"),  # inside a word
+        ("n7 발색 비추", None, "bad"),  # case counts
+        ("하루 결 아쉽다", None, "bad"),  # so do spaces
+        ("N70 비추천", "N7", "good"),  # the longer word holds a term of the first entry
+        ("tovi balm 아쉽지만 좋아", "Tovi", "good"),
     ],
 )
 def test_first_match_rules(spark, title, brand, sentiment):
@@ -59,7 +47,7 @@ def test_first_match_rules(spark, title, brand, sentiment):
 def test_decomposed_hangul_matches_nothing(spark):
     import unicodedata
 
-    nfd = unicodedata.normalize("NFD", "솔넬 추천")
+    nfd = unicodedata.normalize("NFD", "하루결 추천")
     df = spark.createDataFrame([(nfd,)], "title string")
     assert df.select(tag_label(spark, F.col("title"), BRANDS).alias("b")).first()["b"] is None
 
