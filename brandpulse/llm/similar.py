@@ -1,4 +1,4 @@
-"""Similarity join of documents on three-word shingles, and their groups.
+"""Similarity join of documents on shingles of a few words, and their groups.
 
 Every document is the set of its distinct shingles. Two documents are linked
 when their Jaccard similarity reaches the threshold. The join splits the
@@ -13,6 +13,7 @@ Documents with equal sets form one node, so copies are never compared.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
@@ -30,18 +31,18 @@ SHINGLE = 3
 THRESHOLD = Fraction(9, 10)
 # Largest size of a band relative to its smallest.
 BAND_RATIO = 1.25
-# Segments beyond the necessary number: so many may be empty without being indexed.
+# Least number of segments beyond the necessary ones: so many may be empty without being indexed.
 SPARE = 2
 # Shingles that a segment should hold on average to be telling.
 TELLING = 3.5
 
 
-def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shingle_sets(column: pa.Array, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row and fingerprint of each row's distinct shingles, and the set sizes."""
     words = find_words(column, lower=True)
-    at, prints = words.windows(SHINGLE)
+    at, prints = words.windows(length)
     row = words.row[at]
-    short = np.flatnonzero((words.counts > 0) & (words.counts < SHINGLE))
+    short = np.flatnonzero((words.counts > 0) & (words.counts < length))
     whole = Rolling(words.prints).span(words.first[short], words.first[short + 1])
     row, prints = np.concatenate([row, short]), np.concatenate([prints, whole])
     keys = prints ^ mix(row.astype(np.uint64) + np.uint64(1))
@@ -50,11 +51,11 @@ def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row[first], prints[first], np.bincount(row[first], minlength=len(column))
 
 
-def sliced_sets(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def sliced_sets(texts: pa.ChunkedArray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The same for many texts, read slice by slice to bound the work arrays."""
     found, at = [], 0
     for part in slices(pa.table({"text": texts}).to_batches()):
-        row, prints, sizes = shingle_sets(part.column("text"))
+        row, prints, sizes = shingle_sets(part.column("text"), length)
         found.append((row + at, prints, sizes))
         at += len(sizes)
     return tuple(np.concatenate(x) for x in zip(*found))
@@ -72,8 +73,20 @@ def nodes(row: np.ndarray, prints: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mix(add_up(mix(prints), row, len(sizes)) + sizes.astype(np.uint64))
 
 
+def spare_segments(size: int, needed: int) -> int:
+    """Segments to add to the needed ones so that hardly any set of this size leaves more than those empty."""
+    spare = SPARE
+    while True:
+        parts = needed + spare
+        empty = math.exp(-size / parts)
+        spread = math.sqrt(parts * empty * (1 - (1 + size / parts) * empty))
+        if parts * empty + 3 * spread <= spare:
+            return spare
+        spare += 1 + spare // 16
+
+
 class Bands:
-    """Number of segments for each band of set sizes."""
+    """Number of segments for each band of set sizes, for thresholds of 1 / BAND_RATIO or more."""
 
     def __init__(self, largest: int, threshold: Fraction = THRESHOLD):
         self.threshold = threshold
@@ -83,9 +96,10 @@ class Bands:
         self.lows = np.array(lows + [max(lows[-1] + 1, int(lows[-1] * BAND_RATIO))])
         gap = (1 - threshold) / (1 + threshold)
         self.apart = np.array([int(2 * (high - 1) * gap) for high in self.lows[1:].tolist()])
-        parts = self.apart + 1 + SPARE
+        self.spare = np.array([spare_segments(*x) for x in zip(self.lows[:-1].tolist(), (self.apart + 1).tolist())])
+        parts = self.apart + 1 + self.spare
         # 0: no two different sets of the band are similar; 1: one-deletion neighbourhoods.
-        telling = self.lows[:-1] / parts >= TELLING
+        telling = self.lows[:-1] / (self.apart + 1 + SPARE) >= TELLING
         self.segments = np.where(self.apart == 0, 0, np.where((self.apart == 1) & ~telling, 1, parts))
 
     def of(self, sizes: np.ndarray) -> np.ndarray:
@@ -115,7 +129,7 @@ def signatures(row: np.ndarray, prints: np.ndarray, sizes: np.ndarray, bands: Ba
         owner = np.repeat(np.arange(len(sizes)), parts)
         label = mix((band[owner].astype(np.uint64) << np.uint64(32)) + (np.arange(total) - start[owner]).astype(np.uint64))
         blank = np.bincount(owner[counts == 0], minlength=len(sizes))
-        kept = (counts > 0) | (blank[owner] > SPARE)
+        kept = (counts > 0) | (blank > bands.spare[band])[owner]
         rows.append(owner[kept])
         found.append(mix(sums + label)[kept])
         single = used & (parts[row] == 1)
@@ -132,10 +146,10 @@ BLOCK_BYTES = 4 << 20
 SENT_ROWS = 500_000
 
 
-def _describe(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterable[pa.RecordBatch], threshold: Fraction, length: int) -> Iterator[pa.RecordBatch]:
     bands = Bands(1 << 40, threshold)
     for part in slices(batches):
-        row, prints, sizes = shingle_sets(part.column("text"))
+        row, prints, sizes = shingle_sets(part.column("text"), length)
         node = np.where(sizes > 0, nodes(row, prints, sizes).view(np.int64), 0)
         owner, found = signatures(row, prints, sizes, bands)
         by = np.argsort(owner, kind="stable")
@@ -160,13 +174,13 @@ def intersections(row: np.ndarray, prints: np.ndarray, count: int) -> np.ndarray
     return shared
 
 
-def _compare(table: pa.Table, threshold: Fraction) -> pa.Table:
+def _compare(table: pa.Table, threshold: Fraction, length: int) -> pa.Table:
     """Links among the texts of one group, as each node's linked rows and a chain of links."""
     table = table.combine_chunks()
     _, first = np.unique(table.column("node").to_numpy(), return_index=True)
     table = table.take(first).combine_chunks()
     node, block, copies = (table.column(x).to_numpy() for x in ("node", "block", "copies"))
-    row, prints, sizes = sliced_sets(table.column("text"))
+    row, prints, sizes = sliced_sets(table.column("text"), length)
     shared = intersections(row, prints, len(node)).astype(np.int64)
     union = sizes[:, None] + sizes[None, :] - shared
     linked = shared * threshold.denominator >= union * threshold.numerator
@@ -222,7 +236,7 @@ def _blocks(members: DataFrame) -> DataFrame:
     ).withColumn("inner", F.expr("pair.low = pair.high and pair.a = pair.b"))
 
 
-def _joined(documents: DataFrame, id_col: str, text_col: str, threshold: Fraction) -> DataFrame:
+def _joined(documents: DataFrame, id_col: str, text_col: str, threshold: Fraction, length: int) -> DataFrame:
     """For each document its id, row hash, set size, number of links and component of nodes."""
     spark = documents.sparkSession
     ship_package(spark)
@@ -230,7 +244,7 @@ def _joined(documents: DataFrame, id_col: str, text_col: str, threshold: Fractio
     source = source.withColumn("key", F.xxhash64("doc_id", "text"))
     path = fresh_dir(spark, "similar")
     schema = "doc_id long, key long, node long, n_shingles long, signatures array<long>"
-    source.mapInArrow(lambda batches: _describe(batches, threshold), schema).write.parquet(path)
+    source.mapInArrow(lambda batches: _describe(batches, threshold, length), schema).write.parquet(path)
     sets = spark.read.parquet(path)
 
     indexed = sets.select("node", F.explode("signatures").alias("signature"))
@@ -247,7 +261,7 @@ def _joined(documents: DataFrame, id_col: str, text_col: str, threshold: Fractio
     ).checkpoint()
     groups = _blocks(members).join(source.select("key", "text"), "key")
     links = groups.groupBy("family", "pair").applyInArrow(
-        lambda table: _compare(table, threshold), "node long, hub long, n_links long"
+        lambda table: _compare(table, threshold, length), "node long, hub long, n_links long"
     ).checkpoint()
 
     joined = connected_components(links.select("node", "hub"))
@@ -260,14 +274,14 @@ def _joined(documents: DataFrame, id_col: str, text_col: str, threshold: Fractio
 
 
 def similar_documents(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: Fraction = THRESHOLD
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: Fraction = THRESHOLD, length: int = SHINGLE
 ) -> DataFrame:
     """(doc_id, n_shingles, n_links, component_id) for every document.
 
-    Two documents are linked when their sets of three-word shingles have a
-    Jaccard similarity of `threshold` or more; letters A-Z match in either
-    case. A text of one or two words is one shingle; a null or empty text has
-    none and no links. `n_links` counts the other rows linked directly, copies
+    Two documents are linked when their sets of shingles, `length` words each,
+    have a Jaccard similarity of `threshold` or more (at least 0.8); letters A-Z
+    match in either case. A shorter text is one shingle; a null or empty text
+    has none and no links. `n_links` counts the other rows linked directly, copies
     included; `component_id` is the smallest id that links lead to. Rows
     without an id take part and get the smallest id of their component, or
     null. Other columns are ignored.
@@ -276,20 +290,20 @@ def similar_documents(
     others, form a family, and the texts of a family are compared in blocks of
     bounded size.
     """
-    known = _joined(documents, id_col, text_col, threshold)
+    known = _joined(documents, id_col, text_col, threshold, length)
     least = known.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
     return known.join(least, "component", "left").select(
         "doc_id", "n_shingles", "n_links", F.coalesce("least", "doc_id").alias("component_id")
     )
 
 
-def keep_one_of_each(documents: DataFrame, threshold: Fraction = THRESHOLD) -> DataFrame:
+def keep_one_of_each(documents: DataFrame, threshold: Fraction = THRESHOLD, length: int = SHINGLE) -> DataFrame:
     """The documents without near copies: of each component the row with the smallest id stays.
 
     Documents without words are not linked and all stay.
     """
-    known = _joined(documents, "doc_id", "text", threshold).where("component is not null").select("doc_id", "key", "component")
-    known = known.checkpoint()
+    known = _joined(documents, "doc_id", "text", threshold, length).where("component is not null")
+    known = known.select("doc_id", "key", "component").checkpoint()
     first = known.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
     gone = known.join(first, "component").where("key <> first.key").select("key").distinct()
     again = known.groupBy("key").count().where("count > 1").select("key")

@@ -11,6 +11,8 @@ Each stage works on all that the one before it kept:
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from brandpulse.llm import bpe, contamination, secrets, similar, toxicity
 from brandpulse.session import fresh_dir
 
 TOXIC_SCORE = 0.7
+# Similarity from which texts are near copies, and the words of a shingle.
+NEAR_COPY = Fraction(4, 5)
+NEAR_COPY_WORDS = 5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,8 +32,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose texts share nine tenths of their shingles."""
-    return similar.keep_one_of_each(docs)
+    """One document of each group whose texts share four fifths of their five-word shingles."""
+    return similar.keep_one_of_each(docs, NEAR_COPY, NEAR_COPY_WORDS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

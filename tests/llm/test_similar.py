@@ -2,21 +2,22 @@
 
 import random
 import re
+from fractions import Fraction
 
 import pytest
 
 from brandpulse.llm import similar
 
 
-def shingles(text):
+def shingles(text, length=3):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
+    return {tuple(words[i : i + length]) for i in range(max(1, len(words) - length + 1))} if words else set()
 
 
-def brute(rows):
-    sets = [shingles(t) for _, t in rows]
+def brute(rows, tenths=9, length=3):
+    sets = [shingles(t, length) for _, t in rows]
     near = [
-        [j for j, b in enumerate(sets) if i != j and a and b and 10 * len(a & b) >= 9 * len(a | b)]
+        [j for j, b in enumerate(sets) if i != j and a and b and 10 * len(a & b) >= tenths * len(a | b)]
         for i, a in enumerate(sets)
     ]
     found = []
@@ -60,5 +61,12 @@ def test_groups_equal_brute_force(spark, monkeypatch, seed, block):
     assert sorted([(r.doc_id, r.n_shingles, r.n_links, r.component_id) for r in got], key=str) == brute(rows)
 
 
+@pytest.mark.parametrize("seed", [3, 4])
+def test_longer_shingles_and_a_lower_threshold_equal_brute_force(spark, seed):
+    rows = texts(seed)
+    got = similar.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), threshold=Fraction(4, 5), length=5).collect()
+    assert sorted([(r.doc_id, r.n_shingles, r.n_links, r.component_id) for r in got], key=str) == brute(rows, 8, 5)
+
+
 def test_empty_table(spark):
     assert similar.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
