@@ -49,7 +49,7 @@ class FMIndex:
         # Order the suffixes by their first `depth` symbols: from the last symbol to the first.
         order = np.argsort(symbols, kind="stable")
         for _ in range(depth - 1):
-            keys = symbols * (size + 2) + rank[jump[:-1]] + 1
+            keys = symbols * (max(size, alphabet) + 2) + rank[jump[:-1]] + 1
             order = np.argsort(keys, kind="stable")
             ranked = keys[order]
             rank = last.copy()

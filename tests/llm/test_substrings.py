@@ -57,5 +57,14 @@ def test_index_counts_patterns():
     assert index.count(patterns).tolist() == want
 
 
+def test_index_orders_symbols_beyond_its_size():
+    rng = np.random.default_rng(4)
+    chain = rng.choice([0, 1, 2, 70, 140, 141], 60)
+    index = FMIndex(chain, np.append(np.arange(1, 60), -1), np.ones(60, int), 3, 200)
+    patterns = rng.choice([0, 1, 2, 70, 140, 141], (200, 3))
+    want = [sum((chain[i : i + 3] == p).all() for i in range(58)) for p in patterns]
+    assert index.count(patterns).tolist() == want
+
+
 def test_empty_table(spark):
     assert substrings.remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
