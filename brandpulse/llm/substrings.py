@@ -5,7 +5,9 @@ shard of its anchor, the run of a few words with the smallest hash in it, so
 equal windows meet in one shard. Anchors that occur once are left out by a
 filter of fixed size. Each shard builds an FM-index of its texts, and the same
 texts are streamed through it: backward search counts each window, and those
-counted twice or more are reported as intervals of the documents.
+counted twice or more are reported as intervals of the documents. An anchor
+with too many different texts for one shard has its windows counted one by one,
+by their fingerprints, so no task holds all its texts.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ WINDOW = 35
 GRAM = 7
 # Bits of the filter that tells repeated anchors; more only make it more selective.
 FILTER_BITS = 1 << 26
-# Different texts of one anchor that are indexed together.
+# Different texts of one anchor that are indexed together at most.
 SHARD_TEXTS = 20_000
 
 
@@ -76,8 +78,8 @@ def _passages(batches: Iterable[pa.RecordBatch], repeated: np.ndarray) -> Iterat
         yield pa.RecordBatch.from_arrays([keys, at, pa.array(anchor), texts], ["key", "at", "anchor", "text"])
 
 
-def repeated_windows(texts: pa.Array, copies: np.ndarray, indexed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Text and first word of each window that occurs elsewhere in the indexed texts."""
+def repeated_windows(texts: pa.Array, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and first word of each window that occurs twice or more in the texts."""
     words = find_words(texts)
     at, grams = words.windows(GRAM)
     names, symbols = np.unique(grams, return_inverse=True)
@@ -86,14 +88,12 @@ def repeated_windows(texts: pa.Array, copies: np.ndarray, indexed: np.ndarray) -
     row = words.row[at]
     following = place[at + GRAM]
     following[(following >= 0) & (row[following] != row)] = -1
-    inside = indexed[row]
-    within = np.append(np.cumsum(inside) - 1, -1)
-    index = FMIndex(symbols[inside], within[following[inside]], copies[row[inside]], WINDOW // GRAM, len(names))
+    index = FMIndex(symbols, following, copies[row], WINDOW // GRAM, len(names))
     starts, _ = words.windows(WINDOW)
     patterns = symbols[place[starts[:, None] + np.arange(0, WINDOW, GRAM)]]
     row = words.row[starts]
-    # An indexed text finds itself once.
-    found = index.count(patterns) > indexed[row]
+    # Each window finds itself once.
+    found = index.count(patterns) > 1
     return row[found], (starts - words.first[row])[found]
 
 
@@ -102,12 +102,8 @@ def _search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def report(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(parts).combine_chunks()
-        # A text that is indexed here needs no second search on behalf of another shard.
-        own, passage = table.column("own").to_numpy() > 0, table.column("passage").to_numpy()
-        table = table.filter(pa.array(own | ~np.isin(passage, passage[own]))).combine_chunks()
         texts = table.column("text").cast(pa.large_string()).combine_chunks()
-        own = table.column("own").to_numpy() > 0
-        row, at = repeated_windows(texts, table.column("copies").to_numpy(), own)
+        row, at = repeated_windows(texts, table.column("copies").to_numpy())
         new = np.ones(len(row), bool)
         new[1:] = (row[1:] != row[:-1]) | (at[1:] > at[:-1] + 1)
         first = np.flatnonzero(new)
@@ -134,6 +130,26 @@ def _search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield report(held)
 
 
+def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fingerprint of every window of the texts."""
+    for part in slices(batches):
+        words = find_words(part.column("text"))
+        starts, prints = words.windows(WINDOW)
+        row = words.row[starts]
+        passage, copies = (part.column(x).take(pa.array(row)) for x in ("passage", "copies"))
+        low = pa.array((starts - words.first[row]).astype(np.int64))
+        yield pa.RecordBatch.from_arrays([passage, low, pa.array(prints.view(np.int64)), copies], ["passage", "low", "window", "copies"])
+
+
+def _count_windows(texts: DataFrame) -> DataFrame:
+    """Spans of the windows that occur twice or more, for texts of very common anchors."""
+    windows = texts.select("passage", "text", "copies").mapInArrow(_windows, "passage long, low long, window long, copies long").checkpoint()
+    again = windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window")
+    span = F.struct("low", (F.col("low") + WINDOW).alias("high"))
+    found = windows.join(small_side(again, 200_000), "window").groupBy("passage").agg(F.collect_set(span).alias("spans"))
+    return found.select("passage", F.inline(_merged("spans")))
+
+
 def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without the words of their spans, the others joined by one space."""
     for part in slices(batches):
@@ -205,17 +221,15 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     # Equal texts are indexed once, with their number as weight.
     texts = passages.groupBy("anchor", "passage", "text").agg(F.count(F.lit(1)).alias("copies"))
     common = passages.select("anchor", "passage").distinct().groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
-    common = common.where(F.col("n") > SHARD_TEXTS)
-    common = common.select("anchor", F.ceil(F.col("n") / SHARD_TEXTS).cast("int").alias("parts"))
-    # The texts of a very common anchor are spread over several shards; each text is searched for in all of them.
-    texts = texts.join(small_side(common, 200_000), "anchor", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    texts = texts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    texts = texts.select(
-        F.xxhash64("anchor", "part").alias("shard"), "passage", "text", "copies", F.octet_length("text").alias("bytes"),
-        (F.pmod("passage", "parts") == F.col("part")).cast("long").alias("own"),
-    )
-    sharded = texts.repartition("shard").sortWithinPartitions("shard")
-    hits = sharded.mapInArrow(_search, "passage long, low long, high long").distinct().checkpoint()
+    common = common.where(F.col("n") > SHARD_TEXTS).select("anchor").checkpoint()
+    crowded = not common.isEmpty()
+    few = texts.join(small_side(common, 200_000), "anchor", "left_anti") if crowded else texts
+    few = few.select(F.col("anchor").alias("shard"), "passage", "text", "copies", F.octet_length("text").alias("bytes"))
+    sharded = few.repartition("shard").sortWithinPartitions("shard")
+    hits = sharded.mapInArrow(_search, "passage long, low long, high long")
+    if crowded:
+        hits = hits.union(_count_windows(texts.join(small_side(common, 200_000), "anchor", "left_semi")))
+    hits = hits.checkpoint()
     span = F.struct((F.col("at") + F.col("low")).alias("low"), (F.col("at") + F.col("high")).alias("high"))
     spans = passages.select("passage", "key", "at").join(hits, "passage").groupBy("key").agg(F.collect_set(span).alias("spans"))
     spans = spans.select(F.col("key").alias("span_key"), _merged("spans").alias("spans")).checkpoint()

@@ -47,6 +47,25 @@ def test_removed_words_equal_brute_force(spark, monkeypatch, shard):
     assert [got[k] for k in range(len(rows))] == brute(rows)
 
 
+def test_no_task_gathers_all_texts_around_a_common_phrase(spark, monkeypatch):
+    search = substrings._search
+
+    def watched(batches):
+        held = list(batches)
+        assert max(Counter(x for b in held for x in b.column("shard").to_pylist()).values(), default=0) <= 10
+        return search(held)
+
+    monkeypatch.setattr(substrings, "SHARD_TEXTS", 10)
+    monkeypatch.setattr(substrings, "_search", watched)
+    rng = random.Random(5)
+    fresh = lambda: " ".join(f"w{rng.randrange(10**7)}" for _ in range(30))
+    phrase = " ".join(f"p{k}" for k in range(25))
+    rows = [f"{fresh()} {phrase} {fresh()}" for _ in range(60)]
+    rows += [f"{fresh()} {rows[0][40:]}", rows[1]]
+    got = substrings.remove_repeated_passages(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert [(r.n_words, r.n_removed, r.text) for r in sorted(got, key=lambda r: r.doc_id)] == brute(rows)
+
+
 def test_index_counts_patterns():
     rng = np.random.default_rng(3)
     chain = rng.integers(0, 4, 500)
