@@ -2,8 +2,8 @@
 
 Paragraphs pass points for their length and commas to their ancestors. A
 container's points are discounted by the share of its text that lies in
-links. The best container is kept, with those of its siblings that score
-well themselves. Menus, headers, footers, sidebars, notices, adverts, forms
+links. The best container is kept, with the whole article around it and those
+of its siblings that hold text of their own. Menus, headers, footers, sidebars, notices, adverts, forms
 and reader comments are left out by element or by the words in their class
 and id.
 """
@@ -65,6 +65,12 @@ CLOSES = {
     "option": ({"option"}, {"select"}),
 }
 
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Letters from which a block counts as a paragraph of text.
+PARAGRAPH_LETTERS = 25
+# Share of linked text up to which a paragraph beside the best container belongs to it.
+LINKED_SHARE = 0.25
+
 # Parts of a paragraph's points that its container and the next ancestors get.
 SHARES = (1.0, 0.5, 0.25, 0.125)
 
@@ -142,7 +148,7 @@ class Page:
                 linked = len(" ".join(unescape("".join(self.link_pieces)).split()))
                 self.node.blocks.append(len(self.texts))
                 self.texts.append(text)
-                points = 1 + text.count(",") + min(len(text) / 100, 3.0) if len(text) >= 25 else 0.0
+                points = 1 + text.count(",") + min(len(text) / 100, 3.0) if len(text) >= PARAGRAPH_LETTERS else 0.0
                 self.node.letters += len(text)
                 self.node.linked += linked
                 holder = self.node
@@ -202,6 +208,15 @@ class Page:
             self.node = self.node.parent
 
 
+def belongs(node: Node, enough: float) -> bool:
+    """Whether an element beside the best container is part of the main text."""
+    if node.name in HEADINGS:
+        return not node.linked
+    if node.name in PARAGRAPHS:
+        return node.letters >= PARAGRAPH_LETTERS and node.linked <= LINKED_SHARE * node.letters
+    return node.score >= enough
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page: its blocks in page order, one a line."""
     page = Page(html or "")
@@ -212,13 +227,16 @@ def main_text(html: str | None) -> str:
             todo += node.children
             if node.name not in PARAGRAPHS and node.score > best.score:
                 best = node
+    enough = max(2.0, best.score * 0.2)
+    # Nothing else of an article is dropped, however its parts are nested.
+    above = best
+    while above:
+        if above.name == "article":
+            best = above
+        above = above.parent
     kept = [best]
     if best.parent:
-        enough = max(2.0, best.score * 0.2)
-        for other in best.parent.children:
-            heading = other.name in ("h1", "h2") and not other.linked
-            if other is not best and not other.dropped and (other.score >= enough or heading):
-                kept.append(other)
+        kept += [x for x in best.parent.children if x is not best and not x.dropped and belongs(x, enough)]
     found = []
     while kept:
         node = kept.pop()

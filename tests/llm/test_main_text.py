@@ -27,6 +27,15 @@ def page(body):
         (page(f"<h1>Head</h1><div><p>{LONG}</p></div><div><a href=x>{LONG}</a></div>"), f"Head\n{LONG}"),
         (page(f"<script>var t='</p><p>no</p>'</script><article><!-- <p>no --><p>{LONG}</p></article>"), LONG),
         (page(f"<article><p title='a > b'>{LONG}</p><form>Name <input></form><p>5 &lt; 6</p></article>"), f"{LONG}\n5 < 6"),
+        (page(f"<article><p>Intro</p><div>{f'<p>{LONG}</p>' * 10}</div><p>Closing</p></article>"), "\n".join(["Intro", *[LONG] * 10, "Closing"])),
+        (
+            page(f"<article><section><h3>A</h3>{f'<p>{LONG}</p>' * 10}</section><section><h3>B</h3><p>Short</p></section></article>"),
+            "\n".join(["A", *[LONG] * 10, "B", "Short"]),
+        ),
+        (
+            page(f"<div><h3>Part</h3><p>{LONG}</p><div>{f'<p>{LONG}</p>' * 10}</div><p><a href=x>{LONG}</a></p></div>"),
+            "\n".join(["Part", *[LONG] * 11]),
+        ),
         ("<p>never closed <b>bold", "never closed bold"),
         ("a < b", "a < b"),
     ],
