@@ -15,6 +15,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brandpulse.operators.joins import small_side
+
 RULES = {
     "org/": "allow",
     "example.org/es/": "block",
@@ -80,10 +82,10 @@ class UrlModel:
     only: str
 
     def prepare(self, urls: DataFrame) -> DataFrame:
-        """Add the suffix statistics and the feature vector. At most one row a labelled URL is sent."""
+        """Add the suffix statistics and the feature vector."""
         found = with_features(urls)
         for name, rates in self.rates.items():
-            found = found.join(F.broadcast(rates), name, "left")
+            found = found.join(small_side(rates, 200_000), name, "left")
             found = found.withColumn(f"{name}_rate", F.coalesce(f"{name}_rate", F.lit(self.prior)))
         return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found)
 
@@ -91,21 +93,23 @@ class UrlModel:
 def train(labelled: DataFrame, max_rows: int = 20_000, rounds: int = 15) -> UrlModel:
     """Fit trees on `url`, `host`, `path` and `blocked` (0 or 1).
 
-    Repeated URLs count once; of more than `max_rows`, those with the lowest
-    hash are taken.
+    Repeated URLs count once. The suffix statistics come from all of them; of
+    more than `max_rows`, the trees are fitted on those with the lowest hash.
     """
     rows = labelled.where("blocked is not null").groupBy("url", "host", "path").agg(F.max("blocked").alias("blocked"))
-    rows = with_features(rows.orderBy(F.xxhash64("url"), "url").limit(max_rows)).cache()
-    count, blocked = rows.agg(F.count(F.lit(1)), F.sum("blocked")).first()
+    seen = with_features(rows).groupBy("suffix", "domain").agg(F.count(F.lit(1)).alias("n"), F.sum("blocked").alias("blocked"))
+    seen = seen.checkpoint()
+    count, blocked = seen.agg(F.coalesce(F.sum("n"), F.lit(0)), F.sum("blocked")).first()
     prior = (blocked or 0) / max(count, 1)
     rates = {
-        name: rows.groupBy(name).agg(((F.sum("blocked") + 5 * prior) / (F.count(F.lit(1)) + 5)).alias(f"{name}_rate"))
+        name: seen.groupBy(name).agg(((F.sum("blocked") + 5 * prior) / (F.sum("n") + 5)).alias(f"{name}_rate"))
         for name in ("suffix", "domain")
     }
     model = UrlModel(None, rates, prior, "block" if prior > 0.5 else "allow")
     if 0 < prior < 1:
         trees = GBTClassifier(labelCol="blocked", maxIter=rounds, maxDepth=4, seed=1)
-        ready = model.prepare(rows.select("url", "host", "path", "blocked")).select("features", "blocked").cache()
+        sample = rows.orderBy(F.xxhash64("url"), "url").limit(max_rows)
+        ready = model.prepare(sample).select("features", "blocked").cache()
         model.trees = trees.fit(ready)
         ready.unpersist()
     return model

@@ -60,6 +60,13 @@ def test_trees_learn_from_the_urls_that_rules_decide(spark):
     assert urls.judge_urls(frame.limit(0)).count() == 0
 
 
+def test_block_rates_come_from_all_labelled_urls(spark):
+    rows = [(f"http://a.site{i}.test/{k}", f"a.site{i}.test", f"/{k}", i % 2) for i in range(30) for k in range(2)]
+    model = urls.train(spark.createDataFrame(rows, "url string, host string, path string, blocked int"), max_rows=10, rounds=1)
+    rates = {r.domain: r.domain_rate for r in model.rates["domain"].collect()}
+    assert rates == {f"site{i}.test": pytest.approx((2 * (i % 2) + 2.5) / 7) for i in range(30)}
+
+
 KEY = "q7Rk2Lm9Xv4Tz8Wn1Bc5"  # made up
 
 
