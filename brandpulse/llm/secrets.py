@@ -1,7 +1,7 @@
 """Secret scan with a random forest that removes false positives.
 
-Every long run of key-like characters is a finding. The forest judges its
-length, the changes between kinds of characters, how much of it dictionary
+Every long run of key-like characters is a finding, and so is every value that
+is assigned to the name of a credential. The forest judges its length, the changes between kinds of characters, how much of it dictionary
 words cover, whether it is part of a path, and the words next to it.
 Everything runs as DataFrame operations.
 """
@@ -16,10 +16,19 @@ from pyspark.sql import functions as F
 
 from brandpulse.operators.joins import small_side
 
-CANDIDATE = "[A-Za-z0-9+/_=-]{16,}"
+# A long run of key-like characters; an equals sign belongs to it only as padding at the end.
+CANDIDATE = "[A-Za-z0-9+/_-]{16,}(?:==?(?![A-Za-z0-9+/_=\"'`-]))?"
 CREDENTIAL = "(?i)(token|secret|passw|pwd|credential|auth|bearer|(api|access|private|secret|signing|encryption)[ _-]?key)"
 HARMLESS = "(?i)(sha|md5|hash|commit|checksum|digest|uuid|isbn|order|card|phone|version|example|sample|dummy)"
 ASSIGNED = "[:=]\\s*[\"'`]?$"
+# A value of any length and signs after a credential's name and `:` or `=`. The first two conditions are quick to fail.
+NAMED_VALUE = (
+    "(?<=[:=\\s\"'`])(?<=[:=][ \\t]{0,20}[\"'`]?)(?<=" + CREDENTIAL.replace("(?i)(", "(?i:")
+    + "[\\w\"']{0,40}[ \\t]{0,20}[:=]{1,2}[ \\t]{0,20}[\"'`]?)"
+    "(?:(?<=\")(?:[^\"\\\\\\r\\n]|\\\\.)++(?=\")|(?<=')(?:[^'\\\\\\r\\n]|\\\\.)++(?=')"
+    "|(?![:=])[^\\s\"'`]*[^\\s\"'`,;.)}\\]>])"
+)
+FINDING = f"{NAMED_VALUE}|{CANDIDATE}"
 # Frequent English words, endings and words of code.
 DICTIONARY = (
     "about|above|after|again|also|because|before|between|class|code|could|data|default|each|example|file|first|from|"
@@ -32,13 +41,15 @@ FEATURES = [
     "length", "changes", "digits", "capitals", "covered", "in_path", "credential_near", "harmless_near", "assigned", "quoted",
 ]
 MASK = "[SECRET]"
+# Shorter secrets are masked only where they stand alone, not inside other words.
+LONG_SECRET = 16
 
 
 def find_candidates(documents: DataFrame) -> DataFrame:
-    """Key-like runs of `text`: `key`, `start` (in characters), `value`, and the text just `before` and `after`."""
-    found = documents.withColumn("values", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).where(F.size("values") > 0)
+    """Key-like runs and named values of `text`: `key`, `start` (in characters), `value`, and the text just `before` and `after`."""
+    found = documents.withColumn("values", F.regexp_extract_all("text", F.lit(FINDING), F.lit(0))).where(F.size("values") > 0)
     # The text between the runs: piece k lies before run k.
-    found = found.withColumn("pieces", F.split("text", CANDIDATE, -1)).withColumn(
+    found = found.withColumn("pieces", F.split("text", FINDING, -1)).withColumn(
         "around",
         F.transform("pieces", lambda x: F.struct(F.length(x).alias("size"), F.substring(x, 1, 40).alias("head"), F.right(x, F.lit(60)).alias("tail"))),
     )
@@ -51,11 +62,14 @@ def find_candidates(documents: DataFrame) -> DataFrame:
             F.concat(seen["starts"], F.array(seen["at"] + x["gap"])).alias("starts"),
         ),
     )["starts"]
-    found = found.select("doc_id", "key", "around", starts.alias("starts"), F.posexplode("values").alias("k", "value"))
+    # The text before a run goes on into the run before it.
+    earlier = lambda k: F.concat(F.coalesce(F.get("around", k - 1)["tail"], F.lit("")), F.coalesce(F.get("values", k - 1), F.lit("")))
+    before = F.transform("around", lambda x, k: F.right(F.concat(earlier(k), x["tail"]), F.lit(60)))
+    found = found.select("doc_id", "key", "around", before.alias("before"), starts.alias("starts"), F.posexplode("values").alias("k", "value"))
     at = lambda name, k: F.get(F.col(name), k)
     return found.select(
         "doc_id", "key", "value", at("starts", F.col("k")).alias("start"),
-        at("around", F.col("k"))["tail"].alias("before"), at("around", F.col("k") + 1)["head"].alias("after"),
+        at("before", F.col("k")).alias("before"), at("around", F.col("k") + 1)["head"].alias("after"),
     )
 
 
@@ -135,7 +149,12 @@ def mask_secrets(documents: DataFrame, labelled: DataFrame | None = None) -> Dat
     found = found.withColumnRenamed("key", "secret_key").checkpoint()
     # Longer secrets go first, as one may contain another.
     longest = F.array_sort("secrets", lambda a, b: F.length(b) - F.length(a))
-    masked = F.aggregate(longest, F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(MASK)))
+    exact = lambda x: F.concat(F.lit("\\Q"), F.replace(x, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+    alone = lambda x: F.concat(F.lit("(?<![A-Za-z0-9])"), exact(x), F.lit("(?![A-Za-z0-9])"))
+    masked = F.aggregate(
+        longest, F.col("text"),
+        lambda text, x: F.when(F.length(x) >= LONG_SECRET, F.replace(text, x, F.lit(MASK))).otherwise(F.regexp_replace(text, alone(x), F.lit(MASK))),
+    )
     joined = documents.join(small_side(found, 500_000), F.xxhash64("doc_id", "text") == F.col("secret_key"), "left")
     text = F.when(F.col("secrets").isNull(), F.col("text")).otherwise(masked)
     return joined.withColumn("text", text).select(*documents.columns)

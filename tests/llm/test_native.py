@@ -85,3 +85,14 @@ def test_secrets_are_told_from_words_numbers_and_paths(spark):
     assert len(masked) == 84 and masked[100].text is None and masked[5].key == "x"
     assert masked[103].text == "api_key: [SECRET] é [SECRET]" and KEY not in masked[7].text
     assert secrets.scan_secrets(documents.limit(0)).count() == 0
+
+
+def test_short_and_named_secrets_are_masked(spark):
+    # All passwords and keys are made up.
+    rows = [(i, f'password = "Tr0ub4dor&{i}" x API_KEY={KEY}{i} and /usr/share/lib{i}/x, internationalization') for i in range(60)]
+    rows += [(60, "db_password: a1\\E$c, a1\\E$c2 stays"), (61, f"Authorization: Bearer {KEY}")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(documents).collect()}
+    want = 'password = "[SECRET]" x API_KEY=[SECRET] and /usr/share/lib{}/x, internationalization'
+    assert [masked[i] for i in range(60)] == [want.format(i) for i in range(60)]
+    assert masked[60] == "db_password: [SECRET], a1\\E$c2 stays" and KEY not in masked[61]
