@@ -6,7 +6,9 @@ universe of shingles into segments by a hash. In a band of similar sizes a
 similar pair differs in at most H shingles, so with more than H segments some
 segment is equal in both (the pigeonhole principle); where segments would be
 too short to be telling, the whole set and its one-deletion neighbourhood are
-indexed instead. Documents that share a signature are compared exactly.
+indexed instead. With spare segments, similar sets are equal in several, so each
+set is allotted its rarest signatures and leaves out as many as there are spare
+ones. Documents that share an allotted signature are compared exactly.
 
 Documents with equal sets form one node, so copies are never compared.
 """
@@ -111,12 +113,13 @@ class Bands:
         return sizes * up.denominator >= self.lows[self.of(sizes) + 1] * up.numerator
 
 
-def signatures(row: np.ndarray, prints: np.ndarray, sizes: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
-    """Row and signature of all indexed parts of the rows' sets."""
+def signatures(row: np.ndarray, prints: np.ndarray, sizes: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, band (0: its own, 1: the next) and signature of all indexed parts of the rows' sets."""
     rows, found = [], []
     filled = sizes > 0
     own = np.where(filled, bands.of(np.maximum(sizes, 1)), 0)
     spread, values = mix(prints ^ np.uint64(0xA5A5A5A5A5A5A5A5)), mix(prints)
+    spared = np.zeros((2, len(sizes)), np.int64)
     for step in (0, 1):
         band = own + step
         parts = np.where(filled & ((step == 0) | bands.reaches_next(np.maximum(sizes, 1))), bands.segments[band], 0)
@@ -129,14 +132,15 @@ def signatures(row: np.ndarray, prints: np.ndarray, sizes: np.ndarray, bands: Ba
         owner = np.repeat(np.arange(len(sizes)), parts)
         label = mix((band[owner].astype(np.uint64) << np.uint64(32)) + (np.arange(total) - start[owner]).astype(np.uint64))
         blank = np.bincount(owner[counts == 0], minlength=len(sizes))
+        spared[step] = np.where(parts > 1, np.maximum(bands.spare[band] - blank, 0), 0)
         kept = (counts > 0) | (blank > bands.spare[band])[owner]
-        rows.append(owner[kept])
+        rows.append(owner[kept] * 2 + step)
         found.append(mix(sums + label)[kept])
         single = used & (parts[row] == 1)
-        rows.append(row[single])
+        rows.append(row[single] * 2 + step)
         place = start[row[single]]
         found.append(mix(sums[place] - values[single] + label[place]))
-    return np.concatenate(rows), np.concatenate(found)
+    return np.concatenate(rows), np.concatenate(found), spared
 
 
 # Texts that one task compares with each other at a time.
@@ -144,19 +148,127 @@ BLOCK_ROWS = 400
 BLOCK_BYTES = 4 << 20
 # Rows of a table that may be sent to every executor.
 SENT_ROWS = 500_000
+# Signatures that a task holds before it passes them on, and that one block of them should have.
+HELD, BLOCK_SIGNATURES = 1 << 21, 1 << 21
 
 
 def _describe(batches: Iterable[pa.RecordBatch], threshold: Fraction, length: int) -> Iterator[pa.RecordBatch]:
+    """Each row's set: its fingerprint, which is even, its size, and how many signatures it may leave out in both bands."""
     bands = Bands(1 << 40, threshold)
     for part in slices(batches):
         row, prints, sizes = shingle_sets(part.column("text"), length)
-        node = np.where(sizes > 0, nodes(row, prints, sizes).view(np.int64), 0)
-        owner, found = signatures(row, prints, sizes, bands)
-        by = np.argsort(owner, kind="stable")
-        offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(sizes)))]).astype(np.int32)
-        listed = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found[by].view(np.int64)))
-        arrays = [part.column("doc_id"), part.column("key"), pa.array(node, mask=sizes == 0), pa.array(sizes), listed]
-        yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "key", "node", "n_shingles", "signatures"])
+        node = np.where(sizes > 0, nodes(row, prints, sizes).view(np.int64) & -2, 0)
+        spared = signatures(row, prints, sizes, bands)[2]
+        arrays = [part.column("doc_id"), part.column("key"), pa.array(node, mask=sizes == 0), pa.array(sizes), pa.array(spared[0]), pa.array(spared[1])]
+        yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "key", "node", "n_shingles", "spared", "spared_next"])
+
+
+def _repeats(found: np.ndarray, member: np.ndarray) -> np.ndarray:
+    """Which of the sorted signatures stand next to an equal one of another set."""
+    same = (found[1:] == found[:-1]) & (member[1:] >> 1 != member[:-1] >> 1)
+    pair = np.zeros(len(found), bool)
+    pair[1:] |= same
+    pair[:-1] |= same
+    # All of a run with two different sets in it are repeated.
+    new = np.concatenate([[True], found[1:] != found[:-1]])[: len(found)]
+    group = np.cumsum(new) - 1
+    return (np.bincount(group, pair) > 0)[group] if len(found) else pair
+
+
+def _sign(batches: Iterable[pa.RecordBatch], threshold: Fraction, length: int, blocks: int) -> Iterator[pa.RecordBatch]:
+    """Signatures with their sets, packed by block.
+
+    Those that a task finds several times are known to be repeated: they are
+    passed on as such, in any block, and only one stands for them in its own.
+    """
+    bands = Bands(1 << 40, threshold)
+
+    def packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        found, member = (np.concatenate(x) for x in zip(*parts))
+        order = np.lexsort((member, found))
+        found, member = found[order], member[order]
+        new = np.ones(len(found), bool)
+        new[1:] = (found[1:] != found[:-1]) | (member[1:] != member[:-1])
+        found, member = found[new], member[new]
+        known = _repeats(found, member)
+        first = np.ones(len(found), bool)
+        first[1:] = found[1:] != found[:-1]
+        rows = []
+        for state, chosen, by in ((0, ~known, found), (1, known & first, found), (2, known, member.view(np.uint64))):
+            block = (mix(by[chosen]) % np.uint64(blocks)).astype(np.int64)
+            order = np.argsort(block, kind="stable")
+            cuts = np.searchsorted(block[order], np.arange(blocks + 1))
+            f, m = found[chosen][order], member[chosen][order]
+            rows += [(k, state, f[a:b].tobytes(), m[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        columns = list(zip(*rows)) or [()] * 4
+        types = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types)], ["block", "state", "found", "member"])
+
+    parts, size = [], 0
+    for part in slices(batches):
+        row, prints, sizes = shingle_sets(part.column("text"), length)
+        node = nodes(row, prints, sizes).view(np.int64) & -2
+        owner, found, _ = signatures(row, prints, sizes, bands)
+        parts.append((found, node[owner >> 1] | (owner & 1)))
+        size += len(found)
+        if size >= HELD:
+            yield packed(parts)
+            parts, size = [], 0
+    if parts:
+        yield packed(parts)
+
+
+def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Signatures that several sets have, one row for each of their sets, from sorted blocks."""
+    given = lambda found, member: pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(member)], ["signature", "member"])
+
+    def joined(parts: list[tuple[np.ndarray, np.ndarray, int]]) -> pa.RecordBatch:
+        found, member = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
+        known = np.repeat([p[2] for p in parts], [len(p[0]) for p in parts]) > 0
+        order = np.lexsort((member, found))
+        found, member, known = found[order], member[order], known[order]
+        group = np.cumsum(np.concatenate([[True], found[1:] != found[:-1]])) - 1
+        shared = _repeats(found, member) | (np.bincount(group, known) > 0)[group]
+        return given(found[shared & ~known], member[shared & ~known])
+
+    parts, last = [], None
+    for batch in batches:
+        for block, state, found, member in zip(*(x.to_pylist() for x in batch.columns)):
+            found, member = np.frombuffer(found, np.uint64), np.frombuffer(member, np.int64)
+            if block != last and parts:
+                yield joined(parts)
+                parts = []
+            last = block
+            if state == 2:
+                yield given(found, member)
+            else:
+                parts.append((found, member, state))
+    if parts:
+        yield joined(parts)
+
+
+def _families(source: DataFrame, copies: DataFrame, threshold: Fraction, length: int) -> DataFrame:
+    """(node, component) of the sets that may be similar to others.
+
+    Two similar sets agree in more segments than the spare ones, so each set may
+    leave out as many of its signatures: the most frequent ones, for which all
+    sets agree on the order. A signature that no other set has costs nothing.
+    """
+    total = copies.agg(F.sum("n_shingles")).first()[0] or 0
+    blocks = 1 + int(total * 0.7) // BLOCK_SIGNATURES
+    packed = source.select("text").mapInArrow(
+        lambda batches: _sign(batches, threshold, length, blocks), "block int, state int, found binary, member binary"
+    )
+    shared = packed.repartition("block").sortWithinPartitions("block").mapInArrow(_shared, "signature long, member long").distinct().checkpoint()
+    costs = shared.groupBy("signature").agg(F.count(F.lit(1)).alias("cost"))
+    own = F.col("member").bitwiseAND(F.lit(-2).cast("long"))
+    listed = shared.join(costs, "signature").groupBy("member").agg(F.sort_array(F.collect_list(F.struct("cost", "signature"))).alias("listed"))
+    listed = listed.withColumn("node", own).join(copies.select("node", "spared", "spared_next"), "node")
+    spared = F.when(F.col("member") == F.col("node"), F.col("spared")).otherwise(F.col("spared_next"))
+    wanted = F.greatest(F.size("listed") - spared, F.lit(0)).cast("int")
+    indexed = listed.select("node", F.explode(F.slice("listed", F.lit(1), wanted)["signature"]).alias("signature")).distinct().checkpoint()
+    hubs = indexed.groupBy("signature").agg(F.min("node").alias("hub"))
+    return connected_components(indexed.join(hubs, "signature").where("node <> hub").select("node", "hub").distinct())
 
 
 def intersections(row: np.ndarray, prints: np.ndarray, count: int) -> np.ndarray:
@@ -243,18 +355,13 @@ def _joined(documents: DataFrame, id_col: str, text_col: str, threshold: Fractio
     source = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     source = source.withColumn("key", F.xxhash64("doc_id", "text"))
     path = fresh_dir(spark, "similar")
-    schema = "doc_id long, key long, node long, n_shingles long, signatures array<long>"
+    schema = "doc_id long, key long, node long, n_shingles long, spared long, spared_next long"
     source.mapInArrow(lambda batches: _describe(batches, threshold, length), schema).write.parquet(path)
     sets = spark.read.parquet(path)
-
-    indexed = sets.select("node", F.explode("signatures").alias("signature"))
-    hubs = indexed.groupBy("signature").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-    hubs = hubs.where("hub <> last").select("signature", "hub").checkpoint()
-    families = connected_components(indexed.join(_sent(hubs), "signature").where("node <> hub").select("node", "hub").distinct())
-
     copies = sets.where("node is not null").groupBy("node").agg(
-        F.min("key").alias("key"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n_shingles")
+        F.min("key").alias("key"), F.count(F.lit(1)).alias("copies"), *[F.first(x).alias(x) for x in ("n_shingles", "spared", "spared_next")]
     )
+    families = _families(source, copies, threshold, length)
     step = F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(float(1 / threshold)) * 1.0001)).cast("int")
     members = copies.join(_sent(families), "node").select(
         F.col("component").alias("family"), "node", "key", "copies", step.alias("step"), (F.col("n_shingles") * 8).alias("bytes")
@@ -267,7 +374,7 @@ def _joined(documents: DataFrame, id_col: str, text_col: str, threshold: Fractio
     joined = connected_components(links.select("node", "hub"))
     counts = links.groupBy("node").agg(F.sum("n_links").alias("others"))
     groups = copies.select("node", "copies").join(counts, "node", "left").join(joined, "node", "left")
-    known = sets.drop("signatures").join(groups, "node", "left")
+    known = sets.join(groups, "node", "left")
     known = known.withColumn("component", F.coalesce("component", "node"))
     links = F.when(F.col("node").isNull(), 0).otherwise(F.col("copies") - 1 + F.coalesce("others", F.lit(0)))
     return known.select("doc_id", "key", "n_shingles", links.alias("n_links"), "component")
@@ -307,12 +414,12 @@ def keep_one_of_each(documents: DataFrame, threshold: Fraction = THRESHOLD, leng
     first = known.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
     gone = known.join(first, "component").where("key <> first.key").select("key").distinct()
     again = known.groupBy("key").count().where("count > 1").select("key")
-    rows = documents.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    match = lambda keys: (_sent(keys), F.col("row_key") == F.col("key"))
-    rows = rows.join(*match(gone), "left_anti")
+    # The columns stay together, so that none can clash with the hash.
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    rows = rows.join(_sent(gone), "key", "left_anti")
     # Rows that occur several times are few; only those are gathered to drop the repeats.
-    repeats = rows.join(*match(again), "left_semi").dropDuplicates(["row_key"])
-    return rows.join(*match(again), "left_anti").union(repeats).select(*documents.columns)
+    repeats = rows.join(_sent(again), "key", "left_semi").dropDuplicates(["key"])
+    return rows.join(_sent(again), "key", "left_anti").select("row.*").union(repeats.select("row.*"))
 
 
 def similar_documents_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,3 +70,28 @@ def test_longer_shingles_and_a_lower_threshold_equal_brute_force(spark, seed):
 
 def test_empty_table(spark):
     assert similar.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_passages_that_many_texts_share_do_not_chain_them(spark):
+    """Texts that are half alike are not compared, however many share the common half."""
+    rng = random.Random(5)
+    common = [f"c{i}" for i in range(60)]
+    rows = [(k, " ".join(common + [f"w{rng.randrange(10**9)}" for _ in range(80)])) for k in range(300)]
+    rows += [(k + 1000, text + " end") for k, text in rows[:5]]
+    source = spark.createDataFrame(rows, "doc_id long, text string")
+    compared = []
+    families = similar._families
+    try:
+        similar._families = lambda *x: compared.append(families(*x).checkpoint()) or compared[0]
+        links = similar.similar_documents(source, threshold=Fraction(4, 5), length=5).agg({"n_links": "sum"}).first()[0]
+    finally:
+        similar._families = families
+    sizes = [r["count"] for r in compared[0].groupBy("component").count().collect()]
+    assert links == 10 and sum(n * (n - 1) // 2 for n in sizes) <= 20
+
+
+def test_columns_may_have_any_name(spark):
+    rows = [(1, "one two three four", 5, 6, 7), (2, "one two three four", 5, 6, 7), (3, "other", 5, 6, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key int, row_key int, node int")
+    kept = similar.keep_one_of_each(docs)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
