@@ -76,8 +76,12 @@ def nodes(row: np.ndarray, prints: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def spare_segments(size: int, needed: int) -> int:
-    """Segments to add to the needed ones so that hardly any set of this size leaves more than those empty."""
-    spare = SPARE
+    """Segments to add to the needed ones so that hardly any set of this size leaves more than those empty.
+
+    At least half as many again are spare: sets that have a passage in common,
+    but little else, then agree in fewer segments than they may leave out.
+    """
+    spare = max(SPARE, needed // 2)
     while True:
         parts = needed + spare
         empty = math.exp(-size / parts)
@@ -194,11 +198,15 @@ def _sign(batches: Iterable[pa.RecordBatch], threshold: Fraction, length: int, b
         first = np.ones(len(found), bool)
         first[1:] = found[1:] != found[:-1]
         rows = []
-        for state, chosen, by in ((0, ~known, found), (1, known & first, found), (2, known, member.view(np.uint64))):
-            block = (mix(by[chosen]) % np.uint64(blocks)).astype(np.int64)
+        # The block and 32 more bits tell signatures apart well enough: a false match only costs a comparison.
+        home = mix(found) % np.uint64(blocks)
+        found = (home << np.uint64(32)) | (found & np.uint64(0xFFFFFFFF))
+        spread = mix(member.view(np.uint64)) % np.uint64(blocks)
+        for state, chosen, block in ((0, ~known, home), (1, known & first, home), (2, known, spread)):
+            f, m, block = found[chosen], member[chosen], block[chosen]
             order = np.argsort(block, kind="stable")
-            cuts = np.searchsorted(block[order], np.arange(blocks + 1))
-            f, m = found[chosen][order], member[chosen][order]
+            f, m = f[order].astype("<u8" if state == 2 else "<u4"), m[order]
+            cuts = np.searchsorted(block[order], np.arange(blocks + 1, dtype=np.uint64))
             rows += [(k, state, f[a:b].tobytes(), m[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
         columns = list(zip(*rows)) or [()] * 4
         types = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
@@ -234,7 +242,7 @@ def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts, last = [], None
     for batch in batches:
         for block, state, found, member in zip(*(x.to_pylist() for x in batch.columns)):
-            found, member = np.frombuffer(found, np.uint64), np.frombuffer(member, np.int64)
+            found, member = np.frombuffer(found, "<u8" if state == 2 else "<u4").astype(np.uint64), np.frombuffer(member, np.int64)
             if block != last and parts:
                 yield joined(parts)
                 parts = []
@@ -242,7 +250,7 @@ def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if state == 2:
                 yield given(found, member)
             else:
-                parts.append((found, member, state))
+                parts.append((found | np.uint64(block << 32), member, state))
     if parts:
         yield joined(parts)
 
@@ -366,7 +374,9 @@ def _joined(documents: DataFrame, id_col: str, text_col: str, threshold: Fractio
     members = copies.join(_sent(families), "node").select(
         F.col("component").alias("family"), "node", "key", "copies", step.alias("step"), (F.col("n_shingles") * 8).alias("bytes")
     ).checkpoint()
-    groups = _blocks(members).join(source.select("key", "text"), "key")
+    # Only the texts to be compared are sent.
+    texts = source.join(_sent(members.select("key")), "key", "left_semi").select("key", "text")
+    groups = _blocks(members).join(texts, "key")
     links = groups.groupBy("family", "pair").applyInArrow(
         lambda table: _compare(table, threshold, length), "node long, hub long, n_links long"
     ).checkpoint()

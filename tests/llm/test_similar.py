@@ -87,7 +87,8 @@ def test_passages_that_many_texts_share_do_not_chain_them(spark):
     finally:
         similar._families = families
     sizes = [r["count"] for r in compared[0].groupBy("component").count().collect()]
-    assert links == 10 and sum(n * (n - 1) // 2 for n in sizes) <= 20
+    # Fewer than one in a hundred of all pairs.
+    assert links == 10 and sum(n * (n - 1) // 2 for n in sizes) < len(rows) ** 2 // 200
 
 
 def test_columns_may_have_any_name(spark):
