@@ -55,6 +55,8 @@ class MonitorConfig:
     zone_hours: fixed offset of the board's clock from UTC, for report stamps.
     title_width: code points of a title kept in the digest before '...'.
     brand_lexicon: name of the brand lexicon in the lexicons table.
+    strict: stop the job at a bad count or a missing link instead of noting it.
+    digest_header: HTML at the top of a digest, in place of the stamp line.
     """
 
     origin: str = "https://forum.example"
@@ -64,6 +66,8 @@ class MonitorConfig:
     title_width: int = 50
     brand_lexicon: str = BRAND_DAILY
     sentiment_lexicon: str = SENTIMENT
+    strict: bool = False
+    digest_header: str | None = None
 
 
 DAILY = MonitorConfig()

@@ -81,8 +81,9 @@ def run_digests(
 ) -> DataFrame:
     """One digest per run: dated subject, stamp line and sections in display order, or the notice.
 
-    A `header` (HTML) takes the place of the stamp line.
+    A `header` (HTML), given here or by the settings, takes the place of the stamp line.
     """
+    header = config.digest_header if header is None else header
     ordered = F.array_sort(F.collect_list(F.struct("display_rank", "brand", "html")))
     bodies = sections.groupBy("run_id").agg(
         F.array_join(F.transform(ordered, lambda s: s.getField("html")), "").alias("_sections")

@@ -115,6 +115,8 @@ def clean_extracted(rows: DataFrame, config: MonitorConfig = MonitorConfig(), ke
     """The validation rules for rows extracted from pages that are already one fetch per page."""
     in_window = rows.where(F.col("page_no").between(config.first_page, config.last_page))
     typed = type_rows(require_fields(in_window), config, keep)
+    if config.strict:
+        typed = fail_on_errors(typed)
     return typed.select(*CLEAN_COLUMNS, *keep)
 
 

@@ -69,7 +69,7 @@ class Landing:
         return self.of_runs(self.tables.crawl_runs)
 
     def clean(self, keep: tuple[str, ...] = ()) -> DataFrame:
-        return clean_posts(self.rows(), self.config, keep)
+        return clean_posts(self.rows(), self.config, keep, self.config.strict)
 
     def checkpointed(self, df: DataFrame) -> DataFrame:
         """Write ``df`` once to the shared checkpoint folder and cut its lineage."""

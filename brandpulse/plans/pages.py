@@ -36,8 +36,13 @@ def page_records(pages: DataFrame, config: MonitorConfig = DAILY) -> DataFrame:
 class PageLanding(Landing):
     """A landing folder whose boards land raw HTML pages instead of parsed rows."""
 
+    def __init__(self, *args, listing_pages: DataFrame | None = None, **options):
+        super().__init__(*args, **options)
+        self.listing_pages = listing_pages
+
     def clean(self, keep: tuple[str, ...] = ()) -> DataFrame:
-        records = page_records(self.of_runs(self.tables.listing_pages), self.config)
+        landed = self.tables.listing_pages if self.listing_pages is None else self.listing_pages
+        records = page_records(self.of_runs(landed), self.config)
         return clean_extracted(records, self.config, keep)
 
 
@@ -126,9 +131,9 @@ def extract_list_links_query(spark: SparkSession, folder: str) -> DataFrame:
 PAGE_FETCH_HEALTH_SQL = """
 WITH fetches AS (
   SELECT run_id, url, fetched_at, http_status, body,
-    CASE WHEN regexp_matches('&' || coalesce(regexp_extract(url, '\\?([^#]*)', 1), ''), '&page=')
-          AND regexp_full_match(regexp_extract('&' || coalesce(regexp_extract(url, '\\?([^#]*)', 1), ''), '&page=([^&]*)', 1), '[0-9]{1,9}')
-         THEN CAST(regexp_extract('&' || coalesce(regexp_extract(url, '\\?([^#]*)', 1), ''), '&page=([^&]*)', 1) AS INTEGER) END AS page_no
+    CASE WHEN regexp_matches('&' || coalesce(regexp_extract(url, '^[^?#]*\\?([^#]*)', 1), ''), '&page=')
+          AND regexp_full_match(regexp_extract('&' || coalesce(regexp_extract(url, '^[^?#]*\\?([^#]*)', 1), ''), '&page=([^&]*)', 1), '[0-9]{1,9}')
+         THEN CAST(regexp_extract('&' || coalesce(regexp_extract(url, '^[^?#]*\\?([^#]*)', 1), ''), '&page=([^&]*)', 1) AS INTEGER) END AS page_no
   FROM listing_pages
 ), chosen AS (
   SELECT run_id, page_no, arg_max(http_status, (fetched_at, url)) AS http_status,

@@ -77,9 +77,9 @@ def work_root(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the work root for one run of one job."""
-    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+def fresh_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """A new, unused folder for one run of one job, under the work root or the given folder."""
+    return f"{(root or work_root(spark)).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

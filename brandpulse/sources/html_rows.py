@@ -82,34 +82,18 @@ def page_list_links(html: str | None) -> list[tuple[str, str]]:
     return out
 
 
-def _arrow_type(spark_type: str) -> pa.DataType:
-    return {
-        "bigint": pa.int64(),
-        "int": pa.int32(),
-        "string": pa.string(),
-        "timestamp_ntz": pa.timestamp("us"),
-    }[spark_type]
-
-
-def _listing_batches(batches: Iterator[pa.RecordBatch], keys: tuple[tuple[str, str], ...]) -> Iterator[pa.RecordBatch]:
-    key_names = [k for k, _ in keys]
-    names = key_names + ["row_pos", *ROW_FIELDS]
+def _listing_batches(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        key_values = [batch.column(k).to_pylist() for k in key_names]
-        htmls = batch.column("html").to_pylist()
-        cols: list[list] = [[] for _ in names]
-        nkeys = len(key_names)
-        for i, html in enumerate(htmls):
-            for pos, fields in enumerate(page_rows(html)):
-                for k in range(nkeys):
-                    cols[k].append(key_values[k][i])
-                cols[nkeys].append(pos)
-                for j, value in enumerate(fields):
-                    cols[nkeys + 1 + j].append(value)
-        arrays = [pa.array(cols[k], _arrow_type(t)) for k, (_, t) in enumerate(keys)]
-        arrays.append(pa.array(cols[nkeys], pa.int32()))
-        arrays.extend(pa.array(c, pa.string()) for c in cols[nkeys + 1:])
-        yield pa.RecordBatch.from_arrays(arrays, names=names)
+        page, position, fields = [], [], []
+        for i, html in enumerate(batch.column("html").to_pylist()):
+            rows = page_rows(html)
+            page += [i] * len(rows)
+            position += range(len(rows))
+            fields += rows
+        columns = list(zip(*fields)) or [()] * len(ROW_FIELDS)
+        arrays = [batch.column(k).take(pa.array(page, pa.int64())) for k in keys]
+        arrays += [pa.array(position, pa.int32()), *(pa.array(c, pa.string()) for c in columns)]
+        yield pa.RecordBatch.from_arrays(arrays, names=[*keys, "row_pos", *ROW_FIELDS])
 
 
 def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,11 +130,10 @@ def extract_rows(pages: DataFrame, keys: tuple[str, ...] = ("run_id", "page_no")
     ship_package(pages.sparkSession)
     narrow = spread(pages.select(*keys, "html"))
     types = dict((f.name, f.dataType.simpleString()) for f in narrow.schema.fields)
-    key_types = tuple((k, types[k]) for k in keys)
-    schema = ", ".join(f"{k} {t}" for k, t in key_types) + ", row_pos int, " + ", ".join(
+    schema = ", ".join(f"{k} {types[k]}" for k in keys) + ", row_pos int, " + ", ".join(
         f"{f} string" for f in ROW_FIELDS
     )
-    return narrow.mapInArrow(partial(_listing_batches, keys=key_types), schema)
+    return narrow.mapInArrow(partial(_listing_batches, keys=keys), schema)
 
 
 def extract_list_links(pages: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ REPLACED_LIMIT = 500_000
 def url_page_no(url: Column | str) -> Column:
     """The first ``page`` query parameter of a URL as a decimal integer, else NULL."""
     col = F.col(url) if isinstance(url, str) else url
-    query = F.regexp_extract(col, r"\?([^#]*)", 1)
+    query = F.regexp_extract(col, r"^[^?#]*\?([^#]*)", 1)
     raw = F.regexp_extract(F.concat(F.lit("&"), query), r"&page=([^&]*)", 1)
     has_param = F.concat(F.lit("&"), query).rlike(r"&page=")
     # Numbers beyond the integer range are no page of any listing and give NULL too.
