@@ -3,9 +3,11 @@
 Paragraphs pass points for their length and commas to their ancestors. A
 container's points are discounted by the share of its text that lies in
 links. The best container is kept, with the whole article around it and those
-of its siblings that hold text of their own. Menus, headers, footers, sidebars, notices, adverts, forms
-and reader comments are left out by element or by the words in their class
-and id.
+of its siblings that hold text of their own. Menus, headers, footers, sidebars,
+notices, adverts, forms and reader comments are left out by element or by their
+class and id. A class of several words, such as `header-fixed`, may describe the
+page around an article as well; such an element stays if it holds most of the
+page or is plain text within an article.
 """
 
 from __future__ import annotations
@@ -54,6 +56,14 @@ FURNITURE = {
     "replies", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
     "subscribe", "widget",
 }
+# Those that mark it inside a class of several words too, whatever the element holds; the others may only describe it.
+TELLING = {
+    "ad", "ads", "advert", "advertisement", "adverts", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
+    "cookie", "cookies", "disqus", "navbar", "newsletter", "pagination", "replies", "respond", "sidebar", "signup",
+    "sponsor", "sponsored", "subscribe",
+}
+# First words of a class that tells what an element has, not what it is.
+STATES = {"has", "have", "is", "no", "not", "show", "hide", "with", "without"}
 # Open elements that an opening tag closes first, and the elements that shield them.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -82,6 +92,8 @@ class Node:
     name: str
     parent: Node | None
     dropped: bool
+    mark: str = ""
+    titled: bool = False
     points: float = 0.0
     letters: int = 0
     linked: int = 0
@@ -93,12 +105,16 @@ class Node:
         return self.points * (1 - self.linked / self.letters) if self.letters else 0.0
 
 
-def is_furniture(attributes: str) -> bool:
-    for found in HINTS.findall(attributes):
-        words = re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", "".join(found)).lower())
-        if not FURNITURE.isdisjoint(words):
-            return True
-    return False
+def furniture(attributes: str) -> str:
+    """How an element's class, id or role mark it: "sure", "telling" or "maybe" page furniture, or not at all."""
+    marks = set()
+    for name in " ".join("".join(found) for found in HINTS.findall(attributes)).split():
+        words = re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())
+        if words[0] in FURNITURE and len(words) == 1:
+            return "sure"
+        if words[0] not in STATES and not FURNITURE.isdisjoint(words):
+            marks.add("maybe" if TELLING.isdisjoint(words) else "telling")
+    return max(marks, default="")
 
 
 class Page:
@@ -130,9 +146,33 @@ class Page:
                     at = end.end() if end else len(html)
         self.text(html[at:])
         self.end_block()
+        self.add_up()
+        if any(node.mark for node in self.nodes):
+            self.drop_furniture()
+
+    def add_up(self) -> None:
         for node in reversed(self.nodes[1:]):
-            node.parent.letters += node.letters
-            node.parent.linked += node.linked
+            if not node.dropped:
+                node.parent.letters += node.letters
+                node.parent.linked += node.linked
+                node.parent.titled |= node.titled
+
+    def drop_furniture(self) -> None:
+        """Drop the marked elements, but for those that hold the page itself or plain text of an article."""
+        total, own = self.root.letters, [(node.letters, node.linked) for node in self.nodes]
+        for node in self.nodes[1:]:
+            most = node.letters * 2 > total and node.titled
+            if node.mark == "maybe" and not most:
+                plain = node.letters >= PARAGRAPH_LETTERS and node.linked <= LINKED_SHARE * node.letters
+                most = node.letters * 5 > total * 4 or (plain and inside_article(node))
+            node.dropped = node.dropped or node.parent.dropped or (bool(node.mark) and not most)
+        # What is dropped counts for none of the elements around it.
+        for node, (letters, linked) in zip(reversed(self.nodes), reversed(own)):
+            if node.dropped and not node.parent.dropped:
+                above = node.parent
+                while above:
+                    above.letters, above.linked = above.letters - letters, above.linked - linked
+                    above = above.parent
 
     def text(self, raw: str) -> None:
         if raw and not self.node.dropped:
@@ -157,7 +197,7 @@ class Page:
                 for share in SHARES:
                     if holder:
                         holder.points += points * share
-                        holder = holder.parent
+                        holder = None if holder.mark else holder.parent
             self.pieces, self.link_pieces = [], []
 
     def open(self, name: str, attributes: str) -> None:
@@ -179,9 +219,9 @@ class Page:
             if above.name in ended:
                 self.leave(above)
             above = above.parent
-        out = self.node.dropped or name in LEFT_OUT
-        out = out or (name not in ("html", "body", "main", "article") and is_furniture(attributes))
-        node = Node(name, self.node, out)
+        mark = "" if name in ("html", "body", "main", "article") else furniture(attributes)
+        out = self.node.dropped or name in LEFT_OUT or mark == "sure"
+        node = Node(name, self.node, out, mark, name in ("h1", "main"))
         self.node.children.append(node)
         self.nodes.append(node)
         if name not in RAW:
@@ -208,13 +248,21 @@ class Page:
             self.node = self.node.parent
 
 
-def belongs(node: Node, enough: float) -> bool:
+def inside_article(node: Node | None) -> bool:
+    while node and node.name != "article":
+        node = node.parent
+    return node is not None
+
+
+def belongs(node: Node, best: Node, enough: float) -> bool:
     """Whether an element beside the best container is part of the main text."""
     if node.name in HEADINGS:
         return not node.linked
+    plain = node.linked <= LINKED_SHARE * node.letters
     if node.name in PARAGRAPHS:
-        return node.letters >= PARAGRAPH_LETTERS and node.linked <= LINKED_SHARE * node.letters
-    return node.score >= enough
+        # A short line next to the article may be anything, but not within an element around both.
+        return plain and (node.letters >= PARAGRAPH_LETTERS or node.parent.name not in ("", "html", "body"))
+    return node.score >= enough or (node.name == best.name == "section" and plain)
 
 
 def main_text(html: str | None) -> str:
@@ -236,7 +284,7 @@ def main_text(html: str | None) -> str:
         above = above.parent
     kept = [best]
     if best.parent:
-        kept += [x for x in best.parent.children if x is not best and not x.dropped and belongs(x, enough)]
+        kept += [x for x in best.parent.children if x is not best and not x.dropped and belongs(x, best, enough)]
     found = []
     while kept:
         node = kept.pop()

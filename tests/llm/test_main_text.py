@@ -36,6 +36,13 @@ def page(body):
             page(f"<div><h3>Part</h3><p>{LONG}</p><div>{f'<p>{LONG}</p>' * 10}</div><p><a href=x>{LONG}</a></p></div>"),
             "\n".join(["Part", *[LONG] * 11]),
         ),
+        (page(f"<div class='site-content has-sidebar'><h1>Head</h1><p>{LONG}</p></div><div class=sidebar>{LONG}</div>"), f"Head\n{LONG}"),
+        (page(f"<div class='page header-fixed'><nav>Menu</nav><article><p>{LONG}</p></article></div>"), LONG),
+        (page(f"<article><p>{LONG}</p><div class=related-work><p>{LONG}</p></div><div class=related-posts><a href=x>{LONG}</a></div></article>"), f"{LONG}\n{LONG}"),
+        (page(f"<section>{f'<p>{LONG}</p>' * 10}</section><section><p>Short</p></section>"), "\n".join([*[LONG] * 10, "Short"])),
+        (page(f"<div><p>Intro</p><div>{f'<p>{LONG}</p>' * 10}</div><p>Bye</p></div>"), "\n".join(["Intro", *[LONG] * 10, "Bye"])),
+        (page(f"<article><h1>Head</h1><p>{LONG}</p></article><div class=comment-list>{f'<p>{LONG}</p>' * 9}</div>"), f"Head\n{LONG}"),
+        (page(f"<div class=site-notice>{LONG}</div><article><p>{LONG}</p></article>"), LONG),
         ("<p>never closed <b>bold", "never closed bold"),
         ("a < b", "a < b"),
     ],
