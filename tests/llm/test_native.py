@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from brandpulse.llm import secrets, sharding, urls
 
@@ -25,6 +26,23 @@ def test_shards_hold_every_row_once_in_equal_numbers(spark, small, tmp_path):
     assert {r.shard for r in sharding.shuffle_into_shards(frame.limit(3)).collect()} <= set(range(16))
 
 
+def test_order_depends_only_on_seed_and_rows(spark, small, monkeypatch):
+    """Also with rows that are equal, and with columns named like internal ones."""
+    monkeypatch.setattr(sharding, "MANY_COPIES", 20)
+    documents = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text", F.lit(1).alias("order"), F.lit(2).alias("place"))
+    same = spark.range(500).select(F.lit(-1).cast("long").alias("doc_id"), F.lit("same").alias("text"), F.lit(3).alias("order"), F.lit(4).alias("place"))
+    frame, found = documents.union(same), []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for partitions in (3, 8):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        rows = sharding.shuffle_into_shards(frame.repartition(partitions), shards=5, bucket_bytes=20_000).collect()
+        found.append(sorted((r.shard, r.slot, r.doc_id, r.order, r.place) for r in rows))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] and len(found[0]) == 700
+    equal = Counter(shard for shard, _, doc_id, *_ in found[0] if doc_id == -1)
+    assert min(equal[k] for k in range(5)) > 50
+
+
 @pytest.mark.parametrize(
     "url, host, path, rule",
     [
