@@ -25,12 +25,8 @@ def ordered_state(ids: DataFrame) -> DataFrame:
 
 
 def write_state(positioned: DataFrame, path: str) -> None:
-    """Write ids one per line in ``pos`` order as ordered part files under ``path``."""
-    (
-        positioned.repartitionByRange("pos")
-        .sortWithinPartitions("pos")
-        .select("post_id")
-        .write.mode("overwrite")
-        .option("lineSep", "\n")
-        .text(path)
-    )
+    """Write the ids that ``ordered_state`` put in order one per line, as ordered part files under ``path``.
+
+    They lie in sorted ranges already, so each range becomes one part and nothing is moved again.
+    """
+    positioned.select("post_id").write.mode("overwrite").option("lineSep", "\n").text(path)

@@ -76,3 +76,13 @@ def test_read_seen_file(spark, tmp_path):
     got = sorted(r["post_id"] for r in read_seen_file(spark, str(path)).collect())
     assert got == ["10", "공지"]
     assert read_seen_file(spark, str(tmp_path / "missing.txt")).count() == 0
+
+
+def test_state_is_written_from_its_sorted_ranges(spark, tmp_path):
+    """Read in name order the parts form the sorted file, and no second range shuffle is planned."""
+    ids = spark.range(5000).selectExpr("cast(id * 7919 % 5003 as string) as post_id").repartition(6)
+    state = ordered_state(ids)
+    write_state(state, str(tmp_path / "state"))
+    lines = [line for part in sorted((tmp_path / "state").glob("part-*")) for line in part.read_text().splitlines()]
+    assert lines == [r.post_id for r in state.orderBy("pos").collect()] == sorted(lines, key=int)
+    assert "rangepartitioning" not in state._jdf.queryExecution().executedPlan().toString()
