@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandpulse.operators.joins import small_side
+from brandpulse.session import work_root
 
 # A long run of key-like characters; an equals sign belongs to it only as padding at the end.
 CANDIDATE = "[A-Za-z0-9+/_-]{16,}(?:==?(?![A-Za-z0-9+/_=\"'`-]))?"
 CREDENTIAL = "(?i)(token|secret|passw|pwd|credential|auth|bearer|(api|access|private|secret|signing|encryption)[ _-]?key)"
 HARMLESS = "(?i)(sha|md5|hash|commit|checksum|digest|uuid|isbn|order|card|phone|version|example|sample|dummy)"
+# A sentence that continues behind a value.
+GOES_ON = "^[ \\t]+[A-Za-z]"
 ASSIGNED = "[:=]\\s*[\"'`]?$"
 # A value of any length and signs after a credential's name and `:` or `=`. The first two conditions are quick to fail.
 NAMED_VALUE = (
@@ -39,6 +42,7 @@ DICTIONARY = (
 )
 FEATURES = [
     "length", "changes", "digits", "capitals", "covered", "in_path", "credential_near", "harmless_near", "assigned", "quoted",
+    "goes_on",
 ]
 MASK = "[SECRET]"
 # Shorter secrets are masked only where they stand alone, not inside other words.
@@ -89,18 +93,22 @@ def with_features(findings: DataFrame) -> DataFrame:
             "harmless_near": flag(near.rlike(HARMLESS)),
             "assigned": flag(F.col("before").rlike(ASSIGNED)),
             "quoted": flag(F.col("before").rlike("[\"'`]$")),
+            "goes_on": flag(F.col("after").rlike(GOES_ON)),
         }
     )
 
 
 def label_clear_cases(findings: DataFrame) -> Column:
-    """1 for a mixed value assigned to a credential, 0 for plain words, numbers and paths, else null.
+    """1 for a value assigned to a credential, 0 for other plain words, numbers and paths, else null.
+
+    A plain word counts as the whole value only if no sentence goes on behind it.
 
     These are the labelled findings to start from when no reviewed ones exist.
     """
     mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
     named = F.col("before").rlike(CREDENTIAL + "[\\w\"']*\\s*" + ASSIGNED)
-    return F.when(mixed & named, 1).when(~mixed, 0).when(F.col("value").rlike("/[a-z]+/") & ~named, 0)
+    whole = mixed | ~F.coalesce(F.col("after"), F.lit("")).rlike(GOES_ON)
+    return F.when(named & whole, 1).when(~mixed, 0).when(F.col("value").rlike("/[a-z]+/") & ~named, 0)
 
 
 def judge_findings(findings: DataFrame, labelled: DataFrame, max_rows: int = 20_000) -> DataFrame:
@@ -137,7 +145,9 @@ def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None) -> Dat
     findings themselves are the labelled ones.
     """
     source = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    findings = find_candidates(source)
+    work_root(documents.sparkSession)
+    # Texts are scanned once; the forest learns and judges from what was found.
+    findings = find_candidates(source).checkpoint()
     if labelled is None:
         labelled = findings.withColumn("label", label_clear_cases(findings))
     return judge_findings(findings, labelled)
@@ -151,13 +161,16 @@ def mask_secrets(documents: DataFrame, labelled: DataFrame | None = None) -> Dat
     longest = F.array_sort("secrets", lambda a, b: F.length(b) - F.length(a))
     exact = lambda x: F.concat(F.lit("\\Q"), F.replace(x, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
     alone = lambda x: F.concat(F.lit("(?<![A-Za-z0-9])"), exact(x), F.lit("(?![A-Za-z0-9])"))
+    text = F.col("row.text")
     masked = F.aggregate(
-        longest, F.col("text"),
+        longest, text,
         lambda text, x: F.when(F.length(x) >= LONG_SECRET, F.replace(text, x, F.lit(MASK))).otherwise(F.regexp_replace(text, alone(x), F.lit(MASK))),
     )
-    joined = documents.join(small_side(found, 500_000), F.xxhash64("doc_id", "text") == F.col("secret_key"), "left")
-    text = F.when(F.col("secrets").isNull(), F.col("text")).otherwise(masked)
-    return joined.withColumn("text", text).select(*documents.columns)
+    # The columns stay together, so that none can clash with those of the findings.
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("secret_key"))
+    joined = rows.join(small_side(found, 500_000), "secret_key", "left")
+    clean = F.when(F.col("secrets").isNull(), text).otherwise(masked)
+    return joined.select(*[clean.alias(x) if x == "text" else F.col("row").getField(x).alias(x) for x in documents.columns])
 
 
 def secrets_query(spark: SparkSession, folder: str) -> DataFrame:

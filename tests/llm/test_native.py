@@ -114,3 +114,16 @@ def test_short_and_named_secrets_are_masked(spark):
     want = 'password = "[SECRET]" x API_KEY=[SECRET] and /usr/share/lib{}/x, internationalization'
     assert [masked[i] for i in range(60)] == [want.format(i) for i in range(60)]
     assert masked[60] == "db_password: [SECRET], a1\\E$c2 stays" and KEY not in masked[61]
+
+
+def test_plain_word_passwords_are_masked_and_columns_may_have_any_name(spark):
+    """Passwords made up for the test."""
+    plain = ["password: hunter", "secret = correcthorsebattery\nmore text", 'token = "a1b2c3d4e5f6a7b8c9d0"']
+    texts = plain + [f"The secret: never give up, they said {i}" for i in range(3)] + [f"see internationalization{'x' * i} there" for i in range(5)]
+    rows = [(i, t, "a", "b", "c") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, secrets string, secret_key string, key string")
+    masked = secrets.mask_secrets(docs)
+    found = {r.doc_id: r for r in masked.collect()}
+    assert masked.columns == docs.columns and found[0][2:] == ("a", "b", "c")
+    assert [found[i].text for i in range(3)] == ["password: [SECRET]", "secret = [SECRET]\nmore text", 'token = "[SECRET]"']
+    assert [found[i].text for i in range(3, len(texts))] == texts[3:]
