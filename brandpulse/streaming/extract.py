@@ -30,9 +30,7 @@ class PageExtractor:
         self.config = config
 
     def pages(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        entries = self.store.read("pages", PAGES_SCHEMA, before)
-        if keys is not None:
-            entries = entries.join(keys, ["run_id", "page_no"], "left_semi")
+        entries = self.store.read("pages", PAGES_SCHEMA, before, keys)
         best = entries.groupBy("run_id", "page_no").agg(
             F.max_by(F.struct("fetched_at", "url", "landed_at", "batch_id"), F.struct("fetched_at", "url")).alias("_p")
         )

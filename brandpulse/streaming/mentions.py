@@ -77,25 +77,17 @@ class MentionStream:
         self._cached = []
 
     # -- state -------------------------------------------------------------
-    # Each read can be narrowed to the keys a batch touches; the semi join
-    # keeps the history on the streamed side (the batch keys are what gets
-    # broadcast while they are few), so a batch costs what the batch holds.
+    # Each read can be narrowed to the keys a batch touches: older state is read
+    # only in the slices that can hold them, and the semi join keeps it on the
+    # streamed side (the batch keys are what gets broadcast while they are few).
     def firsts(self, before: int, posts: DataFrame | None = None) -> DataFrame:
-        entries = self.store.read("firsts", FIRSTS_SCHEMA, before)
-        if posts is not None:
-            entries = entries.join(posts, "post_id", "left_semi")
-        return latest(entries, ["post_id"])
+        return latest(self.store.read("firsts", FIRSTS_SCHEMA, before, posts), ["post_id"])
 
     def emitted(self, before: int | None = None, posts: DataFrame | None = None) -> DataFrame:
-        entries = self.store.read("emitted", EMITTED_SCHEMA, before)
-        if posts is not None:
-            entries = entries.join(posts, "post_id", "left_semi")
-        return latest(entries, ROW_KEY)
+        return latest(self.store.read("emitted", EMITTED_SCHEMA, before, posts), ROW_KEY)
 
     def pages(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        entries = self.store.read("pages", PAGES_SCHEMA, before)
-        if keys is not None:
-            entries = entries.join(keys, ["run_id", "page_no"], "left_semi")
+        entries = self.store.read("pages", PAGES_SCHEMA, before, keys)
         best = entries.groupBy("run_id", "page_no").agg(
             F.max_by(F.struct("fetched_at", "url", "landed_at", "batch_id"), F.struct("fetched_at", "url")).alias("_p")
         )
@@ -140,20 +132,19 @@ class MentionStream:
 
     def stale_mentions(self, replaced: DataFrame, batch_id: int) -> DataFrame:
         """Mention rows of the fetches that counted for the replaced pages before this batch."""
-        prior_mentions = self.store.read("mentions", MENTION_SCHEMA, batch_id)
+        prior_mentions = self.store.read("mentions", MENTION_SCHEMA, batch_id, replaced)
         replaced_now = self.pages(batch_id, replaced).select("run_id", "page_no", "batch_id")
         return prior_mentions.join(replaced_now, ["run_id", "page_no", "batch_id"], "left_semi")
 
     def replace(self, mentions: DataFrame, replaced: DataFrame, stale: DataFrame, batch_id: int) -> None:
         """Batches that replace pages holding mentions: re-decide every post the old or new rows name."""
         mentions = mentions.persist()
-        prior_mentions = self.store.read("mentions", MENTION_SCHEMA, batch_id)
         # Blank ids are always reported: only their stale rows need retracting.
         touched = (
             stale.select("post_id").unionByName(mentions.select("post_id")).where(F.col("post_id") != "").distinct().persist()
         )
         # Every earlier row of the touched posts that still counts, and the new rows.
-        candidates = prior_mentions.join(touched, "post_id", "left_semi")
+        candidates = self.store.read("mentions", MENTION_SCHEMA, batch_id, touched)
         current = self.pages(batch_id, candidates.select("run_id", "page_no").distinct())
         live = candidates.join(current.select("run_id", "page_no", "batch_id"), ["run_id", "page_no", "batch_id"], "left_semi")
         kept = live.drop("batch_id").join(replaced, ["run_id", "page_no"], "left_anti")
@@ -197,7 +188,7 @@ class RowMentionStream:
         # One landing can arrive in several files: its later rows count too, copies of reported rows do not.
         fresh = earliest_landing(rows, config).join(taken, page, "left")
         fresh = fresh.where(F.col("_taken_at").isNull() | (F.col("landed_at") == F.col("_taken_at"))).drop("_taken_at")
-        reported = engine.store.read("emitted", EMITTED_SCHEMA, batch_id).join(taken, page, "left_semi")
+        reported = engine.store.read("emitted", EMITTED_SCHEMA, batch_id, taken.select(*page))
         fresh = fresh.join(reported.select(*ROW_KEY), ROW_KEY, "left_anti").persist()
         pages = fresh.groupBy("run_id", "page_no").agg(F.min("landed_at").alias("landed_at")).select(
             "run_id", "page_no", F.lit(None).cast("string").alias("url"),

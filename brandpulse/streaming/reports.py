@@ -32,14 +32,13 @@ class BrandTotals:
         store = engine.store
         new = engine.batch_emitted(batch_id)
         pairs = new.where(F.col("post_id") != "").select("brand", "post_id").distinct()
-        # Earlier pairs are narrowed to this batch's pairs before they are compared.
-        known = store.read("brand_posts", PAIRS_SCHEMA, batch_id).join(pairs, ["brand", "post_id"], "left_semi")
+        known = store.read("brand_posts", PAIRS_SCHEMA, batch_id, pairs)
         new_pairs = pairs.join(known.select("brand", "post_id"), ["brand", "post_id"], "left_anti").persist()
         delta = new.groupBy("brand").agg(
             F.count(F.lit(1)).alias("d_mentions"), F.max("landed_at").alias("d_last")
         ).join(new_pairs.groupBy("brand").agg(F.count(F.lit(1)).alias("d_posts")), "brand", "left")
         brands = new.select("brand").distinct()
-        prior = latest(store.read("brand_totals", TOTALS_SCHEMA, batch_id).join(brands, "brand", "left_semi"), ["brand"])
+        prior = latest(store.read("brand_totals", TOTALS_SCHEMA, batch_id, brands), ["brand"])
         zero = F.lit(0).cast("bigint")
         merged = delta.join(prior, "brand", "left").select(
             "brand",
@@ -63,8 +62,8 @@ class RunDigests:
     def __call__(self, engine: MentionStream, landed: DataFrame, batch_id: int) -> None:
         touched = landed.select("run_id").distinct()
         runs = self.runs.join(touched, "run_id", "left_semi")
-        prior = engine.store.read("emitted", "run_id bigint, page_no int, row_pos int, " + _MENTION_FIELDS, batch_id)
-        mentions = latest(prior.join(touched, "run_id", "left_semi"), ["run_id", "page_no", "row_pos"])
+        prior = engine.store.read("emitted", "run_id bigint, page_no int, row_pos int, " + _MENTION_FIELDS, batch_id, touched)
+        mentions = latest(prior, ["run_id", "page_no", "row_pos"])
         current = mentions.unionByName(engine.batch_emitted(batch_id).join(touched, "run_id", "left_semi").select(*mentions.columns))
         sections = brand_sections(digest_rows(current, self.config), self.display_order)
         engine.store.write("run_digests", run_digests(runs, sections, self.config), batch_id)
