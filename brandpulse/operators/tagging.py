@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brandpulse.operators.lexicon import Lexicon, load_lexicon, tag_expr, tag_label
+from brandpulse.operators.lexicon import Lexicon, load_lexicon, tag_label
+from brandpulse.operators.term_index import tag_with_terms
 
 MENTION_COLUMNS = (
     "brand",
@@ -52,9 +53,6 @@ def to_mentions(posts: DataFrame, lexicons: Lexicons, keep: tuple[str, ...] = ()
     return labelled.select(*MENTION_COLUMNS, *keep)
 
 
-def tag_catalog(posts: DataFrame, catalog: Lexicon, column: str = "title") -> DataFrame:
-    """Add product and product_priority of the first matching catalog entry."""
-    tag = tag_expr(posts.sparkSession, F.col(column), catalog)
-    return posts.withColumn("_tag", tag).select(
-        "*", F.col("_tag.label").alias("product"), F.col("_tag.priority").alias("product_priority")
-    ).drop("_tag")
+def tag_catalog(posts: DataFrame, catalog: DataFrame, column: str = "title") -> DataFrame:
+    """Add product and product_priority of the first matching catalog row (priority, label, terms), of any number."""
+    return tag_with_terms(posts, catalog, column, "product", "product_priority")

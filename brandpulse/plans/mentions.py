@@ -153,10 +153,9 @@ def tag_catalog_query(spark: SparkSession, folder: str) -> DataFrame:
     """The first matching product line of the catalog lexicon for every validated title."""
     landing = Landing(spark, folder)
     from brandpulse.config import CATALOG
-    from brandpulse.operators.lexicon import load_lexicon
     from brandpulse.operators.tagging import tag_catalog
 
-    catalog = load_lexicon(landing.tables.lexicons, CATALOG)
+    catalog = landing.tables.lexicons.where(F.col("lexicon") == CATALOG)
     tagged = tag_catalog(landing.clean(), catalog)
     return tagged.select("run_id", "page_no", "row_pos", "product", "product_priority")
 
