@@ -32,6 +32,7 @@ from brandpulse.config import DAILY, MonitorConfig
 from brandpulse.operators.dedupe import drop_saved, earliest_runs, keep_unpreceded
 from brandpulse.operators.tagging import MENTION_COLUMNS, Lexicons, to_mentions
 from brandpulse.operators.validate import clean_extracted, earliest_landing, require_fields, type_rows
+from brandpulse.session import work_root
 from brandpulse.sources.html_rows import extract_rows
 from brandpulse.sources.pages import decode_utf8, url_page_no
 from brandpulse.sources.tables import LISTING_PAGES_SCHEMA, LISTING_ROWS_SCHEMA
@@ -144,11 +145,13 @@ class MentionStream:
             stale.select("post_id").unionByName(mentions.select("post_id")).where(F.col("post_id") != "").distinct().persist()
         )
         # Every earlier row of the touched posts that still counts, and the new rows.
-        candidates = self.store.read("mentions", MENTION_SCHEMA, batch_id, touched)
+        # Checkpoints keep the plan small: each of these is used several times below.
+        work_root(self.store.spark)
+        candidates = self.store.read("mentions", MENTION_SCHEMA, batch_id, touched).checkpoint()
         current = self.pages(batch_id, candidates.select("run_id", "page_no").distinct())
         live = candidates.join(current.select("run_id", "page_no", "batch_id"), ["run_id", "page_no", "batch_id"], "left_semi")
         kept = live.drop("batch_id").join(replaced, ["run_id", "page_no"], "left_anti")
-        scope = kept.unionByName(mentions.select(*kept.columns))
+        scope = kept.unionByName(mentions.select(*kept.columns)).checkpoint()
         reported, firsts = self._decide(scope, None)
         reported = reported.persist()
         stale_blank = stale.where(F.col("post_id") == "").drop("batch_id")

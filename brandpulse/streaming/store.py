@@ -21,6 +21,7 @@ are; those the newest commit doesn't list can be removed by hand.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -123,10 +124,10 @@ class StreamStore:
         """Entries of the runs, with batch_id; of merged runs only the slices that can hold one of the keys."""
         columns = [*schema.fieldNames(), "batch_id"]
         whole = StructType(list(schema.fields)).add("batch_id", "integer")
-        found = self.spark.createDataFrame([], whole)
+        found = []
         single = [p for p in (self.path(table, r.first) for r in runs if not r.level) if path_exists(self.spark, p)]
         if single:
-            found = self.spark.read.schema(whole).option("basePath", f"{self.root}/{table}").parquet(*single).select(*columns)
+            found.append(self.spark.read.schema(whole).option("basePath", f"{self.root}/{table}").parquet(*single).select(*columns))
         merged = [p for p in (self._merged_path(table, r) for r in runs if r.level) if path_exists(self.spark, p)]
         if merged:
             sliced = StructType(list(whole.fields)).add("batches", "string").add("slice", "integer")
@@ -135,8 +136,8 @@ class StreamStore:
             if keys is not None and by in keys.columns:
                 # At most SLICES small numbers.
                 old = old.where(F.col("slice").isin([r[0] for r in keys.select(slice_of(by)).distinct().collect()]))
-            found = found.unionByName(old.select(*columns))
-        return found
+            found.append(old.select(*columns))
+        return reduce(DataFrame.unionByName, found) if found else self.spark.createDataFrame([], whole)
 
     def read(self, table: str, schema: str, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """Entries of ``table`` from committed batches (before batch ``before``), with batch_id.

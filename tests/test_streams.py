@@ -6,7 +6,7 @@ import datetime as dt
 import os
 from collections import Counter
 
-from pyspark.sql import functions as F
+import pytest
 
 from brandpulse.operators.lexicon import Entry, Lexicon
 from brandpulse.operators.tagging import MENTION_COLUMNS
@@ -42,12 +42,15 @@ def land(spark, folder, name, fetches, order, schema=LISTING_PAGES_SCHEMA):
     os.utime(target, (1_000_000_000 + order, 1_000_000_000 + order))
 
 
-def test_replaced_page_retracts_and_redecides(spark, tmp_path):
+@pytest.mark.parametrize("merge_every", [2, 8])
+def test_replaced_page_retracts_and_redecides(spark, tmp_path, merge_every):
     t = dt.datetime(2026, 1, 1)
     url1 = "https://forum.example/b?page=1"
     url2 = "https://forum.example/b?page=2"
     source = str(tmp_path / "landing")
     os.makedirs(source)
+    # Batch 0 has no mention; with 2 its state and that of batch 1 are merged before the page is replaced.
+    land(spark, source, "0", [(3, url1, t, t, 200, "text/html", page([("6", "x")]))], 0)
     # Batch 1: run 1 page 1 lists post 7 (luna); run 2 page 1 also lists post 7.
     land(
         spark,
@@ -71,7 +74,7 @@ def test_replaced_page_retracts_and_redecides(spark, tmp_path):
         2,
     )
     seen = spark.createDataFrame([], "post_id string")
-    engine = MentionStream(StreamStore(spark, str(tmp_path / "out")), FixedLexicons(), seen)
+    engine = MentionStream(StreamStore(spark, str(tmp_path / "out"), merge_every), FixedLexicons(), seen)
     query = start_stream(spark, source, LISTING_PAGES_SCHEMA, PageMentionStream(engine), str(tmp_path / "cp"), 1)
     query.awaitTermination()
     got = sorted((r["run_id"], r["page_no"], r["row_pos"], r["post_id"]) for r in engine.emitted().collect())
