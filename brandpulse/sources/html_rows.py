@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +19,9 @@ from brandpulse.session import ship_package
 
 ROW_FIELDS = ("post_id", "title", "href", "time_text", "views_text", "replies_text")
 
+# Pages parsed before their records are passed on, so that a task never holds the records of a whole batch.
+PAGES_AT_ONCE = 100
+
 LIST_LINK_SCHEMA = "page_id bigint, pos int, href string, text string"
 
 
@@ -58,14 +62,53 @@ def listing_fields(tr) -> tuple:
     )
 
 
+def plain_fields(tr) -> tuple:
+    """The same fields of a row that the tree keeps as markup."""
+    from brandpulse.sources.htmltree import plain_attributes, plain_classes, plain_tags
+
+    tags = plain_tags(tr.source)
+    no = title = href = time_text = views = reply = None
+    in_title = above = "title" in plain_attributes(tags[0][1]).get("class", "").split() or _has_title_ancestor(tr)
+    for i, (tag, attributes, _text) in enumerate(tags):
+        if tag == "td" or tag == "th":
+            classes = plain_classes(attributes)
+            in_title = above or "title" in classes
+            if tag == "th":
+                continue
+            if no is None and "no" in classes:
+                no = _plain_text(tags, i)
+            if time_text is None and "time" in classes:
+                time_text = _plain_text(tags, i)
+            if views is None and "m_no" in classes:
+                views = _plain_text(tags, i)
+        elif tag == "a":
+            found = plain_attributes(attributes)
+            if reply is None and "replyNum" in found.get("class", "").split():
+                reply = _plain_text(tags, i)
+            if title is None and in_title:
+                title, href = _plain_text(tags, i), found.get("href")
+    return no, title, href, time_text, views, reply
+
+
+def _plain_text(tags: list[tuple[str, str, str]], start: int) -> str:
+    """The text from a start tag to its end tag, as ``Node.stripped_text`` gives it."""
+    end, pieces = "/" + tags[start][0], []
+    for tag, _attributes, text in tags[start:]:
+        if tag == end:
+            break
+        pieces.append((unescape(text) if "&" in text else text).strip())
+    return "".join(pieces)
+
+
 def page_rows(html: str | None) -> list[tuple]:
     """One tuple of raw fields per tr element of the page, in document order."""
     from brandpulse.sources.htmltree import parse
 
     if html is None:
         return []
-    root = parse(html)
-    return [listing_fields(node) for node in root.iter_elements() if node.tag == "tr"]
+    root = parse(html, plain_rows=True)
+    rows = (node for node in root.iter_elements() if node.tag == "tr")
+    return [listing_fields(node) if node.source is None else plain_fields(node) for node in rows]
 
 
 def page_list_links(html: str | None) -> list[tuple[str, str]]:
@@ -82,8 +125,14 @@ def page_list_links(html: str | None) -> list[tuple[str, str]]:
     return out
 
 
-def _listing_batches(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+            yield batch.slice(start, PAGES_AT_ONCE)
+
+
+def _listing_batches(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+    for batch in _in_steps(batches):
         page, position, fields = [], [], []
         for i, html in enumerate(batch.column("html").to_pylist()):
             rows = page_rows(html)
@@ -97,7 +146,7 @@ def _listing_batches(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -
 
 
 def _link_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _in_steps(batches):
         ids = batch.column("page_id").to_pylist()
         htmls = batch.column("html").to_pylist()
         out_ids, out_pos, out_href, out_text = [], [], [], []

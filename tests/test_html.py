@@ -163,3 +163,31 @@ def test_misnested_formatting():
     assert outline(parse("<b>1<i>2</b>3</i>4")) == "b[1i[2]]i[3]4"
     assert outline(parse("<b><i><p>1</b>2</i>3")) == "b[i[]]i[]p[i[b[1]2]3]"
     assert outline(parse("<a>1<div>2<a>3</a></div>")) == "a[1]div[a[2]a[3]]"
+
+
+def test_plain_rows_read_from_markup_give_the_fields_of_the_tree():
+    """The markup is made up for the test; only its well-formed rows are read without the tree."""
+    from brandpulse.sources.html_rows import listing_fields, page_rows
+    from brandpulse.sources.htmltree import parse
+
+    rows = [
+        '<tr data-n="1"><td class="no"> 7 </td><td class="title"><a href="/a?x=1&amp;y">A &amp; <b> b</b> c</a> <a class="replyNum">3</a></td></tr>',
+        '<tr class="title"><td title="x class=" class="time">1:00</td><th><a name="k">z</a></th><td class="m_no"></td></tr>',
+        '<tr><td class="no">8<td class="title"><a href=\'/b\'>open cells</a></tr>',
+        '<tr><td><table><tr><td class="no">9</td></tr></table></td></tr>',
+    ]
+    pages = ["<table>" + "".join(rows) + "</table>", "".join(rows), '<div class="title"><table>' + rows[0] + rows[1], "<b><table>" + rows[0]]
+    for page in pages:
+        assert page_rows(page) == [listing_fields(node) for node in parse(page).iter_elements() if node.tag == "tr"]
+    kept = [node.source is not None for node in parse(pages[0], plain_rows=True).iter_elements() if node.tag == "tr"]
+    assert kept == [True, True, False, False, False]
+
+
+def test_records_are_passed_on_after_a_bounded_number_of_pages():
+    import pyarrow as pa
+
+    from brandpulse.sources import html_rows
+
+    pages = pa.RecordBatch.from_pydict({"page_no": list(range(250)), "html": ["<table><tr><td class=no>1</td></tr></table>"] * 250})
+    steps = [step.num_rows for step in html_rows._listing_batches(iter([pages]), ("page_no",))]
+    assert sum(steps) == 250 and max(steps) <= html_rows.PAGES_AT_ONCE
