@@ -86,3 +86,12 @@ def test_state_is_written_from_its_sorted_ranges(spark, tmp_path):
     lines = [line for part in sorted((tmp_path / "state").glob("part-*")) for line in part.read_text().splitlines()]
     assert lines == [r.post_id for r in state.orderBy("pos").collect()] == sorted(lines, key=int)
     assert "rangepartitioning" not in state._jdf.queryExecution().executedPlan().toString()
+
+
+def test_runs_of_a_day_share_a_part_of_the_merged_table(spark, tmp_path):
+    runs = [(2026030100000000 + n * 10_000, 1, 0, "a") for n in range(30)] + [(2026030200000000, 1, 0, "b")]
+    table = tmp_path / "t"
+    for _ in range(2):
+        merge_into(spark.createDataFrame(runs, "run_id bigint, page_no int, row_pos int, v string"), str(table))
+    assert len(list(table.glob("*/*.parquet"))) == 2
+    assert spark.read.parquet(str(table)).select("run_id", "page_no", "row_pos", "v").count() == 31
