@@ -159,3 +159,9 @@ def test_report_latency_matches_plain_computation(spark, small):
         if lat:
             lat.sort()
             assert row["median_minutes"] in lat
+
+
+def test_near_copies_are_compared_where_they_meet(spark, small):
+    """Pairs can far outnumber titles, so they are neither grouped nor joined to their titles again."""
+    plan = text_mining.near_duplicate_titles(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Join") == 1 and "Aggregate" not in plan
