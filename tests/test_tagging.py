@@ -83,3 +83,18 @@ def test_each_lexicon_of_a_session_gives_its_own_labels(spark):
     for k in range(50):
         lexicon = Lexicon("made up", (Entry(1, f"label {k}", ("term",)),))
         assert df.select(tag_label(spark, F.col("title"), lexicon, "automaton").alias("b")).first()["b"] == f"label {k}"
+
+
+def test_filtering_mentions_computes_a_title_once_however_many_terms(spark):
+    from types import SimpleNamespace
+
+    from brandpulse.functions.text import strip_ws
+    from brandpulse.operators.tagging import MENTION_COLUMNS, to_mentions
+
+    entries = tuple(Entry(k, f"label {k}", (f"made-up {k}",)) for k in range(60))
+    lexicons = SimpleNamespace(brand=Lexicon("many", entries), sentiment=SENTIMENT)
+    others = [F.lit(None).cast("string").alias(c) for c in MENTION_COLUMNS if c not in ("brand", "title", "sentiment")]
+    raw = spark.createDataFrame([(" made-up 7 추천 ",), ("nothing",), (None,)], "raw string")
+    mentions = to_mentions(raw.select(strip_ws("raw").alias("title"), *others), lexicons)
+    assert [(r.brand, r.title, r.sentiment) for r in mentions.collect()] == [("label 7", "made-up 7 추천", "good")]
+    assert mentions._jdf.queryExecution().optimizedPlan().toString().count("trim(") < 5
