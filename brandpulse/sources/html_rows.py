@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from brandpulse.operators.joins import spread
 from brandpulse.session import ship_package
+from brandpulse.sources.htmltree import parse, plain_attributes, plain_cells, plain_classes, plain_links, plain_row_attributes, plain_text
 
 ROW_FIELDS = ("post_id", "title", "href", "time_text", "views_text", "replies_text")
 
@@ -64,46 +64,28 @@ def listing_fields(tr) -> tuple:
 
 def plain_fields(tr) -> tuple:
     """The same fields of a row that the tree keeps as markup."""
-    from brandpulse.sources.htmltree import plain_attributes, plain_classes, plain_tags
-
-    tags = plain_tags(tr.source)
     no = title = href = time_text = views = reply = None
-    in_title = above = "title" in plain_attributes(tags[0][1]).get("class", "").split() or _has_title_ancestor(tr)
-    for i, (tag, attributes, _text) in enumerate(tags):
-        if tag == "td" or tag == "th":
-            classes = plain_classes(attributes)
-            in_title = above or "title" in classes
-            if tag == "th":
-                continue
+    above = "title" in plain_classes(plain_row_attributes(tr.source)) or _has_title_ancestor(tr)
+    for tag, attributes, content in plain_cells(tr.source):
+        classes = plain_classes(attributes)
+        if tag == "td":
             if no is None and "no" in classes:
-                no = _plain_text(tags, i)
+                no = plain_text(content)
             if time_text is None and "time" in classes:
-                time_text = _plain_text(tags, i)
+                time_text = plain_text(content)
             if views is None and "m_no" in classes:
-                views = _plain_text(tags, i)
-        elif tag == "a":
-            found = plain_attributes(attributes)
+                views = plain_text(content)
+        for link, text in plain_links(content):
+            found = plain_attributes(link)
             if reply is None and "replyNum" in found.get("class", "").split():
-                reply = _plain_text(tags, i)
-            if title is None and in_title:
-                title, href = _plain_text(tags, i), found.get("href")
+                reply = plain_text(text)
+            if title is None and (above or "title" in classes):
+                title, href = plain_text(text), found.get("href")
     return no, title, href, time_text, views, reply
 
 
-def _plain_text(tags: list[tuple[str, str, str]], start: int) -> str:
-    """The text from a start tag to its end tag, as ``Node.stripped_text`` gives it."""
-    end, pieces = "/" + tags[start][0], []
-    for tag, _attributes, text in tags[start:]:
-        if tag == end:
-            break
-        pieces.append((unescape(text) if "&" in text else text).strip())
-    return "".join(pieces)
-
-
 def page_rows(html: str | None) -> list[tuple]:
     """One tuple of raw fields per tr element of the page, in document order."""
-    from brandpulse.sources.htmltree import parse
-
     if html is None:
         return []
     root = parse(html, plain_rows=True)
@@ -113,8 +95,6 @@ def page_rows(html: str | None) -> list[tuple]:
 
 def page_list_links(html: str | None) -> list[tuple[str, str]]:
     """(href, text) of every a element with an href whose parent is an li, in document order."""
-    from brandpulse.sources.htmltree import parse
-
     if html is None:
         return []
     root = parse(html)

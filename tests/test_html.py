@@ -191,3 +191,16 @@ def test_records_are_passed_on_after_a_bounded_number_of_pages():
     pages = pa.RecordBatch.from_pydict({"page_no": list(range(250)), "html": ["<table><tr><td class=no>1</td></tr></table>"] * 250})
     steps = [step.num_rows for step in html_rows._listing_batches(iter([pages]), ("page_no",))]
     assert sum(steps) == 250 and max(steps) <= html_rows.PAGES_AT_ONCE
+
+
+def test_signs_inside_quoted_attributes_of_plain_rows():
+    """The markup is made up for the test."""
+    from brandpulse.sources.htmltree import parse, plain_cells, plain_links
+
+    row = '<tr data-x="a>b"><td data-y="</td><a>" class="no">5</td><td class="title"><b>x</b><a title="</a>" href="/p?q=>">T <i>u</i></a></td></tr>'
+    page = f"<table>{row}</table>"
+    assert page_rows(page) == [("5", "Tu", "/p?q=>", None, None, None)]
+    assert parse(page, plain_rows=True).children[0].children[0].source == row
+    cells = plain_cells(row)
+    assert [text for _, _, text in cells] == ["5", '<b>x</b><a title="</a>" href="/p?q=>">T <i>u</i></a>']
+    assert plain_links(cells[1][2]) == [(' title="</a>" href="/p?q=>"', "T <i>u</i>")]
