@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandpulse.functions.stamps import seconds_between
+from brandpulse.operators.ordering import with_position
 from brandpulse.operators.sequence import with_previous
 from brandpulse.plans.mentions import Landing
 from brandpulse.plans.pages import PageLanding
@@ -23,9 +24,12 @@ def gaps(runs: DataFrame, listed: DataFrame) -> DataFrame:
 
     ``runs`` has run_id, board_url and run_ts; ``listed`` has run_id and post_id.
     """
-    seen = listed.distinct().join(runs.select("run_id", "board_url", "run_ts"), "run_id").checkpoint()
-    first = F.min(F.struct("run_ts", "run_id"))
-    new = seen.groupBy("board_url", "post_id").agg(first.alias("first")).groupBy(F.col("first.run_id").alias("run_id")).agg(F.count(F.lit(1)).alias("new"))
+    # A run's place in time as one number: its minimum needs no sort of all listed posts.
+    placed = with_position(runs.select("run_id", "board_url", "run_ts"), [F.col("run_ts"), F.col("run_id")], "place")
+    seen = listed.distinct().join(placed, "run_id").checkpoint()
+    first = seen.groupBy("board_url", "post_id").agg(F.min("place").alias("place"))
+    new = first.groupBy("place").agg(F.count(F.lit(1)).alias("new")).join(placed.select("place", "run_id"), "place")
+    new = new.groupBy("run_id").agg(F.sum("new").alias("new"))
     posts = seen.groupBy("run_id", "board_url", "run_ts").agg(F.count(F.lit(1)).alias("posts"))
     ordered = with_previous(posts, ["board_url"], ["run_ts", "run_id"], ["run_id", "run_ts"])
     cut_off = ordered.join(new, "run_id").where("new = posts and prev_run_id is not null")

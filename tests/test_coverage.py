@@ -53,6 +53,12 @@ def test_gaps_compare_with_all_earlier_runs_of_the_board(spark):
     assert got == brute_gaps(runs, listed) == {(1, "a", 0, 6), (3, "a", 2, 6), (8, "b", 6, 13)}
 
 
+def test_first_sightings_need_no_sort_of_the_listed_posts(spark):
+    runs = spark.createDataFrame([(1, "a", dt.datetime(2026, 1, 1))], "run_id long, board_url string, run_ts timestamp_ntz")
+    plan = gaps(runs, spark.createDataFrame([(1, "5")], "run_id long, post_id string"))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"SortAggregate\(key=\[[^]]*post_id", plan)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_agreement_equals_a_self_join(spark, data_root, folder):
     assert_same(annotator_agreement(spark, f"{data_root}/{folder}"), f"{data_root}/{folder}", ANNOTATOR_AGREEMENT_SQL)
