@@ -152,8 +152,9 @@ BLOCK_ROWS = 400
 BLOCK_BYTES = 4 << 20
 # Rows of a table that may be sent to every executor.
 SENT_ROWS = 500_000
-# Signatures that a task holds before it passes them on, and that one block of them should have.
-HELD, BLOCK_SIGNATURES = 1 << 21, 1 << 21
+# Signatures that a task holds before it passes them on, and that one block of them should have. Sorting
+# them takes over ten times their size, and a Python worker keeps part of that memory for later tasks.
+HELD, BLOCK_SIGNATURES = 1 << 19, 1 << 21
 
 
 def _describe(batches: Iterable[pa.RecordBatch], threshold: Fraction, length: int) -> Iterator[pa.RecordBatch]:

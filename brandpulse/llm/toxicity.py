@@ -31,6 +31,8 @@ SYMBOL[128:] = 27 + np.arange(128) % 5
 for digit, letter in zip(b"013457", b"oieast"):
     SYMBOL[digit] = SYMBOL[letter]
 
+# Bytes of text compared with the landmarks at a time; the work arrays take about 80 times as much.
+COMPARED_BYTES = 1 << 17
 SNIPPET = 6
 DECAY = 0.6
 # Offsets of the second and third symbol of a subsequence, and its weight.
@@ -207,7 +209,7 @@ def _count_snippets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _featurize(batches: Iterable[pa.RecordBatch], marks: Landmarks) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches):
+    for part in slices(batches, size=COMPARED_BYTES):
         x = features(read(part.column("text")), marks)
         yield pa.RecordBatch.from_arrays([pa.array(x.tolist(), pa.list_(pa.float64())), part.column("toxic")], ["x", "toxic"])
 
@@ -244,7 +246,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
 
 
 def _score(batches: Iterable[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches):
+    for part in slices(batches, size=COMPARED_BYTES):
         score = model.score(features(read(part.column("text")), model.marks))
         yield pa.RecordBatch.from_arrays([*part.columns, pa.array(score)], [*part.schema.names, "score"])
 

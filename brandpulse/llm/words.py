@@ -124,13 +124,13 @@ def find_words(column: pa.Array, letters: np.ndarray = SPACED, lower: bool = Fal
     return Words(data, offsets, starts, ends, prints, np.searchsorted(starts, offsets))
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about SLICE_BYTES of text, or one longer row."""
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about `size` bytes of text, or one longer row."""
     for batch in batches:
         _, offsets = text_bytes(batch.column(column))
         at = 0
         while at < batch.num_rows:
-            end = int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1
+            end = int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1
             end = min(max(end, at + 1), batch.num_rows)
             yield batch.slice(at, end - at)
             at = end

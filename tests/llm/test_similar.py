@@ -96,3 +96,15 @@ def test_columns_may_have_any_name(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, key int, row_key int, node int")
     kept = similar.keep_one_of_each(docs)
     assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
+
+
+def test_signatures_are_passed_on_in_small_steps():
+    import numpy as np
+    import pyarrow as pa
+
+    from brandpulse.llm.similar import _sign
+
+    words = np.random.default_rng(1).integers(0, 10**6, (60, 40_000)).astype(str)
+    texts = pa.RecordBatch.from_pydict({"text": [" ".join(row) for row in words]})
+    sizes = [sum(len(x) for x in batch.column("member").to_pylist()) // 8 for batch in _sign(iter([texts]), Fraction(4, 5), 5, 4)]
+    assert len(sizes) > 1 and sum(sizes) > 600_000 > max(sizes)
