@@ -124,8 +124,9 @@ def find_words(column: pa.Array, letters: np.ndarray = SPACED, lower: bool = Fal
     return Words(data, offsets, starts, ends, prints, np.searchsorted(starts, offsets))
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about `size` bytes of text, or one longer row."""
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about `size` bytes of text (by default SLICE_BYTES), or one longer row."""
+    size = size or SLICE_BYTES
     for batch in batches:
         _, offsets = text_bytes(batch.column(column))
         at = 0
