@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import html as htmllib
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from brandpulse.session import BATCH_ROWS
 from brandpulse.sources.html_rows import extract_list_links, extract_rows, page_list_links, page_rows
 
 LISTING = """<table>
@@ -204,3 +206,13 @@ def test_signs_inside_quoted_attributes_of_plain_rows():
     cells = plain_cells(row)
     assert [text for _, _, text in cells] == ["5", '<b>x</b><a title="</a>" href="/p?q=>">T <i>u</i></a>']
     assert plain_links(cells[1][2]) == [(' title="</a>" href="/p?q=>"', "T <i>u</i>")]
+
+
+def test_python_steps_get_few_rows_at_a_time(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    for given, most in (("10000", BATCH_ROWS), ("0", BATCH_ROWS), ("50", 50)):
+        spark.conf.set(key, given)
+        extract_rows(spark.createDataFrame([(1, 1, "<p>")], "run_id long, page_no int, html string"))
+        sizes = spark.range(0, 2500, 1, 1).mapInArrow(lambda batches: (pa.record_batch({"n": [b.num_rows]}) for b in batches), "n long")
+        assert max(r.n for r in sizes.collect()) == most
+    spark.conf.set(key, str(BATCH_ROWS))
