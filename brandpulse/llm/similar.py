@@ -154,13 +154,15 @@ BLOCK_BYTES = 4 << 20
 SENT_ROWS = 500_000
 # Signatures that a task holds before it passes them on, and that one block of them should have. Sorting
 # them takes over ten times their size, and a Python worker keeps part of that memory for later tasks.
-HELD, BLOCK_SIGNATURES = 1 << 19, 1 << 21
+HELD, BLOCK_SIGNATURES = 1 << 19, 1 << 19
+# Bytes of text read at a time, for the same reason.
+READ_BYTES = 1 << 18
 
 
 def _describe(batches: Iterable[pa.RecordBatch], threshold: Fraction, length: int) -> Iterator[pa.RecordBatch]:
     """Each row's set: its fingerprint, which is even, its size, and how many signatures it may leave out in both bands."""
     bands = Bands(1 << 40, threshold)
-    for part in slices(batches):
+    for part in slices(batches, size=READ_BYTES):
         row, prints, sizes = shingle_sets(part.column("text"), length)
         node = np.where(sizes > 0, nodes(row, prints, sizes).view(np.int64) & -2, 0)
         spared = signatures(row, prints, sizes, bands)[2]
@@ -214,7 +216,7 @@ def _sign(batches: Iterable[pa.RecordBatch], threshold: Fraction, length: int, b
         return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types)], ["block", "state", "found", "member"])
 
     parts, size = [], 0
-    for part in slices(batches):
+    for part in slices(batches, size=READ_BYTES):
         row, prints, sizes = shingle_sets(part.column("text"), length)
         node = nodes(row, prints, sizes).view(np.int64) & -2
         owner, found, _ = signatures(row, prints, sizes, bands)
@@ -286,7 +288,7 @@ def intersections(row: np.ndarray, prints: np.ndarray, count: int) -> np.ndarray
     by = np.argsort(column, kind="stable")
     row, column = row[by], column[by]
     shared = np.zeros((count, count), np.float32)
-    width = max(1, (16 << 20) // max(count, 1))
+    width = max(1, (4 << 20) // max(count, 1))
     for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         start, end = np.searchsorted(column, [low, low + width])
         table = np.zeros((count, min(width, int(column[-1]) + 1 - low)), np.float32)

@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from brandpulse.llm import similar
@@ -108,3 +110,14 @@ def test_signatures_are_passed_on_in_small_steps():
     texts = pa.RecordBatch.from_pydict({"text": [" ".join(row) for row in words]})
     sizes = [sum(len(x) for x in batch.column("member").to_pylist()) // 8 for batch in _sign(iter([texts]), Fraction(4, 5), 5, 4)]
     assert len(sizes) > 1 and sum(sizes) > 600_000 > max(sizes)
+
+
+def test_comparing_texts_takes_little_memory():
+    row = np.repeat(np.arange(400), 300)
+    prints = np.arange(len(row), dtype=np.uint64)
+    tracemalloc.start()
+    shared = similar.intersections(row, prints, 400)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (np.diag(shared) == 300).all() and shared.sum() == 300 * 400
+    assert peak < 60 << 20
