@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from brandpulse.config import DAILY, MonitorConfig
 from brandpulse.sources.pages import url_page_no
 from brandpulse.sources.tables import LISTING_PAGES_SCHEMA
-from brandpulse.streaming.mentions import FILES_PER_BATCH, PAGES_SCHEMA, page_choices, start_stream, winning_records
+from brandpulse.streaming.mentions import FILES_PER_BATCH, PAGES_SCHEMA, fetch_keys, page_choices, start_stream, winning_records
 from brandpulse.streaming.store import StreamStore
 
 ROWS_SCHEMA = (
@@ -37,16 +37,16 @@ class PageExtractor:
         return best.select("run_id", "page_no", "_p.*")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        keys = batch.select("run_id", url_page_no("url").alias("page_no")).distinct()
-        winners, _replaced = page_choices(batch, self.pages(batch_id, keys), self.config)
+        fetches = fetch_keys(batch).persist()
+        keys = fetches.select("run_id", url_page_no("url").alias("page_no")).distinct()
+        winners, _replaced = page_choices(fetches, self.pages(batch_id, keys), self.config)
         winners = winners.persist()
         records = winning_records(batch, winners).drop("landed_at")
         self.store.write("pages", winners, batch_id)
         self.store.write("rows", records, batch_id)
         self.store.commit(batch_id)
         winners.unpersist()
-        batch.unpersist()
+        fetches.unpersist()
 
     def table(self) -> DataFrame:
         """Rows of the fetch that currently counts for each page."""

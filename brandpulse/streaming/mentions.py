@@ -208,6 +208,11 @@ class RowMentionStream:
         rows.unpersist()
 
 
+def fetch_keys(batch: DataFrame) -> DataFrame:
+    """What a batch's choice of fetches needs: bodies are many times as large in memory, so they are never cached."""
+    return batch.select("run_id", "url", "fetched_at", "landed_at")
+
+
 def page_choices(batch: DataFrame, prior: DataFrame, config: MonitorConfig) -> tuple[DataFrame, DataFrame]:
     """(winning fetches of this batch, pages they replace) by latest fetched_at, then url."""
     fetches = batch.withColumn("page_no", url_page_no("url")).where(
@@ -241,9 +246,9 @@ class PageMentionStream:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         engine = self.engine
-        batch = batch.persist()
-        keys = batch.select("run_id", url_page_no("url").alias("page_no")).distinct()
-        winners, replaced = page_choices(batch, engine.pages(batch_id, keys), engine.config)
+        fetches = fetch_keys(batch).persist()
+        keys = fetches.select("run_id", url_page_no("url").alias("page_no")).distinct()
+        winners, replaced = page_choices(fetches, engine.pages(batch_id, keys), engine.config)
         winners = winners.persist()
         replaced = replaced.persist()
         records = winning_records(batch, winners)
@@ -260,7 +265,7 @@ class PageMentionStream:
         if stale is not None:
             stale.unpersist()
         engine.store.commit(batch_id)
-        for df in (winners, replaced, batch):
+        for df in (winners, replaced, fetches):
             df.unpersist()
 
 
