@@ -174,7 +174,7 @@ class RowMentionStream:
     """Mentions from landed listing rows; a page counts from its earliest landing.
 
     ``extras`` are further per-batch outputs kept current from the reported
-    rows (totals, digests); each is called as ``extra(engine, landed_rows,
+    rows (totals, digests); each is called as ``extra(engine, landed_pages,
     batch_id)`` before the batch commits.
     """
 
@@ -185,11 +185,12 @@ class RowMentionStream:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         engine = self.engine
         config = engine.config
-        rows = batch.persist()
         page = ["run_id", "page_no"]
-        taken = engine.pages(batch_id, rows.select(*page).distinct()).select(*page, F.col("landed_at").alias("_taken_at"))
+        # Only keys are cached: a landed file is many times as large in memory.
+        keys = batch.select(*page).distinct().persist()
+        taken = engine.pages(batch_id, keys).select(*page, F.col("landed_at").alias("_taken_at"))
         # One landing can arrive in several files: its later rows count too, copies of reported rows do not.
-        fresh = earliest_landing(rows, config).join(taken, page, "left")
+        fresh = earliest_landing(batch, config).join(taken, page, "left")
         fresh = fresh.where(F.col("_taken_at").isNull() | (F.col("landed_at") == F.col("_taken_at"))).drop("_taken_at")
         reported = engine.store.read("emitted", EMITTED_SCHEMA, batch_id, taken.select(*page))
         fresh = fresh.join(reported.select(*ROW_KEY), ROW_KEY, "left_anti").persist()
@@ -202,10 +203,10 @@ class RowMentionStream:
         engine.store.write("pages", pages, batch_id)
         engine.add(mentions, batch_id)
         for extra in self.extras:
-            extra(engine, rows, batch_id)
+            extra(engine, keys, batch_id)
         engine.store.commit(batch_id)
         fresh.unpersist()
-        rows.unpersist()
+        keys.unpersist()
 
 
 def fetch_keys(batch: DataFrame) -> DataFrame:

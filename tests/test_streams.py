@@ -10,7 +10,7 @@ import pytest
 
 from brandpulse.operators.lexicon import Entry, Lexicon
 from brandpulse.operators.tagging import MENTION_COLUMNS
-from brandpulse.streaming.mentions import MentionStream, PageMentionStream, run_row_stream, start_stream
+from brandpulse.streaming.mentions import MentionStream, PageMentionStream, run_page_stream, run_row_stream, start_stream
 from brandpulse.streaming.reports import BrandTotals, RunDigests, brand_totals, run_digest_table
 from brandpulse.streaming.store import StreamStore
 from brandpulse.sources.tables import LISTING_PAGES_SCHEMA, LISTING_ROWS_SCHEMA
@@ -139,3 +139,25 @@ def test_later_page_of_the_first_run_counts_only_before_other_runs(spark, tmp_pa
         paths = str(tmp_path / f"out{size}"), str(tmp_path / f"cp{size}")
         got = run_row_stream(spark, source, *paths, FixedLexicons(), seen, files_per_batch=size)
         assert sorted((r.run_id, r.page_no) for r in got.collect()) == [(1, 1), (1, 2)]
+
+
+def test_landed_bodies_and_rows_are_not_cached(spark, tmp_path, monkeypatch):
+    cached, frame = [], type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *a: cached.append(self) or persist(self, *a))
+    t = dt.datetime(2026, 1, 1)
+    url = "https://forum.example/b?page=1"
+    pages, rows = str(tmp_path / "pages"), str(tmp_path / "rows")
+    os.makedirs(pages)
+    os.makedirs(rows)
+    seen = spark.createDataFrame([], "post_id string")
+    land(spark, pages, "a", [(1, url, t, t, 200, "text/html", page([("7", "루나 추천")]))], 1)
+    found = run_page_stream(spark, pages, str(tmp_path / "p"), str(tmp_path / "pc"), FixedLexicons(), seen)
+    assert [r.post_id for r in found.collect()] == ["7"]
+    assert not [df.columns for df in cached if "body" in df.columns]
+    cached.clear()
+    land(spark, rows, "a", [(1, 1, 0, "7", "루나 추천", "/b/7", "10:00", "5", None, t)], 1, LISTING_ROWS_SCHEMA)
+    found = run_row_stream(spark, rows, str(tmp_path / "r"), str(tmp_path / "rc"), FixedLexicons(), seen)
+    assert [r.post_id for r in found.collect()] == ["7"]
+    # The rows that count are cached, the landed ones are not.
+    assert len([df for df in cached if "href" in df.columns]) == 1
