@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandpulse.llm.words import slices
-from brandpulse.session import ship_package
+from brandpulse.session import releasing, ship_package
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Pieces up to this many bytes are merged directly.
@@ -169,7 +169,7 @@ def encode_texts(documents: DataFrame, tokenizer_dir: str | None = None) -> Data
     ranks = _ranks(documents, tokenizer_dir)
     documents = documents.drop("token_ids")
     schema = documents.withColumn("token_ids", F.lit(b"")).schema
-    return documents.mapInArrow(lambda batches: _encode(batches, ranks.value), schema)
+    return documents.mapInArrow(releasing(lambda batches: _encode(batches, ranks.value)), schema)
 
 
 def decode_texts(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -177,7 +177,7 @@ def decode_texts(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     ranks = _ranks(encoded, tokenizer_dir)
     encoded = encoded.drop("decoded")
     schema = encoded.withColumn("decoded", F.lit(b"")).schema
-    return encoded.mapInArrow(lambda batches: _decode(batches, ranks.value), schema)
+    return encoded.mapInArrow(releasing(lambda batches: _decode(batches, ranks.value)), schema)
 
 
 def digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandpulse.llm.words import ALNUM, Words, covered, find_words, mix, per_row, slices
-from brandpulse.session import fresh_dir, ship_package
+from brandpulse.session import fresh_dir, releasing, ship_package
 
 # Words that one search position covers before it stops.
 STRETCH = 256
@@ -190,7 +190,7 @@ def find_contamination(
         tables = spark.sparkContext.broadcast(
             (compile_items([r.text for r in rows], window), np.array([r.id for r in rows], np.int64))
         )
-        found = found.mapInArrow(lambda batches, t=tables: scan(batches, *t.value), found.schema)
+        found = found.mapInArrow(releasing(lambda batches, t=tables: scan(batches, *t.value)), found.schema)
         if k + 1 < passes:
             path = fresh_dir(spark, "contamination")
             found.write.parquet(path)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from brandpulse.llm.words import Rolling, find_words, mix, slices
 from brandpulse.operators.components import connected_components
 from brandpulse.operators.joins import small_side
-from brandpulse.session import fresh_dir, ship_package
+from brandpulse.session import fresh_dir, releasing, ship_package
 
 SHINGLE = 3
 THRESHOLD = Fraction(9, 10)
@@ -268,9 +268,9 @@ def _families(source: DataFrame, copies: DataFrame, threshold: Fraction, length:
     total = copies.agg(F.sum("n_shingles")).first()[0] or 0
     blocks = 1 + int(total * 0.7) // BLOCK_SIGNATURES
     packed = source.select("text").mapInArrow(
-        lambda batches: _sign(batches, threshold, length, blocks), "block int, state int, found binary, member binary"
+        releasing(lambda batches: _sign(batches, threshold, length, blocks)), "block int, state int, found binary, member binary"
     )
-    shared = packed.repartition("block").sortWithinPartitions("block").mapInArrow(_shared, "signature long, member long").distinct().checkpoint()
+    shared = packed.repartition("block").sortWithinPartitions("block").mapInArrow(releasing(_shared), "signature long, member long").distinct().checkpoint()
     costs = shared.groupBy("signature").agg(F.count(F.lit(1)).alias("cost"))
     own = F.col("member").bitwiseAND(F.lit(-2).cast("long"))
     listed = shared.join(costs, "signature").groupBy("member").agg(F.sort_array(F.collect_list(F.struct("cost", "signature"))).alias("listed"))
@@ -367,7 +367,7 @@ def _joined(documents: DataFrame, id_col: str, text_col: str, threshold: Fractio
     source = source.withColumn("key", F.xxhash64("doc_id", "text"))
     path = fresh_dir(spark, "similar")
     schema = "doc_id long, key long, node long, n_shingles long, spared long, spared_next long"
-    source.mapInArrow(lambda batches: _describe(batches, threshold, length), schema).write.parquet(path)
+    source.mapInArrow(releasing(lambda batches: _describe(batches, threshold, length)), schema).write.parquet(path)
     sets = spark.read.parquet(path)
     copies = sets.where("node is not null").groupBy("node").agg(
         F.min("key").alias("key"), F.count(F.lit(1)).alias("copies"), *[F.first(x).alias(x) for x in ("n_shingles", "spared", "spared_next")]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandpulse.llm.words import covered, slices, text_bytes
-from brandpulse.session import fresh_dir, ship_package
+from brandpulse.session import fresh_dir, releasing, ship_package
 
 # Symbols: 0 ends a word, 1-26 are letters, 27-31 stand for non-ASCII bytes.
 # Digits that look like letters count as those; other signs are skipped.
@@ -229,14 +229,14 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     rows = spark.read.parquet(path)
     sizes = {r.toxic > 0: r["count"] for r in rows.groupBy((F.col("toxic") > 0).cast("long").alias("toxic")).count().collect()}
     n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
-    counts = rows.mapInArrow(_count_snippets, "code long, toxic long, clean long").groupBy("code").agg(
+    counts = rows.mapInArrow(releasing(_count_snippets), "code long, toxic long, clean long").groupBy("code").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     )
     lead = F.col("toxic") / max(n_toxic, 1) - F.col("clean") / max(n_clean, 1)
     best = counts.where(F.col("toxic") >= 3).orderBy((lead / F.sqrt(F.col("toxic") + F.col("clean"))).desc(), "code")
     codes, toxic, clean = (np.array(x) for x in zip(*(best.limit(3000).collect() or [(0, 0, 0)])))
     marks = choose_landmarks(codes, toxic, clean, n_toxic, n_clean, landmarks)
-    found = rows.mapInArrow(lambda b: _featurize(b, marks), "x array<double>, toxic long").toArrow()
+    found = rows.mapInArrow(releasing(lambda b: _featurize(b, marks)), "x array<double>, toxic long").toArrow()
     x = np.array(found.column("x").to_pylist(), float).reshape(-1, len(marks.whiten) + 1)
     y = (found.column("toxic").to_numpy() > 0).astype(float)
     if not len(x):
@@ -261,7 +261,7 @@ def score_texts(documents: DataFrame, model: Model) -> DataFrame:
     documents = documents.drop("score")
     schema = documents.withColumn("score", F.lit(0.0)).schema
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    return documents.mapInArrow(lambda batches: _score(batches, shared.value), schema)
+    return documents.mapInArrow(releasing(lambda batches: _score(batches, shared.value)), schema)
 
 
 def held_out(id_col: str = "doc_id"):
