@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from brandpulse.operators.joins import spread
-from brandpulse.session import ship_package
+from brandpulse.session import releasing, ship_package
 from brandpulse.sources.htmltree import parse, plain_attributes, plain_cells, plain_classes, plain_links, plain_row_attributes, plain_text
 
 ROW_FIELDS = ("post_id", "title", "href", "time_text", "views_text", "replies_text")
@@ -162,11 +162,11 @@ def extract_rows(pages: DataFrame, keys: tuple[str, ...] = ("run_id", "page_no")
     schema = ", ".join(f"{k} {types[k]}" for k in keys) + ", row_pos int, " + ", ".join(
         f"{f} string" for f in ROW_FIELDS
     )
-    return narrow.mapInArrow(partial(_listing_batches, keys=keys), schema)
+    return narrow.mapInArrow(releasing(partial(_listing_batches, keys=keys)), schema)
 
 
 def extract_list_links(pages: DataFrame) -> DataFrame:
     """Links of list items: a elements with an href whose parent element is an li."""
     ship_package(pages.sparkSession)
     narrow = spread(pages.select("page_id", "html"))
-    return narrow.mapInArrow(_link_batches, LIST_LINK_SCHEMA)
+    return narrow.mapInArrow(releasing(_link_batches), LIST_LINK_SCHEMA)
