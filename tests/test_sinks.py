@@ -42,6 +42,15 @@ def test_csv_layout(spark):
     assert parsed[2][2] == 'a "b", c'
 
 
+def test_csv_files_of_many_runs_are_written_by_several_tasks(spark):
+    rows = [("20260102", run, 1, 0, "맥", str(run), "t", None, "1", 1, 1, "중립") for run in range(40)]
+    out = tempfile.mkdtemp(prefix="csv-")
+    export_csv(spark.createDataFrame(rows, ROW_SCHEMA), f"{out}/csv")
+    files = glob.glob(f"{out}/csv/run_date=*/run_id=*/*.txt")
+    assert len(files) == 40
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 1
+
+
 def test_state_file_order(spark):
     ids = spark.createDataFrame([(i,) for i in ["10", "공지", "9", "007", "7", "-1"]], "post_id string")
     state = ordered_state(ids)
